@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .model import Model
-from .plans import marts, overlay, staging
+from .plans import checks, history, marts, overlay, quality, sales, staging, worksheets
 
 
 # ------------------------------------------------------------------ the model
@@ -96,3 +96,259 @@ def institution_latest_load(spark: SparkSession, root: str) -> DataFrame:
 def group_cluster_assignment(spark: SparkSession, root: str) -> DataFrame:
     m = Model(spark, root)
     return overlay.group_cluster_assignment(m.staged_institutions, m.raw.courses, m.raw.membership)
+
+
+# --------------------------------------------------------------- sales questions
+def _mi_mc(spark: SparkSession, root: str) -> tuple[Model, DataFrame, DataFrame]:
+    m = Model(spark, root)
+    return m, m.market_institutions, m.market_courses
+
+
+def whitespace(spark: SparkSession, root: str) -> DataFrame:
+    _, mi, mc = _mi_mc(spark, root)
+    return sales.whitespace(mi, mc, min_enrollment=100)
+
+
+def renewal_risk(spark: SparkSession, root: str) -> DataFrame:
+    _, mi, mc = _mi_mc(spark, root)
+    return sales.renewal_risk(mi, mc)
+
+
+def group_view(spark: SparkSession, root: str) -> DataFrame:
+    _, mi, mc = _mi_mc(spark, root)
+    return sales.group_view(mi, mc)
+
+
+def holding_view(spark: SparkSession, root: str) -> DataFrame:
+    _, mi, mc = _mi_mc(spark, root)
+    return sales.holding_view(mi, mc)
+
+
+def cross_sell(spark: SparkSession, root: str) -> DataFrame:
+    _, mi, mc = _mi_mc(spark, root)
+    return sales.cross_sell(mi, mc, min_growth=0.0)
+
+
+def cross_sell_by_modality(spark: SparkSession, root: str) -> DataFrame:
+    _, mi, mc = _mi_mc(spark, root)
+    return sales.cross_sell_by_modality(mi, mc, min_growth=0.0)
+
+
+def account_executive_book(spark: SparkSession, root: str) -> DataFrame:
+    m, mi, _ = _mi_mc(spark, root)
+    return sales.account_executive_book(mi, m.raw.executives)
+
+
+def whitespace_by_state(spark: SparkSession, root: str) -> DataFrame:
+    _, mi, mc = _mi_mc(spark, root)
+    return sales.whitespace_by_state(mi, mc, min_enrollment=100)
+
+
+def customer_penetration_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    _, mi, mc = _mi_mc(spark, root)
+    return sales.customer_penetration_by_segment(mi, mc)
+
+
+def municipality_coverage(spark: SparkSession, root: str) -> DataFrame:
+    _, mi, mc = _mi_mc(spark, root)
+    return sales.municipality_coverage(mi, mc)
+
+
+def financing_dependence(spark: SparkSession, root: str) -> DataFrame:
+    _, mi, mc = _mi_mc(spark, root)
+    return sales.financing_dependence(mi, mc)
+
+
+def new_courses_at_customers(spark: SparkSession, root: str) -> DataFrame:
+    _, mi, mc = _mi_mc(spark, root)
+    return sales.new_courses_at_customers(mi, mc)
+
+
+def institution_360(spark: SparkSession, root: str) -> DataFrame:
+    m, mi, mc = _mi_mc(spark, root)
+    return sales.institution_360(mi, mc, m.raw.quality, m.raw.executives)
+
+
+def top_institutions_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return sales.top_institutions_by_state(Model(spark, root).market_courses, n=10)
+
+
+def area_growth_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return sales.area_growth_ranking(Model(spark, root).market_courses)
+
+
+# ---------------------------------------------------------------------- history
+def course_growth(spark: SparkSession, root: str) -> DataFrame:
+    return history.course_growth(Model(spark, root).market_courses)
+
+
+def modality_growth(spark: SparkSession, root: str) -> DataFrame:
+    return history.modality_growth(Model(spark, root).market_courses)
+
+
+def market_evolution(spark: SparkSession, root: str) -> DataFrame:
+    _, mi, mc = _mi_mc(spark, root)
+    return history.market_evolution(mi, mc)
+
+
+def market_evolution_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return history.market_evolution_by_state(Model(spark, root).course_latest_load)
+
+
+def quality_trend(spark: SparkSession, root: str) -> DataFrame:
+    return history.quality_trend(Model(spark, root).raw.quality)
+
+
+def institution_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return history.institution_cohorts(Model(spark, root).raw.institutions)
+
+
+def institution_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    return history.institution_lifecycle(m.raw.institutions, m.raw.registry)
+
+
+def course_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    return history.course_lifecycle(Model(spark, root).raw.courses)
+
+
+def course_portfolio_changes(spark: SparkSession, root: str) -> DataFrame:
+    return history.course_portfolio_changes(Model(spark, root).raw.courses)
+
+
+def institution_enrollment_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.institution_enrollment_history(Model(spark, root).course_latest_load)
+
+
+def ead_shift(spark: SparkSession, root: str) -> DataFrame:
+    return history.ead_shift(Model(spark, root).market_courses)
+
+
+def faculty_qualification_trend(spark: SparkSession, root: str) -> DataFrame:
+    return history.faculty_qualification_trend(Model(spark, root).raw.institutions)
+
+
+# ------------------------------------------------------------------- worksheets
+def course_totals(spark: SparkSession, root: str) -> DataFrame:
+    return worksheets.course_totals(Model(spark, root).market_courses)
+
+
+def course_totals_by_area(spark: SparkSession, root: str) -> DataFrame:
+    return worksheets.course_totals_by_area(Model(spark, root).market_courses)
+
+
+def course_totals_by_geography(spark: SparkSession, root: str) -> DataFrame:
+    return worksheets.course_totals_by_geography(Model(spark, root).market_courses)
+
+
+def student_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return worksheets.student_breakdown(Model(spark, root).market_courses)
+
+
+def institution_profile(spark: SparkSession, root: str) -> DataFrame:
+    return worksheets.institution_profile(Model(spark, root).raw.institutions)
+
+
+def vacancy_fill_rate(spark: SparkSession, root: str) -> DataFrame:
+    return worksheets.vacancy_fill_rate(Model(spark, root).market_courses)
+
+
+def applicant_competition(spark: SparkSession, root: str) -> DataFrame:
+    return worksheets.applicant_competition(Model(spark, root).market_courses)
+
+
+def completion_ratio(spark: SparkSession, root: str) -> DataFrame:
+    return worksheets.completion_ratio(Model(spark, root).market_courses)
+
+
+def dropout_indicators(spark: SparkSession, root: str) -> DataFrame:
+    return worksheets.dropout_indicators(Model(spark, root).market_courses)
+
+
+def market_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return worksheets.market_concentration(Model(spark, root).market_courses)
+
+
+def approx_distinct_courses_by_area(spark: SparkSession, root: str) -> DataFrame:
+    return worksheets.approx_distinct_courses_by_area(Model(spark, root).raw.courses)
+
+
+def approx_institutions_per_state(spark: SparkSession, root: str) -> DataFrame:
+    return worksheets.approx_institutions_per_state(Model(spark, root).raw.courses)
+
+
+def approx_enrollment_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return worksheets.approx_enrollment_quantiles(Model(spark, root).market_courses)
+
+
+# ------------------------------------------------------------------------ checks
+def grain_violations(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    return checks.grain_violations({name: m.raw.table(name) for name in checks.DECLARED_GRAINS})
+
+
+def blend_violations(spark: SparkSession, root: str) -> DataFrame:
+    _, mi, mc = _mi_mc(spark, root)
+    return checks.blend_violations(mi, mc)
+
+
+def trace_mart_rows(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    names = ["census_institutions", "registry_snapshots", "quality_index", "customer_contracts", "group_membership", "holding_clusters"]
+    return checks.trace_mart_rows(m.market_institutions, {n: m.raw.table(n) for n in names})
+
+
+def snapshot_ties(spark: SparkSession, root: str) -> DataFrame:
+    return checks.snapshot_ties(Model(spark, root).raw.registry)
+
+
+def orphan_contracts(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    return checks.orphan_contracts(m.raw.contracts, m.current_registry)
+
+
+def unmatched_tax_ids(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    return checks.unmatched_tax_ids(m.market_institutions, m.customer_status)
+
+
+def tax_id_formats(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    return checks.tax_id_formats({n: m.raw.table(n) for n in ("registry_snapshots", "customer_contracts", "holding_clusters")})
+
+
+def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    return checks.schema_drift_report(Model(spark, root).raw.courses)
+
+
+def census_reload_diff(spark: SparkSession, root: str) -> DataFrame:
+    return checks.census_reload_diff(Model(spark, root).raw.courses)
+
+
+def quality_band_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quality_band_distribution(Model(spark, root).raw.quality)
+
+
+def quality_by_customer_status(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    return quality.quality_by_customer_status(m.market_institutions, m.raw.quality)
+
+
+def cluster_backtest(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    assigned = overlay.group_cluster_assignment(m.staged_institutions, m.raw.courses, m.raw.membership)
+    return overlay.cluster_backtest(assigned, m.raw.group_clusters)
+
+
+def cluster_summary(spark: SparkSession, root: str) -> DataFrame:
+    _, mi, mc = _mi_mc(spark, root)
+    return sales.cluster_summary(mi, mc)
+
+
+def rolling_market_window(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    return marts.rolling_market_window(m.raw.institutions, m.raw.courses)
+
+
+def registry_change_history(spark: SparkSession, root: str) -> DataFrame:
+    return staging.registry_change_history(Model(spark, root).raw.registry)

@@ -264,3 +264,39 @@ sibling AS (
 )"""
 
 SIBLING_CUSTOMER_STATUS_SQL = with_model("SELECT * FROM sibling", SIBLING_STATUS_CTE)
+
+
+def rolling_market_window(census: DataFrame, courses: DataFrame, n_years: int = 5) -> DataFrame:
+    """Rows per year of both marts over the ``n_years`` most recent census years found in the data.
+
+    The window comes from the institution table so both marts stay aligned; the
+    year list has at most ``n_years`` rows and is broadcast to both scans.
+    NULL-year institution rows, kept by the institution mart, are counted too.
+    """
+    from ..operators.relational import recent_years, rolling_window
+
+    years = recent_years(census, n_years)
+    inst = (
+        rolling_window(census.select("nu_ano_censo"), years, keep_null=True)
+        .groupBy("nu_ano_censo")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .select(F.lit("institutions").alias("mart"), "nu_ano_censo", "n_rows")
+    )
+    crs = (
+        rolling_window(courses.select("nu_ano_censo"), years)
+        .groupBy("nu_ano_censo")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .select(F.lit("courses").alias("mart"), "nu_ano_censo", "n_rows")
+    )
+    return inst.unionByName(crs)
+
+
+ROLLING_MARKET_WINDOW_SQL = """
+WITH yrs AS (SELECT DISTINCT nu_ano_censo FROM census_institutions WHERE nu_ano_censo IS NOT NULL
+             ORDER BY nu_ano_censo DESC LIMIT 5)
+SELECT 'institutions' AS mart, nu_ano_censo, CAST(count(*) AS BIGINT) AS n_rows FROM census_institutions
+WHERE nu_ano_censo IN (SELECT nu_ano_censo FROM yrs) OR nu_ano_censo IS NULL GROUP BY 2
+UNION ALL
+SELECT 'courses', nu_ano_censo, CAST(count(*) AS BIGINT) FROM census_courses
+WHERE nu_ano_censo IN (SELECT nu_ano_censo FROM yrs) GROUP BY 2
+"""

@@ -23,6 +23,7 @@ from ..functions.columns import (
 )
 from ..operators.relational import lookup_join
 from ..schemas import ACTIVE_CONTRACT_STATUSES, DEFAULT_EXECUTIVE
+from .staging import STAGE_INSTITUTIONS_CTE
 
 
 def contract_rollup(contracts: DataFrame) -> DataFrame:
@@ -258,3 +259,56 @@ CONTRACT_ROLLUP_SQL = "WITH " + CONTRACT_ROLLUP_CTE + "\nSELECT * FROM contract_
 CUSTOMER_STATUS_SQL = "WITH " + CONTRACT_ROLLUP_CTE + "\nSELECT * FROM customer_status"
 GROUP_CLUSTER_LOOKUP_SQL = "SELECT group_code, cluster_grupo FROM group_clusters"
 HOLDING_CLUSTER_LOOKUP_SQL = "SELECT company_tax_id, cluster_mant FROM holding_clusters"
+
+
+def cluster_backtest(assigned: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Computed cluster labels against the stored ones, counted per year.
+
+    Every stored label row of a group is a match, so a group with two stored
+    labels counts under both; a group without a stored label counts under NULL.
+    """
+    stored = clusters.select("group_code", F.col("cluster_grupo").alias("stored_cluster"))
+    return (
+        assigned.join(stored, "group_code", "left")
+        .groupBy("nu_ano_censo", "stored_cluster", "computed_cluster")
+        .agg(F.count(F.lit(1)).alias("n_groups"))
+    )
+
+
+def _assignment_sql() -> str:
+    rules = []
+    for label, cond in DEFAULT_CLUSTER_RULES:
+        rules.append(f"ELSE '{label}'" if cond is None else f"WHEN {cond} THEN '{label}'")
+    return f"""
+members AS (SELECT DISTINCT group_code, cod_ies FROM group_membership WHERE group_code IS NOT NULL),
+grp AS (
+  SELECT m.group_code, s.nu_ano_censo, CAST(count(DISTINCT s.sg_uf) AS BIGINT) AS n_states,
+         CAST(count(DISTINCT nullif(regexp_replace(s.company_tax_id, '[^0-9]', '', 'g'), '')) AS BIGINT) AS n_tax_ids
+  FROM members m JOIN stage_institutions s ON s.cod_ies = m.cod_ies
+  WHERE s.nu_ano_censo IS NOT NULL GROUP BY 1, 2
+),
+enr AS (
+  SELECT m.group_code, c.nu_ano_censo, sum(c.qt_mat) AS enrollment
+  FROM members m JOIN census_courses c ON c.cod_ies = m.cod_ies
+  WHERE c.nu_ano_censo IS NOT NULL GROUP BY 1, 2
+),
+group_cluster_assignment AS (
+  SELECT group_code, nu_ano_censo, enrollment, n_states, n_tax_ids, CASE {' '.join(rules)} END AS computed_cluster
+  FROM (SELECT g.group_code, g.nu_ano_censo, CAST(coalesce(e.enrollment, 0) AS BIGINT) AS enrollment, g.n_states, g.n_tax_ids
+        FROM grp g LEFT JOIN enr e ON e.group_code = g.group_code AND e.nu_ano_censo = g.nu_ano_censo) x
+)"""
+
+
+GROUP_CLUSTER_ASSIGNMENT_CTE = _assignment_sql()
+GROUP_CLUSTER_ASSIGNMENT_SQL = "WITH " + STAGE_INSTITUTIONS_CTE + "," + GROUP_CLUSTER_ASSIGNMENT_CTE + "\nSELECT * FROM group_cluster_assignment"
+
+CLUSTER_BACKTEST_SQL = (
+    "WITH "
+    + STAGE_INSTITUTIONS_CTE
+    + ","
+    + GROUP_CLUSTER_ASSIGNMENT_CTE
+    + """
+SELECT a.nu_ano_censo, c.cluster_grupo AS stored_cluster, a.computed_cluster, CAST(count(*) AS BIGINT) AS n_groups
+FROM group_cluster_assignment a LEFT JOIN group_clusters c ON c.group_code = a.group_code
+GROUP BY 1, 2, 3"""
+)

@@ -129,3 +129,65 @@ SELECT * EXCLUDE (rn) FROM (
     PARTITION BY cod_ies, nu_ano_censo ORDER BY inserted_at DESC NULLS LAST, {_order_desc(INSTITUTION_TIE_BREAKERS)}) AS rn
   FROM census_institutions) WHERE rn = 1
 """
+
+
+def registry_change_history(registry: DataFrame) -> DataFrame:
+    """Validity history of each institution's registry status, legal entity and tax id.
+
+    Tracked values: status trimmed and upper-cased, the legal entity, and the tax
+    id reduced to digits.  A new version starts at the first snapshot and at each
+    snapshot whose tracked values differ (NULL equals NULL) from the one before.
+    Snapshots are few per institution, so the per-institution window is small.
+    """
+    from pyspark.sql import Window
+
+    from ..functions.columns import normalize_tax_id, trimmed_upper
+
+    tracked = (
+        registry.where(F.col("inserted_at").isNotNull())
+        .select(
+            "cod_ies",
+            "inserted_at",
+            trimmed_upper("situacao_ies").alias("situacao"),
+            "cod_mantenedora",
+            normalize_tax_id("company_tax_id").alias("tax_id"),
+        )
+        .distinct()
+    )
+    values = ["situacao", "cod_mantenedora", "tax_id"]
+    w = Window.partitionBy("cod_ies").orderBy(
+        F.col("inserted_at").asc(), *[F.col(c).asc_nulls_first() for c in values]
+    )
+    prev = [F.lag(c).over(w) for c in values]
+    first = F.row_number().over(w) == 1
+    changed = first
+    for c, p in zip(values, prev):
+        changed = changed | ~F.col(c).eqNullSafe(p)
+    versions = tracked.withColumn("_new", changed).where(F.col("_new"))
+    wv = Window.partitionBy("cod_ies").orderBy(F.col("inserted_at").asc(), *[F.col(c).asc_nulls_first() for c in values])
+    return versions.select(
+        "cod_ies",
+        F.col("inserted_at").alias("valid_from"),
+        F.lead("inserted_at").over(wv).alias("valid_to"),
+        *values,
+    )
+
+
+REGISTRY_CHANGE_HISTORY_SQL = """
+WITH t AS (
+  SELECT DISTINCT cod_ies, inserted_at, upper(trim(situacao_ies)) AS situacao, cod_mantenedora,
+         regexp_replace(company_tax_id, '[^0-9]', '', 'g') AS tax_id
+  FROM registry_snapshots WHERE inserted_at IS NOT NULL
+),
+o AS (
+  SELECT *, row_number() OVER w AS rn, lag(situacao) OVER w AS p1, lag(cod_mantenedora) OVER w AS p2, lag(tax_id) OVER w AS p3
+  FROM t WINDOW w AS (PARTITION BY cod_ies ORDER BY inserted_at ASC, situacao ASC NULLS FIRST,
+                      cod_mantenedora ASC NULLS FIRST, tax_id ASC NULLS FIRST)
+)
+SELECT cod_ies, inserted_at AS valid_from,
+       lead(inserted_at) OVER (PARTITION BY cod_ies ORDER BY inserted_at ASC, situacao ASC NULLS FIRST,
+                               cod_mantenedora ASC NULLS FIRST, tax_id ASC NULLS FIRST) AS valid_to,
+       situacao, cod_mantenedora, tax_id
+FROM o
+WHERE rn = 1 OR situacao IS DISTINCT FROM p1 OR cod_mantenedora IS DISTINCT FROM p2 OR tax_id IS DISTINCT FROM p3
+"""
