@@ -88,10 +88,19 @@ def rolling_window(df: DataFrame, years: DataFrame, keep_null: bool = False, yea
     return kept
 
 
-def null_key_split(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those with every key set and those with a NULL key part."""
-    complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    return df.where(complete), df.where(~complete)
+# Buckets that rows with an unmatchable (NULL) or hot join key are spread over.
+SALT_BUCKETS = 64
+
+
+def spread_salt(keys_matchable: Column, row_cols: Sequence[str], buckets: int = SALT_BUCKETS) -> Column:
+    """Join salt: 0 where the key can match, else a deterministic bucket from the row's values.
+
+    A shuffled join sends all rows with one key value to one reducer.  Rows that
+    can never match (a NULL key) gain a spread salt, and since the lookup side
+    carries salt 0 only, they still match nothing.  The bucket is a hash of the
+    row, so a retried task routes every row exactly as the first attempt did.
+    """
+    return F.when(keys_matchable, F.lit(0)).otherwise(F.pmod(F.xxhash64(*[F.col(c) for c in row_cols]), F.lit(buckets)))
 
 
 def lookup_join(
@@ -100,21 +109,23 @@ def lookup_join(
     keys: Sequence[str],
     right_keys: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Left outer equi-join that routes NULL-key rows around the shuffle.
-
-    A NULL key never matches an equality, but in a shuffled join all NULL-key
-    rows hash to one reducer; with years or groups that are mostly NULL that
-    reducer holds most of the table.  Those rows skip the join and come back with
-    NULL lookup columns.  Every matching lookup row still yields its own output
-    row, as in a plain left join.
+    """Left outer equi-join on ``keys`` that keeps NULL-key rows from piling onto one reducer.
+
+    Every matching lookup row yields its own output row, as in a plain left join;
+    rows with a NULL key part match nothing and come back with NULL lookup
+    columns.  Those rows get a spread salt (see :func:`spread_salt`), which is the
+    difference from a plain join: with years or groups that are mostly NULL, a
+    plain shuffled join would send most of the table to one task.  When the
+    lookup side is small, AQE turns the join into a broadcast and the salt is inert.
     """
     right_keys = list(right_keys or keys)
-    r = right.select(*[F.col(rk).alias(k) for k, rk in zip(keys, right_keys)], *[c for c in right.columns if c not in right_keys])
-    extra = [f for f in r.schema.fields if f.name not in keys]
-    matched_side, null_side = null_key_split(left, keys)
-    joined = matched_side.join(r, list(keys), "left")
-    bypass = null_side.select(*left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
-    return joined.unionByName(bypass)
+    r = right.select(
+        *[F.col(rk).alias(k) for k, rk in zip(keys, right_keys)],
+        *[c for c in right.columns if c not in right_keys],
+    ).withColumn("_salt", F.lit(0))
+    complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    lft = left.withColumn("_salt", spread_salt(complete, left.columns))
+    return lft.join(r, [*keys, "_salt"], "left").drop("_salt")
 
 
 def blend(

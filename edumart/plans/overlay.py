@@ -21,7 +21,7 @@ from ..functions.columns import (
     status_rank,
     tax_id_join_key,
 )
-from ..operators.relational import lookup_join
+from ..operators.relational import SALT_BUCKETS, lookup_join
 from ..schemas import ACTIVE_CONTRACT_STATUSES, DEFAULT_EXECUTIVE
 from .staging import STAGE_INSTITUTIONS_CTE
 
@@ -73,24 +73,32 @@ def attach_customer_status(ies: DataFrame, status: DataFrame, safe_keys: bool =
 
     Default key: the tax id with NULL read as '' and non-digits removed, so rows
     without a tax id match contracts whose id has no digits.  With ``safe_keys``
-    a blank or NULL key matches nothing.
+    a blank key matches nothing.
 
-    Rows whose key is '' are resolved against the single '' status row through a
-    broadcast join: ``status`` is keyed by id, so that side holds at most one row.
-    Older census years all carry a NULL tax id, so without this split a shuffled
-    join would send most of the history to one reducer.
+    Older census years all carry a NULL tax id, so the '' key holds most of the
+    mart.  Those rows are spread over salt buckets and the single '' status row
+    (``status`` is keyed by id) is replicated once per bucket, so the hot key is
+    split evenly across reducers at the cost of at most ``SALT_BUCKETS`` lookup rows.
     """
-    keyed = ies.withColumn("_tax_key", tax_id_join_key("company_tax_id"))
-    st = status.select(F.col("company_tax_id").alias("_tax_key"), F.col("vendor_customer_status").alias("_status"))
-    blank = keyed.where(F.col("_tax_key") == "")
-    rest = keyed.where(F.col("_tax_key") != "")
-    rest = rest.join(st.where(F.col("_tax_key") != ""), "_tax_key", "left")
+    key = tax_id_join_key("company_tax_id")
     if safe_keys:
-        blank = blank.withColumn("_status", F.lit(None).cast("string"))
-    else:
-        blank = blank.join(F.broadcast(st.where(F.col("_tax_key") == "")), "_tax_key", "left")
-    out = rest.unionByName(blank)
-    return out.withColumn("vendor_customer_status", F.coalesce("_status", F.lit("NEVER"))).drop("_status", "_tax_key")
+        key = F.when(key != "", key)
+    keyed = ies.withColumn("_tax_key", key)
+    blank = F.col("_tax_key") == ""
+    keyed = keyed.withColumn(
+        "_salt",
+        F.when(F.col("_tax_key").isNotNull() & ~blank, F.lit(0)).otherwise(
+            F.pmod(F.xxhash64(*[F.col(c) for c in ies.columns]), F.lit(SALT_BUCKETS))
+        ),
+    )
+    buckets = F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))
+    lookup = status.select(
+        F.col("company_tax_id").alias("_tax_key"),
+        F.col("vendor_customer_status").alias("_status"),
+        F.explode(F.when(F.col("company_tax_id") == "", buckets).otherwise(F.array(F.lit(0)))).alias("_salt"),
+    )
+    out = keyed.join(lookup, ["_tax_key", "_salt"], "left")
+    return out.withColumn("vendor_customer_status", F.coalesce("_status", F.lit("NEVER"))).drop("_status", "_tax_key", "_salt")
 
 
 def attach_quality(ies: DataFrame, quality: DataFrame) -> DataFrame:
@@ -142,27 +150,20 @@ def attach_executive(mart: DataFrame, executives: DataFrame, label: str = DEFAUL
 def sibling_status(mart: DataFrame, year_col: str = "nu_ano_censo") -> DataFrame:
     """Add ``group_customer_status``: the best status among the rows of the same group and year.
 
-    The best status per (group, year) is computed by an aggregate and joined
-    back, so rows without a group are never pooled together; they keep their own.
+    The best status per (group, year) is an aggregate joined back on the group
+    and the year (NULL years form one year of their own), so rows without a group
+    are never pooled together: they keep their own status.
     """
+    year_key = F.coalesce(F.col(year_col), F.lit("\u0000"))
     best = (
         mart.where(F.col("group_code").isNotNull())
-        .groupBy("group_code", year_col)
+        .groupBy("group_code", year_key.alias("_year_key"))
         .agg(F.max(status_rank("vendor_customer_status")).alias("_best"))
     )
-    grouped, ungrouped = (
-        mart.where(F.col("group_code").isNotNull()),
-        mart.where(F.col("group_code").isNull()),
-    )
-    # NULL years form one year of their own: match them null-safely.
-    joined = grouped.join(
-        best.withColumnRenamed("group_code", "_g").withColumnRenamed(year_col, "_y"),
-        (F.col("group_code") == F.col("_g")) & F.col(year_col).eqNullSafe(F.col("_y")),
-        "left",
-    ).drop("_g", "_y")
-    joined = joined.withColumn("group_customer_status", status_from_rank("_best")).drop("_best")
-    ungrouped = ungrouped.withColumn("group_customer_status", F.col("vendor_customer_status"))
-    return joined.unionByName(ungrouped)
+    joined = lookup_join(mart.withColumn("_year_key", year_key), best, ["group_code", "_year_key"])
+    return joined.withColumn(
+        "group_customer_status", F.coalesce(status_from_rank("_best"), F.col("vendor_customer_status"))
+    ).drop("_best", "_year_key")
 
 
 # -------------------------------------------------------------- cluster rules

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.relational import gate_to_year, latest_snapshot
+from ..operators.relational import latest_snapshot, lookup_join
 from ..schemas import (
     COURSE_COLUMNS,
     COURSE_HEADLINE,
@@ -42,12 +42,11 @@ def stage_institutions(census: DataFrame, registry: DataFrame, current_year: str
     produce no rows.  Only current-year rows meet the registry join; the rest of
     the history never enters that shuffle.
     """
-    latest = current_registry(registry).select("cod_ies", *GATED_REGISTRY_COLUMNS)
-    current = census.where(F.col("nu_ano_censo") == current_year)
-    other = census.where(~(F.col("nu_ano_censo") == current_year) | F.col("nu_ano_censo").isNull())
-    current = current.join(latest, "cod_ies", "left")
-    other = other.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in REGISTRY_SCHEMA.fields if f.name in GATED_REGISTRY_COLUMNS])
-    staged = gate_to_year(current.unionByName(other), GATED_REGISTRY_COLUMNS, current_year)
+    latest = current_registry(registry).select(F.col("cod_ies").alias("_registry_key"), *GATED_REGISTRY_COLUMNS)
+    # Only current-year rows carry a key, so older history matches nothing and
+    # is spread evenly by the lookup join instead of meeting the registry.
+    keyed = census.withColumn("_registry_key", F.when(F.col("nu_ano_censo") == current_year, F.col("cod_ies")))
+    staged = lookup_join(keyed, latest, ["_registry_key"])
     return staged.select(*STAGE_INSTITUTION_COLUMNS)
 
 
