@@ -27,24 +27,27 @@ def scan_table(
 ) -> DataFrame:
     """Read a Parquet dataset with a declared schema.
 
-    With ``allow_extra`` the stored columns the schema does not declare pass
-    through after the declared ones.  A declared column stored under another
-    type is cast with ``try_cast``.  A declared column missing from storage is a
-    contract break and raises.
+    Without ``allow_extra`` the declared schema is bound directly (no footer
+    inference).  With ``allow_extra`` the stored columns the schema does not
+    declare pass through after the declared ones, a declared column stored under
+    another type is cast with ``try_cast``, and a declared column missing from
+    storage is a contract break and raises.
     """
+    if not allow_extra:
+        return spark.read.schema(schema).parquet(path)
     stored = spark.read.parquet(path)
     stored_types = {f.name: f.dataType for f in stored.schema.fields}
     missing = [f.name for f in schema.fields if f.name not in stored_types]
     if missing:
         raise ValueError(f"{path}: required columns missing: {missing}")
-    if not allow_extra and all(stored_types[f.name] == f.dataType for f in schema.fields):
+    declared = {f.name for f in schema.fields}
+    extra = [c for c in stored.columns if c not in declared]
+    if not extra and all(stored_types[f.name] == f.dataType for f in schema.fields):
         return spark.read.schema(schema).parquet(path)
     cols = [
         F.col(f.name) if stored_types[f.name] == f.dataType else F.col(f.name).try_cast(f.dataType).alias(f.name)
         for f in schema.fields
     ]
-    declared = {f.name for f in schema.fields}
-    extra = [c for c in stored.columns if c not in declared] if allow_extra else []
     return stored.select(*cols, *extra)
 
 
