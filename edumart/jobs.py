@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .model import Model
-from .plans import checks, history, marts, overlay, quality, sales, staging, worksheets
+from .plans import checks, history, load, marts, overlay, quality, sales, staging, worksheets
+from .schemas import COURSE_HEADLINE
+from .session import run_dir
+from .sources.publish import publish, read_published
 
 
 # ------------------------------------------------------------------ the model
@@ -19,10 +22,11 @@ def stage_institutions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_courses(spark: SparkSession, root: str) -> DataFrame:
-    """Pass-through course staging; returns the headline columns, keeps every column."""
-    from .schemas import COURSE_HEADLINE
-
-    return Model(spark, root).staged_courses.select(*COURSE_HEADLINE)
+    """Pass-through course staging, written with every column; returns the headline columns."""
+    staged = Model(spark, root).staged_courses
+    target = run_dir(spark, "stage_courses")
+    publish(staged, target, ["nu_ano_censo"])
+    return read_published(spark, target, staged.schema).select(*COURSE_HEADLINE)
 
 
 def institution_quality_index(spark: SparkSession, root: str) -> DataFrame:
@@ -84,9 +88,11 @@ def sibling_customer_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def course_latest_load(spark: SparkSession, root: str) -> DataFrame:
-    from .schemas import COURSE_HEADLINE
-
-    return Model(spark, root).course_latest_load.select(*COURSE_HEADLINE)
+    """Newest load per course-year, written with all columns; returns the headline columns."""
+    latest = Model(spark, root).course_latest_load
+    target = run_dir(spark, "course_latest_load")
+    publish(latest, target, ["nu_ano_censo"])
+    return read_published(spark, target, latest.schema).select(*COURSE_HEADLINE)
 
 
 def institution_latest_load(spark: SparkSession, root: str) -> DataFrame:
@@ -352,3 +358,14 @@ def rolling_market_window(spark: SparkSession, root: str) -> DataFrame:
 
 def registry_change_history(spark: SparkSession, root: str) -> DataFrame:
     return staging.registry_change_history(Model(spark, root).raw.registry)
+
+
+# ------------------------------------------------------------------ load flows
+def refresh_commercial_overlay(spark: SparkSession, root: str) -> DataFrame:
+    """Land the five commercial feeds under a fresh folder of the shared checkpoint dir."""
+    return load.refresh_commercial_overlay(spark, root, run_dir(spark, "landing"))
+
+
+def rebuild_curated_layer(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild and publish the eight curated tables under a fresh folder of the shared dir."""
+    return load.rebuild_curated_layer(spark, root, run_dir(spark, "curated"))
