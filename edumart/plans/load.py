@@ -158,3 +158,36 @@ def rebuild_curated_layer(spark: SparkSession, raw_root: str, curated_root: str)
         for name in CURATED_TABLES
     ]
     return reduce(lambda a, b: a.unionByName(b), counts)
+
+
+# ------------------------------------------------------------------ reference SQL
+# A landing table holds exactly its input rows, unchanged.
+REFRESH_INSTITUTION_DOMAIN_SQL = "SELECT " + ", ".join(f.name for f in INSTITUTION_SCHEMA.fields) + " FROM census_institutions"
+REFRESH_QUALITY_DOMAIN_SQL = "SELECT " + ", ".join(f.name for f in QUALITY_SCHEMA.fields) + " FROM quality_index"
+REFRESH_REGISTRY_LANDING_SQL = "SELECT " + ", ".join(f.name for f in REGISTRY_SCHEMA.fields) + " FROM registry_snapshots"
+
+REFRESH_COMMERCIAL_OVERLAY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{feed}' AS feed, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) AS BIGINT) AS n_written FROM {feed}"
+    for feed in COMMERCIAL_FEEDS
+)
+
+
+def _rebuild_sql() -> str:
+    from .marts import MODEL_CTES
+
+    counted = {
+        "stage_institutions": "stage_institutions",
+        "stage_courses": "census_courses",
+        "institution_quality_index": "quality_index",
+        "group_cluster_lookup": "group_clusters",
+        "holding_cluster_lookup": "holding_clusters",
+        "customer_status": "customer_status",
+        "market_institutions": "market_institutions",
+        "market_courses": "market_courses",
+    }
+    return "WITH " + MODEL_CTES + "\n" + "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS n_rows FROM {src}" for name, src in counted.items()
+    )
+
+
+REBUILD_CURATED_LAYER_SQL = _rebuild_sql()
