@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .model import Model
-from .plans import checks, history, load, marts, overlay, quality, sales, staging, worksheets
+from .plans import checks, history, load, marts, network, overlay, quality, sales, staging, worksheets
 from .schemas import COURSE_HEADLINE
 from .session import run_dir
 from .sources.publish import publish, read_published
@@ -369,3 +369,13 @@ def refresh_commercial_overlay(spark: SparkSession, root: str) -> DataFrame:
 def rebuild_curated_layer(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild and publish the eight curated tables under a fresh folder of the shared dir."""
     return load.rebuild_curated_layer(spark, root, run_dir(spark, "curated"))
+
+
+# --------------------------------------------------------------------- network
+def ownership_components(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    return network.ownership_components(m.raw.registry, m.raw.membership)
+
+
+def institution_similarity(spark: SparkSession, root: str) -> DataFrame:
+    return network.institution_similarity(Model(spark, root).market_courses, k=5)

@@ -161,11 +161,6 @@ def rebuild_curated_layer(spark: SparkSession, raw_root: str, curated_root: str)
 
 
 # ------------------------------------------------------------------ reference SQL
-# A landing table holds exactly its input rows, unchanged.
-REFRESH_INSTITUTION_DOMAIN_SQL = "SELECT " + ", ".join(f.name for f in INSTITUTION_SCHEMA.fields) + " FROM census_institutions"
-REFRESH_QUALITY_DOMAIN_SQL = "SELECT " + ", ".join(f.name for f in QUALITY_SCHEMA.fields) + " FROM quality_index"
-REFRESH_REGISTRY_LANDING_SQL = "SELECT " + ", ".join(f.name for f in REGISTRY_SCHEMA.fields) + " FROM registry_snapshots"
-
 REFRESH_COMMERCIAL_OVERLAY_SQL = "\nUNION ALL\n".join(
     f"SELECT '{feed}' AS feed, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) AS BIGINT) AS n_written FROM {feed}"
     for feed in COMMERCIAL_FEEDS

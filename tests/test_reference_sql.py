@@ -3,7 +3,7 @@
 import pytest
 
 from edumart import jobs
-from edumart.plans import checks, history, marts, overlay, quality, sales, staging, worksheets
+from edumart.plans import checks, history, load, marts, network, overlay, quality, sales, staging, worksheets
 
 from .oracle import assert_same, duck
 
@@ -79,6 +79,9 @@ CASES = [
     (jobs.census_reload_diff, checks.CENSUS_RELOAD_DIFF_SQL),
     (jobs.quality_band_distribution, quality.QUALITY_BAND_DISTRIBUTION_SQL),
     (jobs.quality_by_customer_status, quality.QUALITY_BY_CUSTOMER_STATUS_SQL),
+    (jobs.refresh_commercial_overlay, load.REFRESH_COMMERCIAL_OVERLAY_SQL),
+    (jobs.rebuild_curated_layer, load.REBUILD_CURATED_LAYER_SQL),
+    (jobs.institution_similarity, network.INSTITUTION_SIMILARITY_SQL),
 ]
 
 
