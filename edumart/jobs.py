@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .model import Model
-from .plans import checks, history, load, marts, network, overlay, quality, sales, staging, worksheets
+from .plans import checks, history, load, marts, models, network, overlay, quality, sales, staging, worksheets
 from .schemas import COURSE_HEADLINE
 from .session import run_dir
 from .sources.publish import publish, read_published
@@ -379,3 +379,18 @@ def ownership_components(spark: SparkSession, root: str) -> DataFrame:
 
 def institution_similarity(spark: SparkSession, root: str) -> DataFrame:
     return network.institution_similarity(Model(spark, root).market_courses, k=5)
+
+
+# ---------------------------------------------------------------------- models
+def enrollment_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.enrollment_forecast(Model(spark, root).course_latest_load)
+
+
+def customer_propensity(spark: SparkSession, root: str) -> DataFrame:
+    m, mi, mc = _mi_mc(spark, root)
+    return models.customer_propensity(mi, mc, m.raw.quality)
+
+
+def renewal_churn_model(spark: SparkSession, root: str) -> DataFrame:
+    m, mi, mc = _mi_mc(spark, root)
+    return models.renewal_churn_model(mi, mc, m.raw.quality)
