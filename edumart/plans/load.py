@@ -35,14 +35,17 @@ class Domain:
     table: str
     schema: T.StructType
     partition_by: tuple[str, ...]
+    required: tuple[str, ...]
     allow_extra: bool = False
 
 
 DOMAINS: dict[str, Domain] = {
-    "institutions": Domain("census_institutions", INSTITUTION_SCHEMA, ("nu_ano_censo",)),
-    "courses": Domain("census_courses", COURSE_SCHEMA, ("nu_ano_censo",), allow_extra=True),
-    "quality": Domain("quality_index", QUALITY_SCHEMA, ("ano_igc",)),
-    "registry": Domain("registry_snapshots", REGISTRY_SCHEMA, ()),
+    "institutions": Domain("census_institutions", INSTITUTION_SCHEMA, ("nu_ano_censo",), ("nu_ano_censo", "cod_ies")),
+    "courses": Domain(
+        "census_courses", COURSE_SCHEMA, ("nu_ano_censo",), ("nu_ano_censo", "cod_ies", "co_curso"), allow_extra=True
+    ),
+    "quality": Domain("quality_index", QUALITY_SCHEMA, ("ano_igc",), ("cod_ies", "ano_igc")),
+    "registry": Domain("registry_snapshots", REGISTRY_SCHEMA, (), ("cod_ies",)),
 }
 
 
@@ -63,15 +66,15 @@ def refresh_domain(
 ) -> LoadResult:
     """Load every edition of one domain into its typed landing table, replacing it.
 
-    Editions are stacked by name, required columns are checked before anything
-    is written, rows whose values fail their type go to ``<table>_rejected``,
+    Editions are stacked by name, the domain's key columns are required before
+    anything is written (other declared columns missing from every edition are NULL), rows whose values fail their type go to ``<table>_rejected``,
     and the clean rows become the new version of the landing table (partitioned
     by year where the domain has one).  Loading the same editions twice gives
     the same table.
     """
     d = DOMAINS[domain]
     stacked = read_yearly_editions(spark, editions, fmt, options=options)
-    clean, rejected = validate_landing(stacked, d.schema, allow_extra=d.allow_extra)
+    clean, rejected = validate_landing(stacked, d.schema, allow_extra=d.allow_extra, required=d.required)
     root = landing_root.rstrip("/")
     rejected_path = publish(rejected, f"{root}/{d.table}_rejected")
     clean_path = publish(clean, f"{root}/{d.table}", d.partition_by)
