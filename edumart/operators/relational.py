@@ -92,7 +92,12 @@ def rolling_window(df: DataFrame, years: DataFrame, keep_null: bool = False, yea
 SALT_BUCKETS = 64
 
 
-def spread_salt(keys_matchable: Column, row_cols: Sequence[str], buckets: int = SALT_BUCKETS) -> Column:
+def row_bucket(buckets: int = SALT_BUCKETS) -> Column:
+    """A deterministic bucket in ``[0, buckets)`` from a hash of all of the row's values."""
+    return F.expr(f"pmod(xxhash64(*), {int(buckets)})")
+
+
+def spread_salt(keys_matchable: Column, buckets: int = SALT_BUCKETS) -> Column:
     """Join salt: 0 where the key can match, else a deterministic bucket from the row's values.
 
     A shuffled join sends all rows with one key value to one reducer.  Rows that
@@ -100,7 +105,7 @@ def spread_salt(keys_matchable: Column, row_cols: Sequence[str], buckets: int =
     carries salt 0 only, they still match nothing.  The bucket is a hash of the
     row, so a retried task routes every row exactly as the first attempt did.
     """
-    return F.when(keys_matchable, F.lit(0)).otherwise(F.pmod(F.xxhash64(*[F.col(c) for c in row_cols]), F.lit(buckets)))
+    return F.when(keys_matchable, F.lit(0)).otherwise(row_bucket(buckets))
 
 
 def lookup_join(
@@ -124,7 +129,7 @@ def lookup_join(
         *[c for c in right.columns if c not in right_keys],
     ).withColumn("_salt", F.lit(0))
     complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    lft = left.withColumn("_salt", spread_salt(complete, left.columns))
+    lft = left.withColumn("_salt", spread_salt(complete))
     return lft.join(r, [*keys, "_salt"], "left").drop("_salt")
 
 

@@ -21,7 +21,7 @@ from ..functions.columns import (
     status_rank,
     tax_id_join_key,
 )
-from ..operators.relational import SALT_BUCKETS, lookup_join
+from ..operators.relational import SALT_BUCKETS, lookup_join, row_bucket
 from ..schemas import ACTIVE_CONTRACT_STATUSES, DEFAULT_EXECUTIVE
 from .staging import STAGE_INSTITUTIONS_CTE
 
@@ -87,9 +87,7 @@ def attach_customer_status(ies: DataFrame, status: DataFrame, safe_keys: bool =
     blank = F.col("_tax_key") == ""
     keyed = keyed.withColumn(
         "_salt",
-        F.when(F.col("_tax_key").isNotNull() & ~blank, F.lit(0)).otherwise(
-            F.pmod(F.xxhash64(*[F.col(c) for c in ies.columns]), F.lit(SALT_BUCKETS))
-        ),
+        F.when(F.col("_tax_key").isNotNull() & ~blank, F.lit(0)).otherwise(row_bucket(SALT_BUCKETS)),
     )
     buckets = F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))
     lookup = status.select(
