@@ -92,20 +92,24 @@ def rolling_window(df: DataFrame, years: DataFrame, keep_null: bool = False, yea
 SALT_BUCKETS = 64
 
 
-def row_bucket(buckets: int = SALT_BUCKETS) -> Column:
-    """A deterministic bucket in ``[0, buckets)`` from a hash of all of the row's values."""
-    return F.expr(f"pmod(xxhash64(*), {int(buckets)})")
+def row_bucket(cols: Sequence[str], buckets: int = SALT_BUCKETS) -> Column:
+    """A deterministic bucket in ``[0, buckets)`` from a hash of the given columns.
+
+    Hash only columns the plan reads anyway (an id and a year): a hash of every
+    column would stop Spark from pruning the unused ones from the scan.
+    """
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets))
 
 
-def spread_salt(keys_matchable: Column, buckets: int = SALT_BUCKETS) -> Column:
-    """Join salt: 0 where the key can match, else a deterministic bucket from the row's values.
+def spread_salt(keys_matchable: Column, cols: Sequence[str], buckets: int = SALT_BUCKETS) -> Column:
+    """Join salt: 0 where the key can match, else a deterministic bucket from ``cols``.
 
     A shuffled join sends all rows with one key value to one reducer.  Rows that
     can never match (a NULL key) gain a spread salt, and since the lookup side
     carries salt 0 only, they still match nothing.  The bucket is a hash of the
-    row, so a retried task routes every row exactly as the first attempt did.
+    row's values, so a retried task routes every row exactly as the first attempt did.
     """
-    return F.when(keys_matchable, F.lit(0)).otherwise(row_bucket(buckets))
+    return F.when(keys_matchable, F.lit(0)).otherwise(row_bucket(cols, buckets))
 
 
 def lookup_join(
@@ -113,6 +117,7 @@ def lookup_join(
     right: DataFrame,
     keys: Sequence[str],
     right_keys: Sequence[str] | None = None,
+    salt_cols: Sequence[str] | None = None,
 ) -> DataFrame:
     """Left outer equi-join on ``keys`` that keeps NULL-key rows from piling onto one reducer.
 
@@ -122,6 +127,8 @@ def lookup_join(
     difference from a plain join: with years or groups that are mostly NULL, a
     plain shuffled join would send most of the table to one task.  When the
     lookup side is small, AQE turns the join into a broadcast and the salt is inert.
+    ``salt_cols`` (default: the row-identity columns ``cod_ies`` and
+    ``nu_ano_censo`` where present, else every column) feed the salt hash.
     """
     right_keys = list(right_keys or keys)
     r = right.select(
@@ -129,7 +136,9 @@ def lookup_join(
         *[c for c in right.columns if c not in right_keys],
     ).withColumn("_salt", F.lit(0))
     complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    lft = left.withColumn("_salt", spread_salt(complete))
+    if salt_cols is None:
+        salt_cols = [c for c in ("cod_ies", "nu_ano_censo") if c in left.columns] or left.columns
+    lft = left.withColumn("_salt", spread_salt(complete, salt_cols))
     return lft.join(r, [*keys, "_salt"], "left").drop("_salt")
 
 

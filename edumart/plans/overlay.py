@@ -87,7 +87,9 @@ def attach_customer_status(ies: DataFrame, status: DataFrame, safe_keys: bool =
     blank = F.col("_tax_key") == ""
     keyed = keyed.withColumn(
         "_salt",
-        F.when(F.col("_tax_key").isNotNull() & ~blank, F.lit(0)).otherwise(row_bucket(SALT_BUCKETS)),
+        F.when(F.col("_tax_key").isNotNull() & ~blank, F.lit(0)).otherwise(
+            row_bucket([c for c in ("cod_ies", "nu_ano_censo") if c in ies.columns] or ies.columns)
+        ),
     )
     buckets = F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))
     lookup = status.select(
