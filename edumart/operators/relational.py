@@ -197,3 +197,22 @@ def drill_courses(institutions: DataFrame, courses: DataFrame, attrs: Sequence[s
     """
     chosen = institutions.select(*keys, *attrs)
     return courses.join(chosen, list(keys), "inner")
+
+
+def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Number rows 1..n over the whole frame in ``order`` without moving it into one task.
+
+    Rows are range-partitioned on ``order`` and numbered within each range; each
+    range then adds the row count of the ranges before it.  The per-range counts
+    hold one row per partition, so they are safe to broadcast.  The numbered
+    ranges are checkpointed once so both uses see the same partitioning.
+    ``order`` must be a total order (end it with a unique column).
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))).checkpoint()
+    counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    out = local.join(F.broadcast(offsets), "_part")
+    return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint")).drop("_part", "_local", "_offset")

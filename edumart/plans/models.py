@@ -13,10 +13,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import growth, ratio, status_from_rank, status_rank, year_number
+from ..operators.relational import global_row_number
 from ..schemas import CURRENT_YEAR
 
 # Year origin for the trend fit, to keep the normal equations well conditioned.
@@ -144,9 +145,8 @@ def predict_probability(model: PipelineModel, df: DataFrame, out: str) -> DataFr
 
 
 def _ranked(df: DataFrame, score: str) -> DataFrame:
-    # One row per institution of one status: a global ranking of a modest list.
-    w = Window.orderBy(F.col(score).desc(), F.col("cod_ies").asc())
-    return df.withColumn("rank", F.row_number().over(w).cast("bigint"))
+    """Rank 1..n by score (highest first), ties to the smaller ``cod_ies``."""
+    return global_row_number(df, [F.col(score).desc(), F.col("cod_ies").asc()])
 
 
 def _two_classes(df: DataFrame, label: str) -> bool:
@@ -189,3 +189,29 @@ def renewal_churn_model(institutions: DataFrame, courses: DataFrame, quality: Da
     else:
         scored = targets.withColumn("churn_probability", F.lit(0.0))
     return _ranked(scored.select("cod_ies", "churn_probability"), "churn_probability")
+
+
+def _forecast_sql() -> str:
+    from .staging import COURSE_LATEST_LOAD_CTE
+
+    return (
+        "WITH "
+        + COURSE_LATEST_LOAD_CTE
+        + f""",
+yearly AS (
+  SELECT cod_ies, co_cine_area_geral, CAST(nu_ano_censo AS INT) - {YEAR_ORIGIN} AS x,
+         CAST(sum(coalesce(qt_mat, 0)) AS DOUBLE) AS y
+  FROM course_latest_load WHERE nu_ano_censo IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT cod_ies, co_cine_area_geral, CAST(count(*) AS BIGINT) AS n_years,
+       CAST(max(x) + {YEAR_ORIGIN} AS VARCHAR) AS last_year, CAST(arg_max(y, x) AS BIGINT) AS last_enrollment,
+       CASE WHEN count(*) >= 2 THEN regr_slope(y, x) ELSE 0.0 END AS slope,
+       CAST(max(x) + {YEAR_ORIGIN + 1} AS VARCHAR) AS forecast_year,
+       greatest(CASE WHEN count(*) >= 2 THEN regr_intercept(y, x) + regr_slope(y, x) * (max(x) + 1)
+                     ELSE arg_max(y, x) END, 0.0) AS forecast
+FROM yearly GROUP BY 1, 2"""
+    )
+
+
+# Least-squares trend forecast per institution and area (DuckDB).
+ENROLLMENT_FORECAST_SQL = _forecast_sql()

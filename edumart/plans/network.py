@@ -76,3 +76,23 @@ v AS (SELECT cod_ies, co_cine_area_geral AS area, CAST(sum(coalesce(qt_mat, 0))
 n AS (SELECT cod_ies, sqrt(sum(w * w)) AS nrm FROM v GROUP BY 1 HAVING sum(w * w) > 0),
 pairs AS (SELECT a.cod_ies AS a, b.cod_ies AS b, sum(a.w * b.w) AS dot FROM v a JOIN v b ON a.area = b.area GROUP BY 1, 2)""",
 )
+
+# Components by reachability over shared keys (DuckDB recursive query; small inputs only).
+OWNERSHIP_COMPONENTS_SQL = """
+WITH RECURSIVE
+nodes AS (SELECT cod_ies FROM registry_snapshots WHERE cod_ies IS NOT NULL
+          UNION SELECT cod_ies FROM group_membership WHERE cod_ies IS NOT NULL),
+edges AS (
+  SELECT cod_ies, 'tax:' || nullif(regexp_replace(company_tax_id, '[^0-9]', '', 'g'), '') AS k FROM registry_snapshots
+  UNION SELECT cod_ies, 'entity:' || CAST(cod_mantenedora AS VARCHAR) FROM registry_snapshots
+  UNION SELECT cod_ies, 'group:' || group_code FROM group_membership
+),
+links AS (SELECT DISTINCT a.cod_ies AS src, b.cod_ies AS dst FROM edges a JOIN edges b ON a.k = b.k
+          WHERE a.k IS NOT NULL AND a.cod_ies IS NOT NULL AND b.cod_ies IS NOT NULL),
+reach(src, dst) AS (
+  SELECT cod_ies, cod_ies FROM nodes
+  UNION SELECT r.src, l.dst FROM reach r JOIN links l ON l.src = r.dst
+)
+SELECT src AS cod_ies, min(dst) AS component_id, CAST(count(DISTINCT dst) AS BIGINT) AS component_size
+FROM reach GROUP BY src
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from edumart.functions.columns import normalize_tax_id, tax_id_join_key
 from edumart.operators.graph import connected_components
-from edumart.operators.relational import lookup_join, previous_year_values
+from edumart.operators.relational import global_row_number, lookup_join, previous_year_values
 from edumart.operators.similarity import top_k_cosine
 from edumart.plans.checks import tax_id_format
 from edumart.plans.models import enrollment_forecast
@@ -120,3 +120,12 @@ def test_year_filter_reaches_the_course_scan(spark, sf0001):
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "qt_mat_fies" not in read_schema and "qt_mat" in read_schema
 
+
+
+def test_global_row_number_matches_a_sort(spark):
+    rng = np.random.default_rng(11)
+    rows = [(i, float(rng.integers(0, 20))) for i in range(500)]
+    df = spark.createDataFrame(rows, "id long, score double")
+    got = {r.id: r.rank for r in global_row_number(df, [F.col("score").desc(), F.col("id").asc()], partitions=7).collect()}
+    want = {i: k + 1 for k, (i, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}
+    assert got == want

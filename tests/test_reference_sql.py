@@ -3,7 +3,7 @@
 import pytest
 
 from edumart import jobs
-from edumart.plans import checks, history, load, marts, network, overlay, quality, sales, staging, worksheets
+from edumart.plans import checks, history, load, marts, models, network, overlay, quality, sales, staging, worksheets
 
 from .oracle import assert_same, duck
 
@@ -82,6 +82,8 @@ CASES = [
     (jobs.refresh_commercial_overlay, load.REFRESH_COMMERCIAL_OVERLAY_SQL),
     (jobs.rebuild_curated_layer, load.REBUILD_CURATED_LAYER_SQL),
     (jobs.institution_similarity, network.INSTITUTION_SIMILARITY_SQL),
+    (jobs.ownership_components, network.OWNERSHIP_COMPONENTS_SQL),
+    (jobs.enrollment_forecast, models.ENROLLMENT_FORECAST_SQL),
 ]
 
 
