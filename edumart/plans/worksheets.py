@@ -53,28 +53,22 @@ def course_totals_by_geography(courses: DataFrame) -> DataFrame:
 def student_breakdown(courses: DataFrame) -> DataFrame:
     """Students per stage, family and category, with the share of the stage total.
 
-    Families need not add up to the stage total, so the share always divides by
-    ``qt_<stage>``.
+    One aggregate sums every family column per year and ``stack`` unpivots the
+    sums, so the course table is read once and the shuffle carries one row per
+    year.  The statement is handed to Spark whole (a parameterized query over
+    the DataFrame) instead of as hundreds of column objects.  Families need not
+    add up to the stage total, so the share always divides by ``qt_<stage>``.
     """
     cells = [(s, fam, cat) for s in STAGES for fam, cats in STUDENT_FAMILIES.items() for cat in cats]
-    sums = courses.groupBy("nu_ano_censo").agg(
-        *[F.sum(f"qt_{s}").alias(f"_total_{s}") for s in STAGES],
-        *[F.sum(f"qt_{s}_{c}").alias(f"qt_{s}_{c}") for s, _, c in cells],
-    )
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(s).alias("stage"),
-                F.lit(fam).alias("family"),
-                F.lit(cat).alias("category"),
-                F.col(f"qt_{s}_{cat}").alias("n_students"),
-                F.col(f"_total_{s}").alias("stage_total"),
-            )
-            for s, fam, cat in cells
-        ]
-    )
-    out = sums.select("nu_ano_censo", F.inline(rows))
-    return out.withColumn("share", ratio("n_students", "stage_total"))
+    sums = ", ".join([f"sum(qt_{s}) AS total_{s}" for s in STAGES] + [f"sum(qt_{s}_{c}) AS qt_{s}_{c}" for s, _, c in cells])
+    stacked = ", ".join(f"'{s}', '{fam}', '{cat}', qt_{s}_{cat}, total_{s}" for s, fam, cat in cells)
+    query = f"""
+        SELECT nu_ano_censo, stage, family, category, n_students, stage_total,
+               try_divide(CAST(n_students AS DOUBLE), CAST(stage_total AS DOUBLE)) AS share
+        FROM (SELECT nu_ano_censo, {sums} FROM {{courses}} GROUP BY nu_ano_censo)
+        LATERAL VIEW stack({len(cells)}, {stacked}) cells AS stage, family, category, n_students, stage_total
+    """
+    return courses.sparkSession.sql(query, courses=courses)
 
 
 def institution_profile(census: DataFrame, years: tuple[str, ...] = MART_YEARS) -> DataFrame:
