@@ -25,6 +25,7 @@ from ..schemas import (
 from ..sources.files import read_yearly_editions, validate_landing
 from ..sources.publish import publish, read_published
 from ..sources.tables import Inputs
+from ..sources.workbooks import read_workbooks
 from . import marts, overlay, staging
 
 
@@ -66,14 +67,24 @@ def refresh_domain(
 ) -> LoadResult:
     """Load every edition of one domain into its typed landing table, replacing it.
 
-    Editions are stacked by name, the domain's key columns are required before
+    Editions are CSV, Parquet or ``.xlsx`` workbooks (``fmt``), stacked by
+    column name; the domain's key columns are required before
     anything is written (other declared columns missing from every edition are NULL), rows whose values fail their type go to ``<table>_rejected``,
     and the clean rows become the new version of the landing table (partitioned
     by year where the domain has one).  Loading the same editions twice gives
     the same table.
     """
     d = DOMAINS[domain]
-    stacked = read_yearly_editions(spark, editions, fmt, options=options)
+    if fmt == "xlsx":
+        stacked = read_workbooks(
+            spark,
+            list(editions.values()) if isinstance(editions, Mapping) else list(editions),
+            [f.name for f in d.schema.fields],
+            date_columns=[f.name for f in d.schema.fields if isinstance(f.dataType, T.DateType)],
+            timestamp_columns=[f.name for f in d.schema.fields if isinstance(f.dataType, T.TimestampType)],
+        ).drop("source_file")
+    else:
+        stacked = read_yearly_editions(spark, editions, fmt, options=options)
     clean, rejected = validate_landing(stacked, d.schema, allow_extra=d.allow_extra, required=d.required)
     root = landing_root.rstrip("/")
     rejected_path = publish(rejected, f"{root}/{d.table}_rejected")
