@@ -394,3 +394,14 @@ def customer_propensity(spark: SparkSession, root: str) -> DataFrame:
 def renewal_churn_model(spark: SparkSession, root: str) -> DataFrame:
     m, mi, mc = _mi_mc(spark, root)
     return models.renewal_churn_model(mi, mc, m.raw.quality)
+
+
+# ------------------------------------------------------------- added queries
+def group_cluster_drift(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    return overlay.group_cluster_drift(overlay.group_cluster_assignment(m.staged_institutions, m.raw.courses, m.raw.membership))
+
+
+def institution_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    m, mi, mc = _mi_mc(spark, root)
+    return sales.institution_scorecard(mi, mc, m.raw.quality)

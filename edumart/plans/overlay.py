@@ -313,3 +313,53 @@ SELECT a.nu_ano_censo, c.cluster_grupo AS stored_cluster, a.computed_cluster, CA
 FROM group_cluster_assignment a LEFT JOIN group_clusters c ON c.group_code = a.group_code
 GROUP BY 1, 2, 3"""
 )
+
+
+def group_cluster_drift(assigned: DataFrame) -> DataFrame:
+    """Groups whose computed cluster changes from one census year to the next, with the measures behind it.
+
+    Reads the output of :func:`group_cluster_assignment`; the previous year is the
+    immediately preceding one (a gap year gives no comparison).  Tax ids exist
+    only in the current year, so a change into the ownership rule there can
+    reflect data availability rather than a real change of owners.
+    """
+    from ..operators.relational import previous_year_values
+
+    prev = previous_year_values(
+        assigned,
+        ["group_code"],
+        {
+            "prev_cluster": "computed_cluster",
+            "prev_enrollment": "enrollment",
+            "prev_n_states": "n_states",
+            "prev_n_tax_ids": "n_tax_ids",
+        },
+    )
+    return prev.where(F.col("prev_cluster").isNotNull() & (F.col("prev_cluster") != F.col("computed_cluster"))).select(
+        "group_code",
+        "nu_ano_censo",
+        "prev_cluster",
+        "computed_cluster",
+        "prev_enrollment",
+        "enrollment",
+        "prev_n_states",
+        "n_states",
+        "prev_n_tax_ids",
+        "n_tax_ids",
+    )
+
+
+GROUP_CLUSTER_DRIFT_SQL = (
+    "WITH "
+    + STAGE_INSTITUTIONS_CTE
+    + ","
+    + GROUP_CLUSTER_ASSIGNMENT_CTE
+    + """
+SELECT g.group_code, g.nu_ano_censo, p.computed_cluster AS prev_cluster, g.computed_cluster,
+       p.enrollment AS prev_enrollment, g.enrollment, p.n_states AS prev_n_states, g.n_states,
+       p.n_tax_ids AS prev_n_tax_ids, g.n_tax_ids
+FROM group_cluster_assignment g
+JOIN group_cluster_assignment p
+  ON p.group_code = g.group_code AND CAST(p.nu_ano_censo AS INT) = CAST(g.nu_ano_censo AS INT) - 1
+WHERE p.computed_cluster <> g.computed_cluster"""
+)

@@ -595,3 +595,111 @@ FROM (SELECT cluster_grupo, cluster_mant, cod_ies, bool_or(vendor_customer_statu
 LEFT JOIN inst_enrollment e ON e.cod_ies = m.cod_ies AND e.nu_ano_censo = '{_Y}'
 GROUP BY 1, 2"""
 )
+
+
+def institution_scorecard(
+    institutions: DataFrame,
+    courses: DataFrame,
+    quality: DataFrame,
+    year: str = CURRENT_YEAR,
+    accuracy: int = 10000,
+) -> DataFrame:
+    """One row per current institution against the median of its peers (same state and category).
+
+    Measures: enrollment, growth from the previous year, completion and dropout
+    rates, and the latest quality index.  Peer medians come from
+    ``percentile_approx``, a mergeable sketch with partial aggregation, so a peer
+    group holding a large share of all institutions is never sorted whole.
+    ``*_vs_peers`` is the institution's value over the peer median (NULL when
+    either is NULL or the median is 0).
+    """
+    prev = str(int(year) - 1)
+    cur = (
+        institutions.where(F.col("nu_ano_censo") == year)
+        .groupBy("cod_ies")
+        .agg(
+            F.max("sg_uf").alias("sg_uf"),
+            F.max("cat_administrativa").alias("cat_administrativa"),
+            F.max(status_rank("vendor_customer_status")).alias("_rank"),
+        )
+    )
+    now = F.col("nu_ano_censo") == year
+    per = (
+        courses.where(F.col("nu_ano_censo").isin(year, prev))
+        .groupBy("cod_ies")
+        .agg(
+            F.sum(F.when(now, F.col("qt_mat"))).alias("enrollment"),
+            F.sum(F.when(~now, F.col("qt_mat"))).alias("_prev"),
+            F.sum(F.when(now, F.col("qt_conc"))).alias("_conc"),
+            F.sum(F.when(now, F.col("qt_sit_desvinculado"))).alias("_drop"),
+        )
+        .select(
+            "cod_ies",
+            "enrollment",
+            growth("enrollment", "_prev").alias("growth"),
+            ratio("_conc", "enrollment").alias("completion_ratio"),
+            ratio("_drop", "enrollment").alias("dropout_rate"),
+        )
+    )
+    igc = quality.where(F.col("ano_igc") == prev).groupBy("cod_ies").agg(F.max("igc_continuo").alias("igc"))
+    card = cur.join(per, "cod_ies", "left").join(igc, "cod_ies", "left")
+    measures = ["enrollment", "growth", "completion_ratio", "dropout_rate", "igc"]
+    peers = card.groupBy("sg_uf", "cat_administrativa").agg(
+        F.count(F.lit(1)).alias("n_peers"),
+        *[F.percentile_approx(F.col(m).cast("double"), 0.5, accuracy).alias(f"peer_{m}") for m in measures],
+    )
+    # NULL state or category: compare with the peers that share the NULL (null-safe keys).
+    keys = {k: F.coalesce(F.col(k), F.lit("\u0000")) for k in ("sg_uf", "cat_administrativa")}
+    out = card.withColumns({f"_{k}": v for k, v in keys.items()}).join(
+        peers.withColumns({f"_{k}": v for k, v in keys.items()}).drop("sg_uf", "cat_administrativa"),
+        ["_sg_uf", "_cat_administrativa"],
+        "left",
+    )
+    return out.select(
+        "cod_ies",
+        "sg_uf",
+        "cat_administrativa",
+        status_from_rank("_rank").alias("vendor_customer_status"),
+        "n_peers",
+        *measures,
+        *[ratio(m, f"peer_{m}").alias(f"{m}_vs_peers") for m in measures],
+    )
+
+
+INSTITUTION_SCORECARD_SQL = with_model(
+    f"""SELECT c.cod_ies, c.sg_uf, c.cat_administrativa,
+       CASE c.rnk WHEN 3 THEN 'ACTIVE' WHEN 2 THEN 'INACTIVE' WHEN 1 THEN 'NEVER' END AS vendor_customer_status,
+       p.n_peers, c.enrollment, c.growth, c.completion_ratio, c.dropout_rate, c.igc,
+       c.enrollment / NULLIF(p.m_enrollment, 0) AS enrollment_vs_peers,
+       c.growth / NULLIF(p.m_growth, 0) AS growth_vs_peers,
+       c.completion_ratio / NULLIF(p.m_completion_ratio, 0) AS completion_ratio_vs_peers,
+       c.dropout_rate / NULLIF(p.m_dropout_rate, 0) AS dropout_rate_vs_peers,
+       c.igc / NULLIF(p.m_igc, 0) AS igc_vs_peers
+FROM card c
+JOIN peers p ON p.sg_uf IS NOT DISTINCT FROM c.sg_uf AND p.cat_administrativa IS NOT DISTINCT FROM c.cat_administrativa""",
+    f"""
+card AS (
+  SELECT i.cod_ies, i.sg_uf, i.cat_administrativa, i.rnk, e.enrollment,
+         CAST(e.enrollment - e.prev AS DOUBLE) / NULLIF(e.prev, 0) AS growth,
+         CAST(e.conc AS DOUBLE) / NULLIF(e.enrollment, 0) AS completion_ratio,
+         CAST(e.dropped AS DOUBLE) / NULLIF(e.enrollment, 0) AS dropout_rate, q.igc
+  FROM (SELECT cod_ies, max(sg_uf) AS sg_uf, max(cat_administrativa) AS cat_administrativa,
+               max(CASE vendor_customer_status WHEN 'ACTIVE' THEN 3 WHEN 'INACTIVE' THEN 2 WHEN 'NEVER' THEN 1 END) AS rnk
+        FROM market_institutions WHERE nu_ano_censo = '{_Y}' GROUP BY cod_ies) i
+  LEFT JOIN (SELECT cod_ies,
+                    CAST(sum(CASE WHEN nu_ano_censo = '{_Y}' THEN qt_mat END) AS BIGINT) AS enrollment,
+                    sum(CASE WHEN nu_ano_censo = '{_P}' THEN qt_mat END) AS prev,
+                    sum(CASE WHEN nu_ano_censo = '{_Y}' THEN qt_conc END) AS conc,
+                    sum(CASE WHEN nu_ano_censo = '{_Y}' THEN qt_sit_desvinculado END) AS dropped
+             FROM market_courses WHERE nu_ano_censo IN ('{_Y}', '{_P}') GROUP BY cod_ies) e ON e.cod_ies = i.cod_ies
+  LEFT JOIN (SELECT cod_ies, max(igc_continuo) AS igc FROM quality_index WHERE ano_igc = '{_P}' GROUP BY 1) q
+    ON q.cod_ies = i.cod_ies
+),
+peers AS (
+  SELECT sg_uf, cat_administrativa, CAST(count(*) AS BIGINT) AS n_peers,
+         quantile_disc(CAST(enrollment AS DOUBLE), 0.5) AS m_enrollment, quantile_disc(growth, 0.5) AS m_growth,
+         quantile_disc(completion_ratio, 0.5) AS m_completion_ratio, quantile_disc(dropout_rate, 0.5) AS m_dropout_rate,
+         quantile_disc(igc, 0.5) AS m_igc
+  FROM card GROUP BY 1, 2
+)""",
+)

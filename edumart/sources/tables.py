@@ -51,12 +51,31 @@ def scan_table(
     return stored.select(*cols, *extra)
 
 
-def scan_landing(spark: SparkSession, root: str, name: str, allow_extra: bool | None = None) -> DataFrame:
-    """Typed scan of one landing table by name; the course table keeps extra columns."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def scan_landing(
+    spark: SparkSession,
+    root: str,
+    name: str,
+    allow_extra: bool | None = None,
+    missing_ok: bool = False,
+) -> DataFrame:
+    """Typed scan of one landing table by name; the course table keeps extra columns.
+
+    With ``missing_ok`` an absent table reads as an empty table of the declared
+    schema (a landing that has not run yet), instead of failing.
+    """
     schema = LANDING_SCHEMAS[name]
     if allow_extra is None:
         allow_extra = name == "census_courses"
-    return scan_table(spark, table_path(root, name), schema, allow_extra)
+    path = table_path(root, name)
+    if missing_ok and not path_exists(spark, path):
+        return empty_landing(spark, name)
+    return scan_table(spark, path, schema, allow_extra)
 
 
 def empty_landing(spark: SparkSession, name: str) -> DataFrame:

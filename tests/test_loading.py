@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from edumart.plans import load
-from edumart.schemas import INSTITUTION_SCHEMA
+from edumart.schemas import INSTITUTION_SCHEMA, QUALITY_SCHEMA
 from edumart.sources.files import read_yearly_editions, validate_landing
 from edumart.sources.publish import current_version, publish, read_published
 
@@ -104,3 +104,12 @@ def test_extra_course_columns_pass_through(spark, tmp_path):
     out = load.read_landing(spark, landing, "courses")
     assert out.columns[-1] == "qt_new_measure" and out.first().qt_new_measure == 7
     assert out.columns[: len(COURSE_SCHEMA.fields)] == [f.name for f in COURSE_SCHEMA.fields]
+
+
+def test_absent_landing_table_reads_empty_when_allowed(spark, tmp_path):
+    from edumart.sources.tables import scan_landing
+
+    df = scan_landing(spark, str(tmp_path), "quality_index", missing_ok=True)
+    assert df.count() == 0 and [f.name for f in df.schema.fields] == [f.name for f in QUALITY_SCHEMA.fields]
+    with pytest.raises(Exception):
+        scan_landing(spark, str(tmp_path), "quality_index").count()

@@ -84,6 +84,8 @@ CASES = [
     (jobs.institution_similarity, network.INSTITUTION_SIMILARITY_SQL),
     (jobs.ownership_components, network.OWNERSHIP_COMPONENTS_SQL),
     (jobs.enrollment_forecast, models.ENROLLMENT_FORECAST_SQL),
+    (jobs.group_cluster_drift, overlay.GROUP_CLUSTER_DRIFT_SQL),
+    (jobs.institution_scorecard, sales.INSTITUTION_SCORECARD_SQL),
 ]
 
 
