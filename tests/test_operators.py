@@ -27,6 +27,20 @@ def test_connected_components_match_union_find(spark):
     assert got == {1: 1, 2: 1, 3: 1, 10: 10, 11: 10, 12: 10, 20: 20, 30: 30}
 
 
+def test_connected_components_on_a_long_chain(spark):
+    # 0-1-2-...-63 linked pairwise through keys, plus a second chain 100..131.
+    edges = [(i, f"k{i}") for i in range(64)] + [(i + 1, f"k{i}") for i in range(63)]
+    edges += [(100 + i, f"m{i}") for i in range(32)] + [(101 + i, f"m{i}") for i in range(31)]
+    nodes = sorted({n for n, _ in edges})
+    comp = connected_components(
+        spark.createDataFrame([(n,) for n in nodes], "node long"),
+        spark.createDataFrame(edges, "node long, key string"),
+        max_rounds=15,
+    )
+    got = {r.node: r.component for r in comp.collect()}
+    assert got == {n: (0 if n < 100 else 100) for n in nodes}
+
+
 def test_top_k_cosine_matches_brute_force(spark):
     rng = np.random.default_rng(7)
     items = list(range(1, 41))
