@@ -7,7 +7,8 @@ their progress in a checkpoint folder, so a stopped job resumes where it left of
 The two status tables are *merge-on-read*: each micro-batch of a stateful
 aggregation emits only the keys whose value changed (update mode), and
 ``foreachBatch`` appends those rows as a new folder under ``<target>/updates``.
-Readers fold the updates with the same rule the batch model uses.  Appending is
+Readers fold the updates with the same rule the batch model uses; ``compact_*``
+folds them into a snapshot so readers stop re-reading old updates.  Appending is
 idempotent here: a batch re-run after a crash writes rows equal to the first
 attempt's, and both fold rules (max, newest snapshot) ignore duplicates.
 """
@@ -35,13 +36,57 @@ def _append_updates(target: str):
     return write
 
 
-def _read_updates(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+def _list_committed(spark: SparkSession, folder: str, prefix: str) -> list[tuple[int, str]]:
+    """(batch id, path) of committed sub-folders named ``<prefix><id>-<suffix>`` under ``folder``."""
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}/updates")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return []
+    found = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(prefix):
+            marker = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                found.append((int(name[len(prefix):].split("-")[0]), st.getPath().toString()))
+    return sorted(found)
+
+
+def _read_updates(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """The newest compacted snapshot plus every committed update after the batches it covers."""
+    base = target.rstrip("/")
+    snapshots = _list_committed(spark, f"{base}/snapshots", "upto=")
+    upto, paths = -1, []
+    if snapshots:
+        upto, snap = snapshots[-1]
+        paths.append(snap)
+    paths += [p for b, p in _list_committed(spark, f"{base}/updates", "b") if b > upto]
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{target.rstrip('/')}/updates/*")
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def compact(spark: SparkSession, target: str, fold, schema: T.StructType) -> str | None:
+    """Fold the snapshot and committed updates into a new snapshot; return its path.
+
+    Batches run one after another, so every batch up to the newest committed one
+    is committed (a batch being retried rewrites rows already present).  The
+    snapshot records that id; readers then skip the updates it covers.  Old
+    snapshots and updates stay in place for a retention job to remove.
+    """
+    base = target.rstrip("/")
+    updates = _list_committed(spark, f"{base}/updates", "b")
+    if not updates:
+        return None
+    upto = updates[-1][0]
+    snapshots = _list_committed(spark, f"{base}/snapshots", "upto=")
+    if snapshots and snapshots[-1][0] >= upto:
+        return snapshots[-1][1]
+    path = f"{base}/snapshots/upto={upto:012d}-{uuid.uuid4().hex[:8]}"
+    fold(_read_updates(spark, target, schema)).write.mode("errorifexists").parquet(path)
+    return path
 
 
 def _start(
@@ -91,10 +136,18 @@ def start_contract_status(
     return _start(per_id, checkpoint, available_now, _append_updates(target), output_mode="update")
 
 
+def _fold_contract_state(updates: DataFrame) -> DataFrame:
+    return updates.groupBy("company_tax_id").agg(F.max("has_active").cast("bigint").alias("has_active"))
+
+
+def compact_contract_status(spark: SparkSession, target: str) -> str | None:
+    """Fold the contract-status updates into one row per id."""
+    return compact(spark, target, _fold_contract_state, CONTRACT_STATE_SCHEMA)
+
+
 def current_contract_status(spark: SparkSession, target: str) -> DataFrame:
     """The status table: one row per normalized id, ACTIVE or INACTIVE (NULL and '' ids included)."""
-    updates = _read_updates(spark, target, CONTRACT_STATE_SCHEMA)
-    folded = updates.groupBy("company_tax_id").agg(F.max("has_active").alias("has_active"))
+    folded = _fold_contract_state(_read_updates(spark, target, CONTRACT_STATE_SCHEMA))
     return folded.select("company_tax_id", classify_status("has_active", F.lit(1)).alias("vendor_customer_status"))
 
 
@@ -128,12 +181,20 @@ def start_registry_current(
     return _start(flat, checkpoint, available_now, _append_updates(target), output_mode="update")
 
 
-def current_registry_table(spark: SparkSession, target: str) -> DataFrame:
-    """The current-registry table: newest snapshot per institution over all updates."""
-    updates = _read_updates(spark, target, REGISTRY_SCHEMA)
+def _fold_registry(updates: DataFrame) -> DataFrame:
     return latest_snapshot(updates, ["cod_ies"], "inserted_at", REGISTRY_TIE_BREAKERS)
 
 
+def compact_registry_current(spark: SparkSession, target: str) -> str | None:
+    """Fold the current-registry updates into one row per institution."""
+    return compact(spark, target, _fold_registry, REGISTRY_SCHEMA)
+
+
+def current_registry_table(spark: SparkSession, target: str) -> DataFrame:
+    """The current-registry table: newest snapshot per institution over the snapshot and later updates."""
+    return _fold_registry(_read_updates(spark, target, REGISTRY_SCHEMA))
+
+
 # ------------------------------------------------------- course edition landing
 def start_course_landing(
     spark: SparkSession,

@@ -31,6 +31,7 @@ def test_contract_status_stream_equals_batch_after_restarts(spark, tmp_path):
             _arrive(spark, [row], CONTRACTS_SCHEMA, src, f"f{n:03d}")
             n += 1
         _run(streams.start_contract_status(spark, f"{src}/*", tgt, ck, max_files_per_trigger=1))
+        streams.compact_contract_status(spark, tgt)
     got = {r.company_tax_id: r.vendor_customer_status for r in streams.current_contract_status(spark, tgt).collect()}
     want = {r.company_tax_id: r.vendor_customer_status for r in overlay.customer_status(spark.createDataFrame(rows, CONTRACTS_SCHEMA)).collect()}
     assert got == want
@@ -44,6 +45,8 @@ def test_registry_stream_ignores_late_older_rows(spark, tmp_path):
     for i, wave in enumerate([newest_first[:4], newest_first[4:]]):
         _arrive(spark, wave, REGISTRY_SCHEMA, src, f"w{i}")
         _run(streams.start_registry_current(spark, f"{src}/*", tgt, ck))
+        if i == 0:
+            streams.compact_registry_current(spark, tgt)
     got = {r.cod_ies: r.company_tax_id for r in streams.current_registry_table(spark, tgt).collect()}
     want = {r.cod_ies: r.company_tax_id for r in staging.current_registry(spark.createDataFrame(rows, REGISTRY_SCHEMA)).collect()}
     assert got == want and got[1] == "11.111.111/0001-11"
