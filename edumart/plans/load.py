@@ -6,6 +6,7 @@ failure in one leaves every other table, and its own previous version, readable.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -64,6 +65,7 @@ def refresh_domain(
     landing_root: str,
     fmt: str = "csv",
     options: Mapping[str, str] | None = None,
+    loaded_at: dt.datetime | None = None,
 ) -> LoadResult:
     """Load every edition of one domain into its typed landing table, replacing it.
 
@@ -72,7 +74,8 @@ def refresh_domain(
     anything is written (other declared columns missing from every edition are NULL), rows whose values fail their type go to ``<table>_rejected``,
     and the clean rows become the new version of the landing table (partitioned
     by year where the domain has one).  Loading the same editions twice gives
-    the same table.
+    the same table.  Editions that carry no ``inserted_at`` are stamped with
+    ``loaded_at`` (default: the time of this load); a published load time is kept.
     """
     d = DOMAINS[domain]
     if fmt == "xlsx":
@@ -85,6 +88,9 @@ def refresh_domain(
         ).drop("source_file")
     else:
         stacked = read_yearly_editions(spark, editions, fmt, options=options)
+    if "inserted_at" not in stacked.columns:
+        stamp = loaded_at or dt.datetime.now(dt.timezone.utc)
+        stacked = stacked.withColumn("inserted_at", F.lit(stamp).cast("timestamp"))
     clean, rejected = validate_landing(stacked, d.schema, allow_extra=d.allow_extra, required=d.required)
     root = landing_root.rstrip("/")
     rejected_path = publish(rejected, f"{root}/{d.table}_rejected")

@@ -113,3 +113,14 @@ def test_absent_landing_table_reads_empty_when_allowed(spark, tmp_path):
     assert df.count() == 0 and [f.name for f in df.schema.fields] == [f.name for f in QUALITY_SCHEMA.fields]
     with pytest.raises(Exception):
         scan_landing(spark, str(tmp_path), "quality_index").count()
+
+
+def test_editions_without_load_time_are_stamped(spark, tmp_path):
+    import datetime as dt
+
+    path = write_text(tmp_path / "e.csv", "nu_ano_censo,cod_ies\n2024,1\n")
+    stamp = dt.datetime(2025, 2, 3, 4, 5, 6, tzinfo=dt.timezone.utc)
+    landing = str(tmp_path / "landing")
+    load.refresh_domain(spark, "institutions", [str(path)], landing, fmt="csv", loaded_at=stamp)
+    row = load.read_landing(spark, landing, "institutions").first()
+    assert row.inserted_at.replace(tzinfo=dt.timezone.utc) == stamp
