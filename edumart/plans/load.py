@@ -142,35 +142,57 @@ CURATED_TABLES = (
 )
 
 
-def rebuild_curated_layer(spark: SparkSession, raw_root: str, curated_root: str) -> DataFrame:
+def rebuild_curated_layer(spark: SparkSession, raw_root: str, curated_root: str, parallelism: int = 4) -> DataFrame:
     """Run the whole model from the raw tables and publish each curated table.
 
-    Staging reads public sources only.  Support and integration tables are
-    published next, and the marts are built from the *published* upstream
-    tables, so a mart is written only after all its inputs succeeded.  Every
-    table is a new version; a failed run leaves the previous versions current.
-    Returns one row per table with its row count, read from what was written.
+    Staging reads public sources only.  The six staging, support and
+    integration tables are independent and are written as concurrent Spark jobs;
+    the two marts are built from the *published* upstream tables and written
+    only after every one of their inputs succeeded.  Every table is a new
+    version; a failed run leaves the previous versions current.  Returns one row
+    per table with its row count, read from what was written.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     raw = Inputs(spark, raw_root)
     root = curated_root.rstrip("/")
     written: dict[str, str] = {}
 
-    def put(name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def put(name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> tuple[str, DataFrame]:
         written[name] = publish(df, f"{root}/{name}", partition_by)
-        return read_published(spark, f"{root}/{name}", df.schema)
-
-    staged = put("stage_institutions", staging.stage_institutions(raw.institutions, raw.registry), ("nu_ano_censo",))
-    staged_courses = put("stage_courses", staging.stage_courses(raw.courses), ("nu_ano_censo",))
-    quality = put("institution_quality_index", staging.institution_quality_index(raw.quality))
-    groups = put("group_cluster_lookup", overlay.group_cluster_lookup(raw.group_clusters))
-    holdings = put("holding_cluster_lookup", overlay.holding_cluster_lookup(raw.holding_clusters))
-    status = put("customer_status", overlay.customer_status(raw.contracts))
-    put(
-        "market_institutions",
-        marts.market_institutions(staged, status, quality, groups, holdings, raw.membership),
-        ("nu_ano_censo",),
+        return name, read_published(spark, f"{root}/{name}", df.schema)
+
+    def run_all(tasks: list[tuple]) -> dict[str, DataFrame]:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            return dict(f.result() for f in [pool.submit(put, *t) for t in tasks])
+
+    upstream = run_all(
+        [
+            ("stage_institutions", staging.stage_institutions(raw.institutions, raw.registry), ("nu_ano_censo",)),
+            ("stage_courses", staging.stage_courses(raw.courses), ("nu_ano_censo",)),
+            ("institution_quality_index", staging.institution_quality_index(raw.quality)),
+            ("group_cluster_lookup", overlay.group_cluster_lookup(raw.group_clusters)),
+            ("holding_cluster_lookup", overlay.holding_cluster_lookup(raw.holding_clusters)),
+            ("customer_status", overlay.customer_status(raw.contracts)),
+        ]
+    )
+    run_all(
+        [
+            (
+                "market_institutions",
+                marts.market_institutions(
+                    upstream["stage_institutions"],
+                    upstream["customer_status"],
+                    upstream["institution_quality_index"],
+                    upstream["group_cluster_lookup"],
+                    upstream["holding_cluster_lookup"],
+                    raw.membership,
+                ),
+                ("nu_ano_censo",),
+            ),
+            ("market_courses", marts.market_courses(upstream["stage_courses"]), ("nu_ano_censo",)),
+        ]
     )
-    put("market_courses", marts.market_courses(staged_courses), ("nu_ano_censo",))
     counts = [
         spark.read.parquet(written[name]).groupBy().agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("table_name"), "n_rows"
