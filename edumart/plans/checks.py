@@ -1,7 +1,8 @@
 """Data-contract checks: grains, the blend contract, lineage, ties and tax-id hygiene.
 
-The published model states these properties but enforces none; these jobs find
-the rows that break them instead of silently repairing them.
+The model declares these properties (grains, the blend keys, lineage) but does
+not enforce them while building; these jobs find the rows that break them
+instead of silently repairing them.
 """
 
 from __future__ import annotations

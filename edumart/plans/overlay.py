@@ -1,8 +1,8 @@
 """Commercial overlay: customer status from contracts, cluster lookups, owners and group rules.
 
-Lookups keep their join semantics: a repeated lookup row multiplies mart rows,
-as the published model does.  ``grain_violations`` reports such repeats instead
-of dropping them silently.
+Lookups keep plain left-join semantics: a repeated lookup row multiplies mart
+rows.  ``grain_violations`` reports such repeats instead of dropping them
+silently.
 """
 
 from __future__ import annotations
