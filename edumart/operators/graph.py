@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
+
 
 def connected_components(
     nodes: DataFrame,
@@ -33,6 +35,7 @@ def connected_components(
     without edges is its own component.  Raises if ``max_rounds`` is reached
     before the labels settle.
     """
+    shared_dir(edges.sparkSession)
     edges = edges.select(F.col(node_col).alias("node"), F.col(key_col).alias("key")).distinct().checkpoint()
     labels = nodes.select(F.col(node_col).alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):

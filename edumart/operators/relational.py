@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import year_number
+from ..session import shared_dir
 
 
 def latest_snapshot(
@@ -208,6 +209,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank"
     ranges are checkpointed once so both uses see the same partitioning.
     ``order`` must be a total order (end it with a unique column).
     """
+    shared_dir(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))).checkpoint()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,12 +27,17 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Written tables, stream checkpoints and lineage cuts live below it, never in
-    a machine-local folder.
+    Written tables, stream checkpoints and lineage cuts live below it.  On a
+    cluster it must be set to a shared folder.  Only a local-mode session, where
+    the machine is the whole cluster, gets a temporary folder when it is unset.
     """
-    d = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="edumart-checkpoints-"))
+        d = sc.getCheckpointDir()
     return d.rstrip("/")
 
 
