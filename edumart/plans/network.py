@@ -50,12 +50,16 @@ def portfolio_vectors(courses: DataFrame, year: str = CURRENT_YEAR) -> DataFrame
     return v.join(nonzero.select("cod_ies"), "cod_ies", "left_semi")
 
 
-def institution_similarity(courses: DataFrame, k: int = 5, year: str = CURRENT_YEAR) -> DataFrame:
-    """For each current institution, the ``k`` institutions with the most similar portfolio by area."""
+def institution_similarity(courses: DataFrame, k: int = 5, year: str = CURRENT_YEAR, block_size: int = 2000) -> DataFrame:
+    """For each current institution, the ``k`` institutions with the most similar portfolio by area.
+
+    ``block_size`` is the number of institutions per block in the exact
+    block-against-block search (see :func:`top_k_cosine`).
+    """
     v = portfolio_vectors(courses, year).select(
         F.col("cod_ies").alias("item"), F.col("co_cine_area_geral").alias("dim"), "weight"
     )
-    return top_k_cosine(v, k).select(
+    return top_k_cosine(v, k, block_size).select(
         F.col("item").alias("cod_ies"), "neighbor", "similarity", "rank"
     )
 

@@ -143,3 +143,16 @@ def test_global_row_number_matches_a_sort(spark):
     got = {r.id: r.rank for r in global_row_number(df, [F.col("score").desc(), F.col("id").asc()], partitions=7).collect()}
     want = {i: k + 1 for k, (i, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}
     assert got == want
+
+
+def test_mart_scans_each_source_once(spark, sf0001):
+    from edumart import jobs
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        plan = jobs.market_institutions(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    for table in ("census_institutions", "registry_snapshots", "customer_contracts", "quality_index", "group_membership"):
+        assert plan.count(f"{table}.parquet]") == 1, table
+    assert plan.count("\n") < 120
