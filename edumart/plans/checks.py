@@ -85,7 +85,7 @@ def blend_violations(primary: DataFrame, secondary: DataFrame, keys: Sequence[st
 def trace_mart_rows(
     institutions: DataFrame,
     raw: Mapping[str, DataFrame],
-    year: str = CURRENT_YEAR,
+    year: str | None = CURRENT_YEAR,
     status: str = "ACTIVE",
 ) -> DataFrame:
     """Trace chosen mart rows to the raw rows behind them, one row per contributing source.
@@ -93,8 +93,11 @@ def trace_mart_rows(
     Each source is counted per its own key first and then joined to the chosen
     keys, so the join never multiplies raw rows.
     """
+    picked = F.col("vendor_customer_status") == status
+    if year is not None:
+        picked = picked & (F.col("nu_ano_censo") == year)
     chosen = (
-        institutions.where((F.col("nu_ano_censo") == year) & (F.col("vendor_customer_status") == status))
+        institutions.where(picked)
         .select(*KEYS, tax_id_join_key("company_tax_id").alias("_tax_key"))
         .distinct()
     )
@@ -149,6 +152,17 @@ def trace_mart_rows(
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def trace_rows(selected: DataFrame, raw_tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Trace any chosen institution-mart rows to the raw rows behind them in every source.
+
+    ``selected`` holds mart rows (at least ``cod_ies``, ``nu_ano_censo`` and
+    ``company_tax_id``); :func:`trace_mart_rows` is this for the current year's
+    active customers.
+    """
+    keyed = selected.withColumn("vendor_customer_status", F.lit("_selected"))
+    return trace_mart_rows(keyed, raw_tables, year=None, status="_selected")
+
+
 def snapshot_ties(registry: DataFrame) -> DataFrame:
     """Institutions whose newest registry snapshots tie (NULL times tie with each other)."""
     newest = registry.groupBy("cod_ies").agg(F.max("inserted_at").alias("newest_at"))

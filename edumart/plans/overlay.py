@@ -262,6 +262,20 @@ GROUP_CLUSTER_LOOKUP_SQL = "SELECT group_code, cluster_grupo FROM group_clusters
 HOLDING_CLUSTER_LOOKUP_SQL = "SELECT company_tax_id, cluster_mant FROM holding_clusters"
 
 
+def assign_clusters(
+    staged: DataFrame,
+    courses: DataFrame,
+    membership: DataFrame,
+    rules: Sequence[tuple[str, str | Column | None]],
+) -> DataFrame:
+    """Label groups per census year with caller-supplied ordered rules (first match wins).
+
+    Rules see ``enrollment``, ``n_states`` and ``n_tax_ids``; see
+    :func:`group_cluster_assignment`.
+    """
+    return group_cluster_assignment(staged, courses, membership, rules)
+
+
 def cluster_backtest(assigned: DataFrame, clusters: DataFrame) -> DataFrame:
     """Computed cluster labels against the stored ones, counted per year.
 

@@ -42,14 +42,22 @@ def stage_institutions(census: DataFrame, registry: DataFrame, current_year: str
     produce no rows.  Only current-year rows meet the registry join; the rest of
     the history never enters that shuffle.
     """
-    latest = current_registry(registry).select(F.col("cod_ies").alias("_registry_key"), *GATED_REGISTRY_COLUMNS)
-    # Only current-year rows carry a key, so older history matches nothing and
-    # is spread evenly by the lookup join instead of meeting the registry.
-    keyed = census.withColumn("_registry_key", F.when(F.col("nu_ano_censo") == current_year, F.col("cod_ies")))
-    staged = lookup_join(keyed, latest, ["_registry_key"])
+    staged = attach_registry(census, current_registry(registry), current_year)
     return staged.select(*STAGE_INSTITUTION_COLUMNS)
 
 
+def attach_registry(census: DataFrame, latest: DataFrame, current_year: str = CURRENT_YEAR) -> DataFrame:
+    """Add the 14 registry columns of the latest snapshot to current-year census rows.
+
+    Only current-year rows carry a join key, so older history matches nothing
+    and is spread evenly by the lookup join instead of meeting the registry;
+    their registry columns are NULL.
+    """
+    lookup = latest.select(F.col("cod_ies").alias("_registry_key"), *GATED_REGISTRY_COLUMNS)
+    keyed = census.withColumn("_registry_key", F.when(F.col("nu_ano_censo") == current_year, F.col("cod_ies")))
+    return lookup_join(keyed, lookup, ["_registry_key"]).drop("_registry_key")
+
+
 def stage_courses(raw: DataFrame) -> DataFrame:
     """All census course history as it is: every column (extras too), year and repeat."""
     return raw.select("*")

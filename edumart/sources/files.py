@@ -120,3 +120,17 @@ def validate_landing(
         F.col("_errors")[0].alias("rejected_column"),
     )
     return clean, rejected
+
+
+def read_yearly_csv(
+    spark: SparkSession,
+    paths: Sequence[str] | Mapping[str, str],
+    year_col: str | None = "nu_ano_censo",
+    **options: str,
+) -> DataFrame:
+    """One CSV read per census edition, all columns as text, stacked by name.
+
+    ``options`` are CSV reader options, for example ``sep=";"`` or
+    ``encoding="ISO-8859-1"``.
+    """
+    return read_yearly_editions(spark, paths, "csv", year_col=year_col, options=options)

@@ -68,3 +68,20 @@ def read_published(spark: SparkSession, target: str, schema: T.StructType | None
     if schema is None:
         return spark.read.parquet(path)
     return spark.read.schema(schema).parquet(path).select(*[F.col(f.name) for f in schema.fields])
+
+
+def truncate_and_load(
+    df: DataFrame,
+    target: str,
+    partition_by: Sequence[str] | None = None,
+    loaded_at=None,
+) -> str:
+    """Replace the whole table at ``target`` with ``df`` as a new committed version.
+
+    With ``loaded_at`` every row's ``inserted_at`` is set to that time (the load
+    stamp); otherwise rows keep their own.  Readers switch to the new version
+    only once it is fully written, so a failed load leaves the old one in place.
+    """
+    if loaded_at is not None:
+        df = df.withColumn("inserted_at", F.lit(loaded_at).cast("timestamp"))
+    return publish(df, target, partition_by)

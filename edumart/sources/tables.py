@@ -135,3 +135,30 @@ class Inputs:
     @property
     def executives(self) -> DataFrame:
         return self.table("account_executives")
+
+
+def scan_institutions(spark: SparkSession, root: str) -> DataFrame:
+    """Typed census institution landing table (30 columns); empty when absent."""
+    return scan_landing(spark, root, "census_institutions", missing_ok=True)
+
+
+def scan_courses(spark: SparkSession, root: str) -> DataFrame:
+    """Typed census course landing table (185 declared columns, extra stored columns kept); empty when absent."""
+    return scan_landing(spark, root, "census_courses", missing_ok=True)
+
+
+def scan_registry(spark: SparkSession, root: str) -> DataFrame:
+    """Typed registry snapshot landing table (20 columns); empty when absent."""
+    return scan_landing(spark, root, "registry_snapshots", missing_ok=True)
+
+
+def scan_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Typed quality-index landing table (5 columns); empty when absent."""
+    return scan_landing(spark, root, "quality_index", missing_ok=True)
+
+
+def scan_overlay(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One commercial feed (contracts, group sheet, cluster lookups or owners) with its declared schema."""
+    if name not in ("customer_contracts", "group_membership", "group_clusters", "holding_clusters", "account_executives"):
+        raise ValueError(f"{name} is not a commercial feed")
+    return scan_landing(spark, root, name)

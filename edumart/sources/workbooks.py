@@ -135,3 +135,8 @@ def read_workbooks(
                     yield pd.DataFrame.from_records(records, columns=["source_file", *cols])
 
     return files.select("path", "content").mapInPandas(parse, out_schema)
+
+
+def read_spreadsheets(spark: SparkSession, glob: str, columns: Sequence[str], sheet: int | str = 1) -> DataFrame:
+    """Every workbook matching ``glob`` as text columns (see :func:`read_workbooks`)."""
+    return read_workbooks(spark, glob, columns, sheet)
