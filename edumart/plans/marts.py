@@ -140,6 +140,7 @@ def market_institutions_with_executives(mart: DataFrame, executives: DataFrame)
 
 
 def sibling_customer_status(mart: DataFrame) -> DataFrame:
+    """Each mart row with the best customer status found among the rows of its group and year."""
     return sibling_status(mart).select(
         "cod_ies", "nu_ano_censo", "group_code", "vendor_customer_status", "group_customer_status"
     )

@@ -43,10 +43,12 @@ def hierarchy_totals(courses: DataFrame, levels: list[str], measures: tuple[str,
 
 
 def course_totals_by_area(courses: DataFrame) -> DataFrame:
+    """Intake, enrolled and graduated per year along the area-of-knowledge hierarchy, with subtotals."""
     return hierarchy_totals(courses, ["co_cine_area_geral", "co_cine_area_especifica", "co_cine_area_detalhada"])
 
 
 def course_totals_by_geography(courses: DataFrame) -> DataFrame:
+    """Intake, enrolled and graduated per year along region, state and municipality, with subtotals."""
     return hierarchy_totals(courses, ["co_regiao", "sg_uf", "co_municipio"])
 
 
@@ -117,11 +119,13 @@ def applicant_competition(courses: DataFrame) -> DataFrame:
 
 
 def completion_ratio(courses: DataFrame) -> DataFrame:
+    """Graduates relative to enrolled students per institution and year."""
     per = courses.groupBy("cod_ies", "nu_ano_censo").agg(F.sum("qt_conc").alias("qt_conc"), F.sum("qt_mat").alias("qt_mat"))
     return per.withColumn("completion_ratio", ratio("qt_conc", "qt_mat"))
 
 
 def dropout_indicators(courses: DataFrame) -> DataFrame:
+    """Locked, dropped-out and transferred students relative to enrollment per institution and year."""
     parts = {"locked_rate": "qt_sit_trancada", "dropout_rate": "qt_sit_desvinculado", "transfer_rate": "qt_sit_transferido"}
     per = courses.groupBy("cod_ies", "nu_ano_censo").agg(
         F.sum("qt_mat").alias("qt_mat"), *[F.sum(c).alias(c) for c in parts.values()]
