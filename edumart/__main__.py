@@ -1,7 +1,8 @@
 """Run one job from the command line and publish its result.
 
-    spark-submit --conf spark.checkpoint.dir=<shared folder> -m edumart \\
-        whitespace <raw root> <output folder> [--partition-by nu_ano_censo]
+    spark-submit --conf spark.checkpoint.dir=<shared folder> --py-files edumart.zip \\
+        edumart/__main__.py whitespace <raw root> <output folder> [--partition-by nu_ano_censo]
+    python -m edumart group_view <raw root> --show 20
 
 The result becomes a new version of the table at <output folder> (see
 ``edumart.sources.publish``); ``--show N`` prints N rows instead of writing.
@@ -14,9 +15,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from . import jobs
-from .session import apply_recommended_conf
-from .sources.publish import publish
+from edumart import jobs
+from edumart.session import apply_recommended_conf
+from edumart.sources.publish import publish
 
 
 def available_jobs() -> dict:
