@@ -70,7 +70,8 @@ def refresh_domain(
     """Load every edition of one domain into its typed landing table, replacing it.
 
     Editions are CSV, Parquet or ``.xlsx`` workbooks (``fmt``), stacked by
-    column name; the domain's key columns are required before
+    column name; given as a mapping of year to path, an edition without its year
+    column gets it from the key; the domain's key columns are required before
     anything is written (other declared columns missing from every edition are NULL), rows whose values fail their type go to ``<table>_rejected``,
     and the clean rows become the new version of the landing table (partitioned
     by year where the domain has one).  Loading the same editions twice gives
@@ -87,7 +88,8 @@ def refresh_domain(
             timestamp_columns=[f.name for f in d.schema.fields if isinstance(f.dataType, T.TimestampType)],
         ).drop("source_file")
     else:
-        stacked = read_yearly_editions(spark, editions, fmt, options=options)
+        year_col = d.partition_by[0] if d.partition_by and isinstance(editions, Mapping) else None
+        stacked = read_yearly_editions(spark, editions, fmt, year_col=year_col, options=options)
     if "inserted_at" not in stacked.columns:
         stamp = loaded_at or dt.datetime.now(dt.timezone.utc)
         stacked = stacked.withColumn("inserted_at", F.lit(stamp).cast("timestamp"))
