@@ -144,7 +144,9 @@ def registry_change_history(registry: DataFrame) -> DataFrame:
     Tracked values: status trimmed and upper-cased, the legal entity, and the tax
     id reduced to digits.  A new version starts at the first snapshot and at each
     snapshot whose tracked values differ (NULL equals NULL) from the one before.
-    Snapshots are few per institution, so the per-institution window is small.
+    Tracked states are made distinct first (a partial aggregate before the
+    shuffle), so repeated copies of one export collapse map-side; the window
+    then sees one row per institution and distinct export state.
     """
     from pyspark.sql import Window
 
