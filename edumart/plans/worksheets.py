@@ -158,7 +158,7 @@ def market_concentration(courses: DataFrame, top: int = 5) -> DataFrame:
         "total",
         "n_institutions",
         ratio("_top", "total").alias("top5_share"),
-        (F.col("_sq") / (F.col("total").cast("double") * F.col("total").cast("double"))).alias("hhi"),
+        F.try_divide(F.col("_sq"), F.col("total").cast("double") * F.col("total").cast("double")).alias("hhi"),
     )
 
 
