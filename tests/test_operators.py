@@ -156,3 +156,17 @@ def test_mart_scans_each_source_once(spark, sf0001):
     for table in ("census_institutions", "registry_snapshots", "customer_contracts", "quality_index", "group_membership"):
         assert plan.count(f"{table}.parquet]") == 1, table
     assert plan.count("\n") < 120
+
+
+def test_sales_questions_read_only_the_columns_they_use(spark, sf0001):
+    import re
+
+    from edumart import jobs
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        plan = jobs.whitespace(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\][^\n]*census_institutions\.parquet", plan)
+    assert scans and all(len(cols.split(",")) <= 3 for cols in scans), scans
