@@ -7,6 +7,8 @@ so each window partition is at most one row per census year.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,24 +19,28 @@ from .marts import with_model
 from .staging import COURSE_LATEST_LOAD_CTE
 
 
-def _growth_series(courses: DataFrame, series: list[str]) -> DataFrame:
-    per = courses.groupBy(*series, "nu_ano_censo").agg(F.sum("qt_mat").alias("enrollment"))
-    per = previous_year_values(per, series, {"prev_enrollment": "enrollment"})
-    return per.withColumn("growth", growth("enrollment", "prev_enrollment"))
+def enrollment_growth(courses: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Year-on-year enrollment change per series ``by`` (for example institution and course).
+
+    ``enrollment`` sums ``qt_mat`` per series and year (NULL if all NULL);
+    ``prev_enrollment`` is the immediately preceding year's value and ``growth``
+    the relative change, NULL across a gap or from a zero or NULL base.
+    """
+    by = list(by)
+    per = courses.groupBy(*by, "nu_ano_censo").agg(F.sum("qt_mat").alias("enrollment"))
+    per = previous_year_values(per, by, {"prev_enrollment": "enrollment"})
+    per = per.withColumn("growth", growth("enrollment", "prev_enrollment"))
+    return per.select(*by, "nu_ano_censo", "enrollment", "prev_enrollment", "growth")
 
 
 def course_growth(courses: DataFrame) -> DataFrame:
     """Year-on-year enrollment change per institution and course over the mart years."""
-    return _growth_series(courses, ["cod_ies", "co_curso"]).select(
-        "cod_ies", "co_curso", "nu_ano_censo", "enrollment", "prev_enrollment", "growth"
-    )
+    return enrollment_growth(courses, ["cod_ies", "co_curso"])
 
 
 def modality_growth(courses: DataFrame) -> DataFrame:
     """Year-on-year enrollment change per institution and teaching modality (NULL its own series)."""
-    return _growth_series(courses, ["cod_ies", "tp_modalidade_ensino"]).select(
-        "cod_ies", "tp_modalidade_ensino", "nu_ano_censo", "enrollment", "prev_enrollment", "growth"
-    )
+    return enrollment_growth(courses, ["cod_ies", "tp_modalidade_ensino"])
 
 
 def market_evolution(institutions: DataFrame, courses: DataFrame, by: str = "cat_administrativa") -> DataFrame:

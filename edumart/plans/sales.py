@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import growth, nonblank_tax_id, ratio, status_from_rank, status_rank, trimmed_upper
 from ..operators.relational import rank_within
 from ..schemas import CURRENT_YEAR, DEFAULT_EXECUTIVE
-from .history import course_growth, modality_growth
+from .history import enrollment_growth
 from .marts import SIBLING_STATUS_CTE, WITH_EXECUTIVES_CTE, with_model
 from .overlay import attach_executive, sibling_status
 
@@ -123,15 +123,16 @@ def cross_sell(
     courses: DataFrame,
     min_growth: float = 0.0,
     year: str = CURRENT_YEAR,
+    by: str = "co_curso",
 ) -> DataFrame:
-    """Growing courses at current active customers.
+    """Growing courses (or another series ``by``, such as the modality) at current active customers.
 
     Growth is computed over all mart years first; filtering on status before
     would drop the base year, whose rows carry no status.
     """
-    g = course_growth(courses).where((F.col("nu_ano_censo") == year) & (F.col("growth") > min_growth))
+    g = enrollment_growth(courses, ["cod_ies", by]).where((F.col("nu_ano_censo") == year) & (F.col("growth") > min_growth))
     return g.join(customers_with_status(institutions, "ACTIVE", year), "cod_ies", "left_semi").select(
-        "cod_ies", "co_curso", "enrollment", "prev_enrollment", "growth"
+        "cod_ies", by, "enrollment", "prev_enrollment", "growth"
     )
 
 
@@ -142,10 +143,7 @@ def cross_sell_by_modality(
     year: str = CURRENT_YEAR,
 ) -> DataFrame:
     """Growing teaching modalities at current active customers."""
-    g = modality_growth(courses).where((F.col("nu_ano_censo") == year) & (F.col("growth") > min_growth))
-    return g.join(customers_with_status(institutions, "ACTIVE", year), "cod_ies", "left_semi").select(
-        "cod_ies", "tp_modalidade_ensino", "enrollment", "prev_enrollment", "growth"
-    )
+    return cross_sell(institutions, courses, min_growth, year, by="tp_modalidade_ensino")
 
 
 def account_executive_book(institutions: DataFrame, executives: DataFrame, year: str = CURRENT_YEAR) -> DataFrame:

@@ -6,6 +6,8 @@ course table is scanned once and the shuffle carries one row per group.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,9 +18,9 @@ from .marts import with_model
 TOTAL_MEASURES = ("qt_vg_total", "qt_inscrito_total", "qt_ing", "qt_mat", "qt_conc")
 
 
-def course_totals(courses: DataFrame) -> DataFrame:
-    """Vacancies, applicants, intake, enrolled and graduated per year, modality and degree."""
-    return courses.groupBy("nu_ano_censo", "tp_modalidade_ensino", "tp_grau_academico").agg(
+def course_totals(courses: DataFrame, by: Sequence[str] = ("tp_modalidade_ensino", "tp_grau_academico")) -> DataFrame:
+    """Vacancies, applicants, intake, enrolled and graduated per year and ``by`` (default: modality and degree)."""
+    return courses.groupBy("nu_ano_censo", *by).agg(
         F.count(F.lit(1)).alias("n_rows"), *[F.sum(m).alias(m) for m in TOTAL_MEASURES]
     )
 
@@ -73,8 +75,10 @@ def student_breakdown(courses: DataFrame) -> DataFrame:
     return courses.sparkSession.sql(query, courses=courses)
 
 
-def institution_profile(census: DataFrame, years: tuple[str, ...] = MART_YEARS) -> DataFrame:
-    """Faculty and staff totals and service adoption rates per year and administrative category."""
+def institution_profile(
+    census: DataFrame, years: tuple[str, ...] = MART_YEARS, by: Sequence[str] = ("cat_administrativa",)
+) -> DataFrame:
+    """Faculty and staff totals and service adoption rates per year and ``by`` (default: administrative category)."""
     sums = {
         "faculty": "qt_doc_exe",
         "faculty_female": "qt_doc_ex_femi",
@@ -90,7 +94,7 @@ def institution_profile(census: DataFrame, years: tuple[str, ...] = MART_YEARS)
     }
     return (
         census.where(F.col("nu_ano_censo").isin(*years))
-        .groupBy("nu_ano_censo", "cat_administrativa")
+        .groupBy("nu_ano_censo", *by)
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             *[F.sum(src).alias(out) for out, src in sums.items()],
