@@ -243,7 +243,7 @@ def _links(sets: np.ndarray, ends: np.ndarray, blocks: np.ndarray) -> Iterator[t
                 yield i, j
 
 
-def near_duplicatesorted_groups(docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) of every document.
 
     ``component_id`` is the smallest doc_id that links lead to; ``kept`` marks it.  A
