@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from . import near_dedup, suffix_dedup
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from . import decontaminate, language_id, near_dedup, packing, suffix_dedup, url_filter
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -19,3 +22,36 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """Bytes of every document that occur earlier in the corpus, and a digest of what is left."""
     return suffix_dedup.remove_repeats(_table(spark, root, "documents")).drop("kept_text")
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that benchmark passages cover."""
+    return decontaminate.contamination(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """The quarter of the documents that models don't learn from."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document, by a model of the documents that aren't held out."""
+    docs = _table(spark, root, "documents")
+    model = language_id.train(docs.where(~held_out()))
+    return language_id.identify(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer's file in the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where the token pieces of every document lie in packed sequences."""
+    return packing.pack_documents(_table(spark, root, "documents"), tokenizer_file())
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block for the URL of every page."""
+    pages = _table(spark, root, "pages")
+    return url_filter.judge_urls(pages, url_filter.page_links(pages))
