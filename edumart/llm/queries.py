@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, language_id, near_dedup, packing, suffix_dedup, url_filter
+from . import decontaminate, language_id, near_dedup, neighbours, packing, quality, suffix_dedup, templates, url_filter
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -55,3 +55,26 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block for the URL of every page."""
     pages = _table(spark, root, "pages")
     return url_filter.judge_urls(pages, url_filter.page_links(pages))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth embedding."""
+    vectors = _table(spark, root, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+#: Documents that score at least this much count as good.
+GOOD_QUALITY = 0.7
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, by a model of the labels that aren't held out."""
+    docs = _table(spark, root, "documents")
+    model = quality.train(docs, _table(spark, root, "labels").where(~held_out()))
+    scored = docs.select("doc_id", held_out().alias("held_out"), quality.quality_of(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_QUALITY).cast("int"))
+
+
+def main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page."""
+    return templates.extract_main_text(_table(spark, root, "pages"))
