@@ -29,7 +29,7 @@ DOCUMENTS_PER_LANGUAGE = 4000
 UNDETERMINED = "und"
 
 _LETTER = re.compile(r"[^\W\d_]")
-_SLICE = 1 << 21
+_SLICE = 1 << 19
 
 
 def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -121,10 +121,11 @@ class PPMModel:
         codes, ends = _grams(texts)
         grams, place = np.unique(codes, return_inverse=True)
         bits = self._bits(grams, ORDER)
-        sums = np.zeros((len(codes) + 1, len(self.languages)))
+        total = np.zeros((len(texts), len(self.languages)))
         for j in range(len(self.languages)):
-            np.cumsum(bits[:, j].astype(np.float64)[place], out=sums[1:, j])
-        return sums[ends[1:]] - sums[ends[:-1]]
+            sums = np.append(0, np.cumsum(bits[place, j], dtype=np.float64))
+            total[:, j] = sums[ends[1:]] - sums[ends[:-1]]
+        return total
 
     def classify(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """The best language of each text and its share of the probability of all languages."""

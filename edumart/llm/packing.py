@@ -10,6 +10,7 @@ those of other shards.
 from __future__ import annotations
 
 import re
+import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -35,7 +36,7 @@ _PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
 _PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
 # These count as white space in Python or in some Unicode versions but not for every tokenizer.
 _ODD_SPACE = re.compile("[\x1c-\x1f᠎​]")
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 300_000
 
 
 class WordTokenizer:
@@ -55,8 +56,7 @@ class WordTokenizer:
         if _ODD_SPACE.search(text):
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
         ids = b"".join(map(self._words.__getitem__, text.split()))
-        if len(self._words) > _CACHED_WORDS:
-            self._words.clear()
+        self._words.trim(_CACHED_WORDS)
         return np.frombuffer(ids, dtype="<u4")
 
 
@@ -65,23 +65,45 @@ class _Words(dict):
 
     def __init__(self, tokenizer):
         super().__init__()
-        self._encode, self._model = tokenizer.encode, tokenizer.model
+        self._encode, self._parts = tokenizer.encode, _Parts(tokenizer.model.tokenize)
+
+    def __missing__(self, word: str) -> bytes:
+        if (word.isascii() and word.isprintable() or _PLAIN.fullmatch(word)) and "<|" not in word:
+            lower = word.lower()
+            parts = [lower] if lower.isalpha() else _PARTS.findall(lower)
+            self[word] = packed = b"".join(map(self._parts.__getitem__, parts))
+        else:
+            self[word] = packed = _pack(self._encode(word, add_special_tokens=False).ids)
+        return packed
+
+    def trim(self, most: int) -> None:
+        for known in (self, self._parts):
+            if len(known) > most:
+                known.clear()
+
+
+class _Parts(dict):
+    """The packed ids of runs of letters and of punctuation."""
+
+    def __init__(self, tokenize):
+        super().__init__()
+        self._tokenize = tokenize
         # The printable stand-ins that byte-level tokenizers use for bytes.
         own = [*range(33, 127), *range(161, 173), *range(174, 256)]
         rest = [b for b in range(256) if b not in own]
-        self._shown = {b: chr(b) for b in own} | {b: chr(256 + i) for i, b in enumerate(rest)}
-        self._latin = {ord(c): "".join(self._shown[b] for b in c.encode()) for c in map(chr, range(128, 256))}
+        shown = {b: chr(b) for b in own} | {b: chr(256 + i) for i, b in enumerate(rest)}
+        self._latin = {ord(c): "".join(shown[b] for b in c.encode()) for c in map(chr, range(128, 256))}
 
-    def __missing__(self, word: str) -> bytes:
-        if _PLAIN.fullmatch(word) and "<|" not in word:
-            parts = [p.translate(self._latin) for p in _PARTS.findall(word.lower())]
-            ids = [t.id for p in parts for t in self._model.tokenize(p)]
-        else:
-            ids = self._encode(word, add_special_tokens=False).ids
-        self[word] = packed = np.array(ids, dtype="<u4").tobytes()
+    def __missing__(self, part: str) -> bytes:
+        shown = part if part.isascii() else part.translate(self._latin)
+        self[part] = packed = _pack([t.id for t in self._tokenize(shown)])
         return packed
 
 
+def _pack(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, tokens: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32[, ids]) of every document's token pieces.
 
