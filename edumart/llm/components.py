@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from .batches import prepare
+
 
 
 def components(pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -16,7 +17,7 @@ def components(pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
     Each round is written to the shared checkpoint folder.  Ids with a NULL partner are
     left out.
     """
-    shared_dir(pairs.sparkSession)
+    prepare(pairs.sparkSession)
     pairs = pairs.select("a", "b").where("a IS NOT NULL AND b IS NOT NULL")
     both = pairs.union(pairs.select("b", "a")).distinct().checkpoint()
     labels = both.groupBy(F.col("a").alias("id")).agg(F.min(F.least("a", "b")).alias("label"))

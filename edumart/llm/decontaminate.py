@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from .batches import prepare
+
 
 #: Consecutive item words that count as contamination; a shorter item counts whole.
 WINDOW_WORDS = 10
@@ -78,7 +79,7 @@ def _alignments(docs: DataFrame, anchors: DataFrame) -> DataFrame:
 
 def phrase_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """(doc_id, item_id, start, width): each place where a window of an item occurs in a document."""
-    shared_dir(docs.sparkSession)
+    prepare(docs.sparkSession)
     items = _items(benchmark, window).checkpoint()
     anchors = _anchors(docs, items).checkpoint()
     candidates = (
@@ -110,7 +111,7 @@ def proximity_matches(docs: DataFrame, benchmark: DataFrame, slack: int = 5, sha
     At least ``share`` of the item's rare words must stand within ``slack`` words of their
     places, so passages with words put in, left out or replaced are found.
     """
-    shared_dir(docs.sparkSession)
+    prepare(docs.sparkSession)
     items = _items(benchmark, window).checkpoint()
     anchors = _anchors(docs, items).checkpoint()
     near = Window.partitionBy("doc_id", "item").orderBy("shift").rangeBetween(0, slack)

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .batches import prepare
 from .bytetext import text_buffer, text_slices
 
 #: Bytes of a context plus the byte it predicts.
@@ -147,6 +148,7 @@ def train(labelled: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANGU
     text, so the model's size doesn't grow with the corpus.  Without any labelled
     text the model knows no language and finds every text undetermined.
     """
+    prepare(labelled.sparkSession)
     rows = labelled.select(F.col("text").cast("string").alias("text"), "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     by_hash = Window.partitionBy("lang").orderBy("h")
     picked = (

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from .batches import prepare
 from .bytetext import U64, mix, text_buffer, text_slices, word_hashes
 from .components import components
 from .grouping import run_bounds, sorted_groups
@@ -251,7 +251,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     rows of one doc_id count as one document each and share its component.  Columns other than
     doc_id and text aren't read.
     """
-    shared_dir(docs.sparkSession)
+    prepare(docs.sparkSession)
     sketched = sketch_documents(docs).checkpoint()
     mark = ["mark_a", "mark_b", "n_shingles"]
     sets = sketched.where("n_shingles > 0").groupBy(*mark).agg(F.min("doc_id").alias("doc_id"))

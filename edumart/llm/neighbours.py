@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from .batches import prepare
+
 
 #: Vectors that the partitions are learned from at most.
 SAMPLE_ROWS = 8000
@@ -177,7 +178,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     vectors (see ``usable_vectors``) take no part, and neither do those of another length
     than the first of the sample.  An empty table gives an empty result.
     """
-    shared_dir(vectors.sparkSession)
+    prepare(vectors.sparkSession)
     rows = usable_vectors(vectors)
     n = rows.count()
     sample = [r.vector for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("vector").collect()]

@@ -22,7 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from .batches import prepare
+
 
 #: Tokens in a sequence, and the id that ends each document.
 SEQUENCE_TOKENS, END_ID = 4096, 1
@@ -225,7 +226,7 @@ def pack_pieces(pieces: DataFrame, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
 
     Offsets in a sequence follow each other without gaps from 0.  Sequence ids are unique, not dense.
     """
-    shared_dir(pieces.sparkSession)
+    prepare(pieces.sparkSession)
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]
     pieces = pieces.select(*names).checkpoint()
     shards = max(1, pieces.count() // SHARD_PIECES)

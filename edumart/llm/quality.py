@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .batches import prepare
 from .bytetext import FOLDED_BYTE_VALUES, U64, PrefixHash, text_buffer, text_slices, word_hashes
 
 #: Hashed vectors (a power of two), their length, and bytes of the character strings.
@@ -103,6 +104,7 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
     At most ``TRAINING_ROWS`` labelled documents are used, picked by a hash of their ids.  Rows
     with a NULL label or text don't count.  Training runs in one task of bounded size.
     """
+    prepare(docs.sparkSession)
     picked = (
         labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)

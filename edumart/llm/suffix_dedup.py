@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from .batches import prepare
 from .bytetext import U64, PrefixHash, mix, text_buffer
 from .grouping import run_bounds, sorted_groups
 
@@ -30,6 +30,8 @@ from .grouping import run_bounds, sorted_groups
 LENGTH = 100
 #: Bytes of the substrings that anchors are chosen from.
 ANCHOR = 24
+# Runs that a task gathers before it passes them on.
+_HELD_RUNS = 300_000
 # Windows are handled in stretches of this many; the low bits of a packed hash hold a position in one.
 _STRETCH, _POSITION = 1 << 19, U64((1 << 20) - 1)
 
@@ -139,27 +141,30 @@ def _anchor_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
 
 def _run_batches(length: int):
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[tuple[np.ndarray, ...]] = []
+        held = 0
         for batch in batches:
             data, offsets = text_buffer(batch.column(1))
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            found: list[tuple[np.ndarray, ...]] = []
-            for i in np.argsort(ids, kind="stable").tolist():
+            for i, doc_id in enumerate(batch.column(0).to_pylist()):
                 lo, hi = int(offsets[i]), int(offsets[i + 1])
                 for at in range(lo, hi - length + 1, _STRETCH):
                     first, n, anchor, content = _anchor_runs(data[at : min(hi, at + _STRETCH + length - 1)], length)
-                    found.append((np.full(len(first), ids[i]), first + (at - lo), n, anchor, content))
-                if len(found) >= 2000 or sum(len(f[0]) for f in found[-50:]) > 100_000:
+                    found.append((np.full(len(first), doc_id), first + (at - lo), n, anchor, content))
+                    held += len(first)
+                if held >= _HELD_RUNS:
                     yield _run_table(found)
-                    found = []
-            if found:
-                yield _run_table(found)
+                    found, held = [], 0
+        if found:
+            yield _run_table(found)
 
     return runs
 
 
 def _run_table(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     ids, start, n, anchor, content = (np.concatenate(x) for x in zip(*found, strict=True))
-    # Runs seen before in this batch are certain repeats: they only need to get to their document, so
+    order = np.lexsort((start, ids))
+    ids, start, n, anchor, content = (x[order] for x in (ids, start, n, anchor, content))
+    # Runs seen before in this table are certain repeats: they only need to get to their document, so
     # they get a key of their own and a frequent text doesn't pile up under one anchor.
     _, firsts = np.unique(content, return_index=True)
     again = np.ones(len(content), dtype=bool)
@@ -222,7 +227,7 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, start, n): runs of n windows of ``length`` bytes, from byte ``start`` on, that occur earlier."""
     if length < 2 * ANCHOR:
         raise ValueError(f"length must be at least {2 * ANCHOR}")
-    shared_dir(docs.sparkSession)
+    prepare(docs.sparkSession)
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("doc_id IS NOT NULL")
     runs = (
         texts.mapInArrow(_run_batches(length), _RUNS)

@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .batches import prepare
 from .url_filter import url_host
 
 #: A class belongs to the template if it has this many tokens and occurs in this share of the host's pages.
@@ -200,6 +201,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Character references are decoded, white space becomes single spaces, and blocks follow
     each other in page order.  A NULL or empty page has an empty text.  Pages without a URL count as one host.
     """
+    prepare(pages.sparkSession)
     pages = pages.select("page_id", "url", url_host(F.col("url")).alias("host"), F.col("html").cast("string").alias("html"))
     templates = site_templates(pages.select("page_id", "host", "html")).checkpoint()
     if templates.limit(BROADCAST_HOSTS + 1).count() <= BROADCAST_HOSTS:
