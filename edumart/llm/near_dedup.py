@@ -39,7 +39,7 @@ LEVEL_BASE, RATE = 1.001, 20.0
 #: Pairs whose estimate is below the threshold by more than this many standard errors are dropped.
 ESTIMATE_ERRORS = 5.0
 #: Shingles in a block of a family; two blocks are compared in one group of work.
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 500_000
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -69,6 +69,14 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return (np.concatenate(sets) if sets else grams[:0]), ends
 
 
+def _sliced_sets(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """``shingle_sets`` of a whole column, worked out slice by slice to save memory."""
+    data, offsets = text_buffer(texts)
+    parts = [shingle_sets(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]) for i, j in text_slices(offsets)]
+    sizes = np.concatenate([np.diff(ends) for _, ends in parts])
+    return np.concatenate([sets for sets, _ in parts]), np.append(0, np.cumsum(sizes))
+
+
 def sketches(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Register values (texts by registers, uint16) of non-empty shingle sets."""
     lowest = np.empty((len(offsets) - 1, REGISTERS), dtype=U64)
@@ -201,7 +209,7 @@ def _linked_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for table in sorted_groups(batches, ["family", "block_a", "block_b"]):
         keys = [table.column(c).to_numpy() for c in ("family", "block_a", "block_b")]
         ids, own = table.column("doc_id").to_numpy(), table.column("block").to_numpy()
-        sets, ends = shingle_sets(*text_buffer(table.column("text")))
+        sets, ends = _sliced_sets(table.column("text"))
         out_a, out_b = [], []
         for lo, hi in zip(*(lambda x: (x[:-1].tolist(), x[1:].tolist()))(run_bounds(*keys)), strict=True):
             for i, j in _links(sets[ends[lo] : ends[hi]], ends[lo : hi + 1] - ends[lo], own[lo:hi]):

@@ -198,11 +198,11 @@ def test_nearest_neighbours_against_brute_force(spark):
 
 def test_main_text_without_the_sites_template(spark):
     page = "<html><head><title>T{0}</title></head><body><header>Site</header><nav><a href=/>Home</a></nav>{1}<aside>More</aside><footer>&copy; us</footer>"
-    story = '<div class="post"><h1>Title {0}</h1><p>Text&nbsp;{0} &amp; <b>m</b>ore<br>line<script>"</p>"</script><p>Follow our site</div><div class="comments">first!</div>'
+    story = '<div class="post"><h1>Title {0}</h1><p>Text&nbsp;{0} &amp; <b>m</b>ore{0}<br>line{0}<script>"</p>"</script><p>Follow our site</div><div class="comments">first!</div>'
     rows = [(i, f"http://a.org/{i}", page.format(i, story.format(i))) for i in range(8)]
     rows += [(20, "http://b.org/", page.format(0, "<article><h1>A</h1>one  two</article>")), (21, None, None), (22, "http://a.org/x", "")]
     found = {r.page_id: r.text for r in templates.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert found == {i: f"Title {i} Text {i} & more line" for i in range(8)} | {20: "A one two", 21: "", 22: ""}
+    assert found == {i: f"Title {i} Text {i} & more{i} line{i}" for i in range(8)} | {20: "A one two", 21: "", 22: ""}
 
 
 def test_url_verdicts_follow_links(spark):
