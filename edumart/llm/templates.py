@@ -104,6 +104,28 @@ def _role(path: tuple[str, ...]) -> str:
     return role
 
 
+def page_blocks(html: str) -> Iterator[tuple[str, str, tuple[str, ...], int]]:
+    """(kind, token, path, link_chars): every ``tag``, and every block of ``text`` outside of asides.
+
+    A block is the text between tags that end a line, whatever tags lie inside it.
+    """
+    pieces: list[str] = []
+    around, links = (), 0
+    for kind, token, path, in_link in page_tokens(html):
+        if kind == "text":
+            if _role(path) != "aside":
+                around = around if pieces else path
+                pieces.append(token)
+                links += len(token) * in_link
+            continue
+        if kind == "break" and pieces:
+            yield "text", _squeeze("".join(pieces)), around, links
+            pieces, links = [], 0
+        yield "tag", token, path, 0
+    if pieces:
+        yield "text", _squeeze("".join(pieces)), around, links
+
+
 def _squeeze(text: str) -> str:
     return " ".join(text.split())
 
@@ -115,15 +137,13 @@ def _token_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for host, page_id, html in zip(*columns, strict=True):
             times: dict[tuple[str, int], int] = defaultdict(int)
             times["page", 0] = 1
-            for kind, token, path, in_link in page_tokens(html.as_py()):
-                if kind != "text":
-                    times["tag", _number(token)] += 1
-                elif (n := len(token := _squeeze(token))) and (role := _role(path)) != "aside":
-                    times["text", _number(token)] += 1
-                    if role == "open":
-                        slot = sums[host, "slot", _number(path)]
-                        slot[2] += n
-                        slot[3] += n * in_link
+            for kind, token, path, link_chars in page_blocks(html.as_py()):
+                if token:
+                    times[kind, _number(token)] += 1
+                if kind == "text" and _role(path) == "open":
+                    slot = sums[host, "slot", _number(path)]
+                    slot[2] += len(token)
+                    slot[3] += min(len(token), link_chars)
             for (kind, token), n in times.items():
                 entry = sums[host, kind, token]
                 entry[0] += 1
@@ -170,15 +190,13 @@ def main_text(html: str, fixed: set[int], slots: set[int]) -> str:
     If the page has article elements, these are its main slots.  Otherwise they are the host's slots, without the fixed texts.
     """
     blocks: dict[str, list[str]] = {"article": [], "open": []}
-    for kind, token, path, _ in page_tokens(html):
-        if kind == "break":
-            for pieces in blocks.values():
-                pieces.append(" ")
-        elif kind == "text" and (role := _role(path)) != "aside":
-            if role == "article" or (_number(path) in slots and _number(_squeeze(token)) not in fixed):
+    for kind, token, path, _ in page_blocks(html):
+        if kind == "text":
+            role = _role(path)
+            if role == "article" or (_number(path) in slots and _number(token) not in fixed):
                 blocks[role].append(token)
-    article = _squeeze(entities.unescape("".join(blocks["article"])))
-    return article or _squeeze(entities.unescape("".join(blocks["open"])))
+    article = _squeeze(entities.unescape(" ".join(blocks["article"])))
+    return article or _squeeze(entities.unescape(" ".join(blocks["open"])))
 
 
 def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
