@@ -41,9 +41,9 @@ def active_contract_flag(c: str | Column) -> Column:
     return F.when(col(c).isin(*ACTIVE_CONTRACT_STATUSES), F.lit(1)).otherwise(F.lit(0)).cast("bigint")
 
 
-def classify_status(has_active: str | Column, n_contracts: str | Column) -> Column:
-    """ACTIVE if any contract is active, else INACTIVE when contracts exist."""
-    return F.when(col(has_active) == 1, F.lit("ACTIVE")).when(col(n_contracts) > 0, F.lit("INACTIVE"))
+def classify_status(has_active: str | Column) -> Column:
+    """A customer with any active contract is ACTIVE, every other customer INACTIVE."""
+    return F.when(col(has_active) == 1, "ACTIVE").otherwise("INACTIVE")
 
 
 def status_or_never(c: str | Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import growth, ratio, status_from_rank, status_rank, year_number
+from ..functions.columns import ratio, status_from_rank, status_rank, year_number
 from ..operators.relational import global_row_number
 from ..schemas import CURRENT_YEAR
 
@@ -113,7 +113,9 @@ def institution_features(
         "cod_ies",
         "vendor_customer_status",
         F.log1p(F.coalesce(F.col("_mat"), F.lit(0)).cast("double")).alias("log_enrollment"),
-        F.least(F.greatest(F.coalesce(growth("_mat", "_mat_prev"), F.lit(0.0)), F.lit(-1.0)), F.lit(5.0)).alias("growth"),
+        F.when(
+            F.col("_mat").isNotNull() & F.col("_mat_prev").isNotNull(), F.log1p(F.col("_mat").cast("double")) - F.log1p(F.col("_mat_prev").cast("double"))
+        ).otherwise(0.0).alias("growth"),
         F.coalesce(ratio("_ead", "_mat"), F.lit(0.0)).alias("ead_share"),
         F.coalesce(ratio("_fin", "_mat"), F.lit(0.0)).alias("financed_share"),
         F.log1p(F.coalesce(F.col("_courses"), F.lit(0)).cast("double")).alias("log_courses"),

@@ -278,6 +278,7 @@ COURSE_HEADLINE = COURSE_DESCRIPTIVE + [
     "qt_ing_egr",
     "qt_mat",
     "qt_conc",
+    "inserted_at",
 ]
 
 # ------------------------------------------------------------- commercial feeds

@@ -25,7 +25,7 @@ CSV_TEXT_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\u0000",  # only an unquoted empty field is NULL; a quoted one is empty text
     "encoding": "UTF-8",
 }
 

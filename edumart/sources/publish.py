@@ -27,7 +27,8 @@ def _fs(spark: SparkSession, path: str):
 
 def new_version_name() -> str:
     """Version folder names sort by creation time; the suffix keeps them unique."""
-    return f"v={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}{time.time_ns() % 1_000_000_000:09d}-{uuid.uuid4().hex[:8]}"
+    seconds, rest = divmod(time.time_ns(), 1_000_000_000)
+    return f"v={time.strftime('%Y%m%dT%H%M%S', time.gmtime(seconds))}{rest:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def publish(df: DataFrame, target: str, partition_by: Sequence[str] | None = None) -> str:

@@ -30,12 +30,13 @@ def scan_table(
     Without ``allow_extra`` the declared schema is bound directly (no footer
     inference).  With ``allow_extra`` the stored columns the schema does not
     declare pass through after the declared ones, a declared column stored under
-    another type is cast with ``try_cast``, and a declared column missing from
-    storage is a contract break and raises.
+    another type is cast with ``try_cast``.  Files may differ in width: a column that
+    a file lacks is NULL there.  A declared column that every file lacks is a contract
+    break and raises.
     """
     if not allow_extra:
         return spark.read.schema(schema).parquet(path)
-    stored = spark.read.parquet(path)
+    stored = spark.read.option("mergeSchema", "true").parquet(path)
     stored_types = {f.name: f.dataType for f in stored.schema.fields}
     missing = [f.name for f in schema.fields if f.name not in stored_types]
     if missing:

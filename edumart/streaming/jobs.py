@@ -148,7 +148,7 @@ def compact_contract_status(spark: SparkSession, target: str) -> str | None:
 def current_contract_status(spark: SparkSession, target: str) -> DataFrame:
     """The status table: one row per normalized id, ACTIVE or INACTIVE (NULL and '' ids included)."""
     folded = _fold_contract_state(_read_updates(spark, target, CONTRACT_STATE_SCHEMA))
-    return folded.select("company_tax_id", classify_status("has_active", F.lit(1)).alias("vendor_customer_status"))
+    return folded.select("company_tax_id", classify_status("has_active").alias("vendor_customer_status"))
 
 
 # ----------------------------------------------------------- current registry
