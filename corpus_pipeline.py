@@ -31,14 +31,11 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) ->
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without the long strings that occur earlier; those of which nothing is left go."""
-    cut = suffix_dedup.remove_repeats(docs).where("n_removed = 0 OR trim(kept_text) <> ''")
-    kept = cut.select("doc_id", F.col("kept_text").alias("_kept_text"))
-    return (
-        docs.drop("text").join(kept, "doc_id")
-        .withColumn("text", F.col("_kept_text"))
-        .withColumn("n_chars", F.length("text").cast("long"))
-        .select(*docs.columns)
-    )
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    cut = suffix_dedup.remove_repeats(docs, others=others).where("n_removed = 0 OR trim(kept_text) <> ''")
+    return cut.select(
+        "doc_id", "others.*", F.col("kept_text").alias("text"), F.length("kept_text").cast("long").alias("n_chars")
+    ).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -278,7 +278,7 @@ def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, others: list[str] | None = None) -> DataFrame:
     """(doc_id, kept_text, n_bytes, n_removed, n_spans, kept_sha256) of every document.
 
     Texts count as UTF-8 bytes and matches never cross documents.  ``kept_sha256`` is
@@ -286,12 +286,21 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     has split.  A NULL text is empty, and texts shorter than ``length`` bytes stay whole.  Rows
     that repeat a doc_id are judged as one document: they lose the same bytes and
     don't count as repeats of each other.  A row without doc_id stays whole.
+
+    ``others`` names further columns to return, as a struct of that name; doc_id must then be unique and not NULL.
     """
     # A span is packed as start * 2**32 + end, so a document's spans are one array of numbers.
     packed = F.shiftleft("start", 32).bitwiseOR(F.col("start") + F.col("n") + (length - 1))
     spans = repeated_runs(docs, length).groupBy("doc_id").agg(F.collect_list(packed).alias("spans"))
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    return texts.join(spans, "doc_id", "left").mapInArrow(
+    # The same table of texts as above, so Spark shuffles it once.
+    rows = texts.where("doc_id IS NOT NULL").join(spans, "doc_id", "left")
+    if others:
+        rows = rows.join(docs.select("doc_id", F.struct(*others).alias("others")), "doc_id")
+    else:
+        rows = rows.unionByName(texts.where("doc_id IS NULL"), allowMissingColumns=True)
+    kind = f", others {rows.schema['others'].dataType.simpleString()}" if others else ""
+    return rows.mapInArrow(
         _cut_batches,
-        "doc_id long, kept_text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string",
+        f"doc_id long{kind}, kept_text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string",
     )
