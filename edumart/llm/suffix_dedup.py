@@ -293,7 +293,6 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, others: list[str] | No
     packed = F.shiftleft("start", 32).bitwiseOR(F.col("start") + F.col("n") + (length - 1))
     spans = repeated_runs(docs, length).groupBy("doc_id").agg(F.collect_list(packed).alias("spans"))
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    # The same table of texts as above, so Spark shuffles it once.
     rows = texts.where("doc_id IS NOT NULL").join(spans, "doc_id", "left")
     if others:
         rows = rows.join(docs.select("doc_id", F.struct(*others).alias("others")), "doc_id")
