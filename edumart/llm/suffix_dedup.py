@@ -223,12 +223,18 @@ def _repeated_windows(length: int):
     return windows
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    """doc_id and text.  Texts that are strings stay plain columns: an alias would keep joins from sharing one shuffle."""
+    is_string = docs.schema["text"].dataType.simpleString() == "string"
+    return docs.select("doc_id", "text" if is_string else F.col("text").cast("string").alias("text"))
+
+
 def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, start, n): runs of n windows of ``length`` bytes, from byte ``start`` on, that occur earlier."""
     if length < 2 * ANCHOR:
         raise ValueError(f"length must be at least {2 * ANCHOR}")
     prepare(docs.sparkSession)
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("doc_id IS NOT NULL")
+    texts = _texts(docs).where("doc_id IS NOT NULL")
     runs = (
         texts.mapInArrow(_run_batches(length), _RUNS)
         .repartition("anchor")
@@ -292,7 +298,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, others: list[str] | No
     # A span is packed as start * 2**32 + end, so a document's spans are one array of numbers.
     packed = F.shiftleft("start", 32).bitwiseOR(F.col("start") + F.col("n") + (length - 1))
     spans = repeated_runs(docs, length).groupBy("doc_id").agg(F.collect_list(packed).alias("spans"))
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    texts = _texts(docs)
     rows = texts.where("doc_id IS NOT NULL").join(spans, "doc_id", "left")
     if others:
         rows = rows.join(docs.select("doc_id", F.struct(*others).alias("others")), "doc_id")
