@@ -232,7 +232,7 @@ def market_evolution(spark: SparkSession, root: str) -> DataFrame:
 
 def market_evolution_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Enrollment and institutions per state of offer and year over all history, with national share."""
-    return history.market_evolution_by_state(Model(spark, root).course_latest_load)
+    return history.market_evolution_by_state(Model(spark, root).latest_courses("sg_uf", "qt_mat"))
 
 
 def quality_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -263,7 +263,8 @@ def course_portfolio_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def institution_enrollment_history(spark: SparkSession, root: str) -> DataFrame:
     """Courses, intake, enrollment and graduates per institution for every census year."""
-    return history.institution_enrollment_history(Model(spark, root).course_latest_load)
+    courses = Model(spark, root).latest_courses("qt_ing", "qt_mat", "qt_mat_ead", "qt_conc")
+    return history.institution_enrollment_history(courses)
 
 
 def ead_shift(spark: SparkSession, root: str) -> DataFrame:
@@ -456,7 +457,7 @@ def institution_similarity(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------- models
 def enrollment_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Next-year enrollment per institution and general area from a least-squares trend."""
-    return models.enrollment_forecast(Model(spark, root).course_latest_load)
+    return models.enrollment_forecast(Model(spark, root).latest_courses("co_cine_area_geral", "qt_mat"))
 
 
 def customer_propensity(spark: SparkSession, root: str) -> DataFrame:

@@ -64,3 +64,7 @@ class Model:
     @cached_property
     def course_latest_load(self) -> DataFrame:
         return staging.course_latest_load(self.raw.courses)
+
+    def latest_courses(self, *columns: str) -> DataFrame:
+        """Newest load of every course and year with the given measures and attributes only."""
+        return staging.course_latest_load(self.raw.courses, columns)

@@ -16,7 +16,7 @@ from ..functions.columns import growth, ratio, year_number
 from ..operators.relational import previous_year_values
 from ..schemas import CURRENT_YEAR
 from .marts import with_model
-from .staging import COURSE_LATEST_LOAD_CTE
+from .staging import course_latest_load_cte
 
 
 def enrollment_growth(courses: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -256,7 +256,7 @@ seg AS (
 
 MARKET_EVOLUTION_BY_STATE_SQL = (
     "WITH "
-    + COURSE_LATEST_LOAD_CTE
+    + course_latest_load_cte("sg_uf", "qt_mat")
     + f""",
 st AS (
   SELECT nu_ano_censo, sg_uf, CAST(count(DISTINCT cod_ies) AS BIGINT) AS n_institutions,
@@ -321,7 +321,7 @@ FROM both_years WHERE y BETWEEN 2014 AND {CURRENT_YEAR} GROUP BY cod_ies, y
 
 INSTITUTION_ENROLLMENT_HISTORY_SQL = (
     "WITH "
-    + COURSE_LATEST_LOAD_CTE
+    + course_latest_load_cte("qt_ing", "qt_mat", "qt_mat_ead", "qt_conc")
     + """
 SELECT cod_ies, nu_ano_censo, CAST(count(DISTINCT co_curso) AS BIGINT) AS n_courses,
        CAST(sum(qt_ing) AS BIGINT) AS qt_ing, CAST(sum(qt_mat) AS BIGINT) AS qt_mat,

@@ -194,11 +194,11 @@ def renewal_churn_model(institutions: DataFrame, courses: DataFrame, quality: Da
 
 
 def _forecast_sql() -> str:
-    from .staging import COURSE_LATEST_LOAD_CTE
+    from .staging import course_latest_load_cte
 
     return (
         "WITH "
-        + COURSE_LATEST_LOAD_CTE
+        + course_latest_load_cte("co_cine_area_geral", "qt_mat")
         + f""",
 yearly AS (
   SELECT cod_ies, co_cine_area_geral, CAST(nu_ano_censo AS INT) - {YEAR_ORIGIN} AS x,

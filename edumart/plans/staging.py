@@ -5,6 +5,8 @@ Staging reads public sources only; commercial feeds enter at the overlay.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,13 +70,20 @@ def institution_quality_index(raw: DataFrame) -> DataFrame:
     return raw.select("cod_ies", "ano_igc", "igc_continuo", "igc_faixa")
 
 
-def course_latest_load(raw: DataFrame) -> DataFrame:
+def course_latest_load(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Newest load of each (institution, course, census year), NULL year a key of its own.
 
     Exact repeated rows collapse; different rows sharing the newest load time are
-    resolved deterministically by the other columns.
+    resolved deterministically by the other columns.  With ``columns`` only those are
+    read, shuffled and returned besides the key and the load time, and only they break ties:
+    where different rows share the newest load, that may be another of them than with all columns.
     """
-    return latest_snapshot(raw, ["cod_ies", "co_curso", "nu_ano_censo"], "inserted_at", COURSE_TIE_BREAKERS)
+    keys = ["cod_ies", "co_curso", "nu_ano_censo"]
+    ties = COURSE_TIE_BREAKERS
+    if columns is not None:
+        ties = [c for c in columns if c not in (*keys, "inserted_at")]
+        raw = raw.select(*keys, "inserted_at", *ties)
+    return latest_snapshot(raw, keys, "inserted_at", ties)
 
 
 def institution_latest_load(raw: DataFrame) -> DataFrame:
@@ -83,7 +92,7 @@ def institution_latest_load(raw: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------ reference SQL
-def _order_desc(cols: list[str]) -> str:
+def _order_desc(cols: Sequence[str]) -> str:
     return ", ".join(f"{c} DESC NULLS LAST" for c in cols)
 
 
@@ -119,16 +128,18 @@ INSTITUTION_QUALITY_INDEX_SQL = "SELECT cod_ies, ano_igc, igc_continuo, igc_faix
 
 STAGE_COURSES_SQL = "SELECT " + ", ".join(COURSE_HEADLINE) + " FROM census_courses"
 
-# Newest load per course-year (DuckDB); IS NOT DISTINCT FROM keeps NULL years as a key.
-COURSE_LATEST_LOAD_CTE = f"""
+def course_latest_load_cte(*columns: str) -> str:
+    """Newest load per course-year (DuckDB), ties broken by ``columns``; NULL years are a key."""
+    return f"""
 course_latest_load AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
-      PARTITION BY cod_ies, co_curso, nu_ano_censo ORDER BY inserted_at DESC NULLS LAST, {_order_desc(COURSE_TIE_BREAKERS)}) AS rn
+      PARTITION BY cod_ies, co_curso, nu_ano_censo ORDER BY inserted_at DESC NULLS LAST, {_order_desc(columns)}) AS rn
     FROM census_courses) WHERE rn = 1
 )"""
 
-COURSE_LATEST_LOAD_SQL = "WITH " + COURSE_LATEST_LOAD_CTE + "\nSELECT " + ", ".join(COURSE_HEADLINE) + " FROM course_latest_load"
+
+COURSE_LATEST_LOAD_SQL = "WITH " + course_latest_load_cte(*COURSE_TIE_BREAKERS) + "\nSELECT " + ", ".join(COURSE_HEADLINE) + " FROM course_latest_load"
 
 INSTITUTION_LATEST_LOAD_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (

@@ -170,3 +170,18 @@ def test_sales_questions_read_only_the_columns_they_use(spark, sf0001):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     scans = re.findall(r"FileScan parquet \[([^\]]*)\][^\n]*census_institutions\.parquet", plan)
     assert scans and all(len(cols.split(",")) <= 3 for cols in scans), scans
+
+
+def test_newest_load_analyses_read_few_course_columns(spark, sf0001):
+    import re
+
+    from edumart import jobs
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        for job in (jobs.market_evolution_by_state, jobs.institution_enrollment_history, jobs.enrollment_forecast):
+            plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+            for columns in re.findall(r"ReadSchema: struct<([^>]*)>", plan):
+                assert len(columns.split(",")) <= 8, (job.__name__, columns)
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
