@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .model import Model
-from .plans import checks, history, load, marts, models, network, overlay, quality, sales, staging, worksheets
+from .plans import accounts, checks, history, load, marts, models, network, overlay, quality, sales, staging, worksheets
 from .schemas import COURSE_HEADLINE
 from .session import run_dir
 from .sources.publish import publish, read_published
@@ -483,3 +483,41 @@ def institution_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """One row per current institution against the median of its peers (same state and category)."""
     m, mi, mc = _mi_mc(spark, root)
     return sales.institution_scorecard(mi, mc, m.raw.quality)
+
+
+# -------------------------------------------------------- accounts over time
+def customer_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Customer status of every institution at the end of each census year, and whether it was won or lost."""
+    raw = Model(spark, root).raw
+    return accounts.customer_status_history(
+        raw.institutions, raw.registry, raw.table("contract_terms"), institution_enrollment_history(spark, root)
+    )
+
+
+def renewal_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Product lines whose cover runs out within a year, per customer, with the enrollment at stake."""
+    raw = Model(spark, root).raw
+    return accounts.renewal_calendar(raw.table("contract_terms"), raw.registry, institution_enrollment_history(spark, root))
+
+
+def churn_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Active customers of past years: whether they lapsed within a year, and the chance foreseen at the time."""
+    raw = Model(spark, root).raw
+    return accounts.churn_backtest(
+        raw.institutions, raw.registry, raw.table("contract_terms"), raw.quality, institution_enrollment_history(spark, root)
+    )
+
+
+def peer_benchmark_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each institution and census year beside the medians of its state and category peers."""
+    m = Model(spark, root)
+    courses = m.latest_courses("qt_mat", "qt_conc", "qt_sit_desvinculado")
+    return accounts.peer_benchmark_history(staging.institution_latest_load(m.raw.institutions), courses, m.raw.quality)
+
+
+def institution_lineage_history(spark: SparkSession, root: str) -> DataFrame:
+    """Enrollment history and cohorts that follow institutions through mergers and changes of code."""
+    raw = Model(spark, root).raw
+    return accounts.institution_lineage_history(
+        raw.table("institution_successions"), raw.institutions, institution_enrollment_history(spark, root)
+    )

@@ -287,6 +287,10 @@ GROUP_MEMBERSHIP_SCHEMA = _struct([("cod_ies", LONG), ("group_code", STRING)])
 GROUP_CLUSTERS_SCHEMA = _struct([("group_code", STRING), ("cluster_grupo", STRING)])
 HOLDING_CLUSTERS_SCHEMA = _struct([("company_tax_id", STRING), ("cluster_mant", STRING)])
 EXECUTIVES_SCHEMA = _struct([("group_code", STRING), ("executivo", STRING)])
+CONTRACT_TERMS_SCHEMA = _struct(
+    [("contract_id", LONG), ("company_tax_id", STRING), ("product_line", STRING), ("start_date", DATE), ("end_date", DATE)]
+)
+SUCCESSIONS_SCHEMA = _struct([("cod_ies", LONG), ("successor_cod_ies", LONG), ("ano_sucessao", STRING)])
 
 # Landing table name -> declared schema.
 LANDING_SCHEMAS: dict[str, T.StructType] = {
@@ -299,6 +303,8 @@ LANDING_SCHEMAS: dict[str, T.StructType] = {
     "group_clusters": GROUP_CLUSTERS_SCHEMA,
     "holding_clusters": HOLDING_CLUSTERS_SCHEMA,
     "account_executives": EXECUTIVES_SCHEMA,
+    "contract_terms": CONTRACT_TERMS_SCHEMA,
+    "institution_successions": SUCCESSIONS_SCHEMA,
 }
 
 COMMERCIAL_FEEDS = [

@@ -17,6 +17,8 @@ TABLES = [
     "group_clusters",
     "holding_clusters",
     "account_executives",
+    "contract_terms",
+    "institution_successions",
 ]
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from edumart import jobs
-from edumart.plans import checks, history, load, marts, models, network, overlay, quality, sales, staging, worksheets
+from edumart.plans import accounts, checks, history, load, marts, models, network, overlay, quality, sales, staging, worksheets
 
 from .oracle import assert_same, duck
 
@@ -86,6 +86,10 @@ CASES = [
     (jobs.enrollment_forecast, models.ENROLLMENT_FORECAST_SQL),
     (jobs.group_cluster_drift, overlay.GROUP_CLUSTER_DRIFT_SQL),
     (jobs.institution_scorecard, sales.INSTITUTION_SCORECARD_SQL),
+    (jobs.customer_status_history, accounts.CUSTOMER_STATUS_HISTORY_SQL),
+    (jobs.renewal_calendar, accounts.RENEWAL_CALENDAR_SQL),
+    (jobs.peer_benchmark_history, accounts.PEER_BENCHMARK_HISTORY_SQL),
+    (jobs.institution_lineage_history, accounts.INSTITUTION_LINEAGE_HISTORY_SQL),
 ]
 
 
