@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .model import Model
 from .plans import accounts, checks, history, load, marts, models, network, overlay, quality, sales, staging, worksheets
 from .schemas import COURSE_HEADLINE
-from .session import run_dir
+from .session import run_dir, table_dir
 from .sources.publish import publish, read_published
 
 
@@ -433,13 +433,13 @@ def registry_change_history(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ load flows
 def refresh_commercial_overlay(spark: SparkSession, root: str) -> DataFrame:
-    """Land the five commercial feeds under a fresh folder of the shared checkpoint dir."""
-    return load.refresh_commercial_overlay(spark, root, run_dir(spark, "landing"))
+    """Land the five commercial feeds below the shared folder, each replacing its previous version."""
+    return load.refresh_commercial_overlay(spark, root, table_dir(spark, "landing"))
 
 
 def rebuild_curated_layer(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild and publish the eight curated tables under a fresh folder of the shared dir."""
-    return load.rebuild_curated_layer(spark, root, run_dir(spark, "curated"))
+    """Rebuild the eight curated tables below the shared folder, replacing the previous release."""
+    return load.rebuild_curated_layer(spark, Model(spark, root).raw, table_dir(spark, "curated"))
 
 
 # --------------------------------------------------------------------- network

@@ -11,20 +11,23 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import marts, overlay, staging
+from .schemas import CURRENT_YEAR, mart_years
 from .sources.tables import Inputs
 
 
 class Model:
-    """Derived tables of the model for one landing root."""
+    """Derived tables of the model for one landing root, as of one current census year."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, current_year: str = CURRENT_YEAR):
         self.spark = spark
         self.root = root
         self.raw = Inputs(spark, root)
+        self.current_year = current_year
+        self.years = mart_years(current_year)
 
     @cached_property
     def staged_institutions(self) -> DataFrame:
-        return staging.stage_institutions(self.raw.institutions, self.raw.registry)
+        return staging.stage_institutions(self.raw.institutions, self.raw.registry, self.current_year)
 
     @cached_property
     def staged_courses(self) -> DataFrame:
@@ -42,6 +45,7 @@ class Model:
             overlay.group_cluster_lookup(self.raw.group_clusters),
             overlay.holding_cluster_lookup(self.raw.holding_clusters),
             self.raw.membership,
+            years=self.years,
             safe_keys=safe_keys,
         )
 
@@ -55,7 +59,7 @@ class Model:
 
     @cached_property
     def market_courses(self) -> DataFrame:
-        return marts.market_courses(self.staged_courses)
+        return marts.market_courses(self.staged_courses, self.years)
 
     @cached_property
     def current_registry(self) -> DataFrame:

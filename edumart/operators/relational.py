@@ -43,11 +43,19 @@ def union_editions(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack yearly editions by column name; a column missing from an edition is NULL there.
 
     Duplicates are kept.  Binding by name (never by position) is what protects
-    against editions whose headers were reordered.
+    against editions whose headers were reordered.  A column that editions store
+    under different types is stacked as text, so no value is lost to a cast.
     """
     frames = list(frames)
     if not frames:
         raise ValueError("no editions to stack")
+    types: dict[str, set] = {}
+    for df in frames:
+        for f in df.schema.fields:
+            types.setdefault(f.name, set()).add(f.dataType)
+    mixed = {c for c, t in types.items() if len(t) > 1}
+    if mixed:
+        frames = [df.withColumns({c: F.col(c).cast("string") for c in df.columns if c in mixed}) for df in frames]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 

@@ -18,13 +18,15 @@ from pyspark.sql import types as T
 from ..schemas import (
     COMMERCIAL_FEEDS,
     COURSE_SCHEMA,
+    CURRENT_YEAR,
     INSTITUTION_SCHEMA,
     LANDING_SCHEMAS,
     QUALITY_SCHEMA,
     REGISTRY_SCHEMA,
+    mart_years,
 )
 from ..sources.files import read_yearly_editions, validate_landing
-from ..sources.publish import publish, read_published
+from ..sources.publish import complete_release, publish, read_published, start_release
 from ..sources.tables import Inputs
 from ..sources.workbooks import read_workbooks
 from . import marts, overlay, staging
@@ -144,33 +146,35 @@ CURATED_TABLES = (
 )
 
 
-def rebuild_curated_layer(spark: SparkSession, raw_root: str, curated_root: str, parallelism: int = 4) -> DataFrame:
-    """Run the whole model from the raw tables and publish each curated table.
+def rebuild_curated_layer(
+    spark: SparkSession, raw: Inputs, curated_root: str, current_year: str = CURRENT_YEAR, parallelism: int = 4
+) -> DataFrame:
+    """Run the whole model from the raw tables and publish the curated tables as one release.
 
     Staging reads public sources only.  The six staging, support and
     integration tables are independent and are written as concurrent Spark jobs;
-    the two marts are built from the *published* upstream tables and written
-    only after every one of their inputs succeeded.  Every table is a new
-    version; a failed run leaves the previous versions current.  Returns one row
+    the two marts are built from the *written* upstream tables, only after every
+    one of their inputs succeeded.  Readers move to all eight tables at once when
+    the last is complete, so a failed run leaves the previous release current.
+    The marts show ``current_year`` and the four years before it.  Returns one row
     per table with its row count, read from what was written.
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    raw = Inputs(spark, raw_root)
-    root = curated_root.rstrip("/")
-    written: dict[str, str] = {}
+    release = start_release(curated_root)
+    years = mart_years(current_year)
 
     def put(name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> tuple[str, DataFrame]:
-        written[name] = publish(df, f"{root}/{name}", partition_by)
-        return name, read_published(spark, f"{root}/{name}", df.schema)
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{release}/{name}")
+        return name, spark.read.schema(df.schema).parquet(f"{release}/{name}").select(*df.columns)
 
     def run_all(tasks: list[tuple]) -> dict[str, DataFrame]:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             return dict(f.result() for f in [pool.submit(put, *t) for t in tasks])
 
-    upstream = run_all(
+    written = run_all(
         [
-            ("stage_institutions", staging.stage_institutions(raw.institutions, raw.registry), ("nu_ano_censo",)),
+            ("stage_institutions", staging.stage_institutions(raw.institutions, raw.registry, current_year), ("nu_ano_censo",)),
             ("stage_courses", staging.stage_courses(raw.courses), ("nu_ano_censo",)),
             ("institution_quality_index", staging.institution_quality_index(raw.quality)),
             ("group_cluster_lookup", overlay.group_cluster_lookup(raw.group_clusters)),
@@ -178,32 +182,48 @@ def rebuild_curated_layer(spark: SparkSession, raw_root: str, curated_root: str,
             ("customer_status", overlay.customer_status(raw.contracts)),
         ]
     )
-    run_all(
-        [
-            (
-                "market_institutions",
-                marts.market_institutions(
-                    upstream["stage_institutions"],
-                    upstream["customer_status"],
-                    upstream["institution_quality_index"],
-                    upstream["group_cluster_lookup"],
-                    upstream["holding_cluster_lookup"],
-                    raw.membership,
-                ),
-                ("nu_ano_censo",),
-            ),
-            ("market_courses", marts.market_courses(upstream["stage_courses"]), ("nu_ano_censo",)),
-        ]
+    institutions = marts.market_institutions(
+        written["stage_institutions"],
+        written["customer_status"],
+        written["institution_quality_index"],
+        written["group_cluster_lookup"],
+        written["holding_cluster_lookup"],
+        raw.membership,
+        years=years,
     )
+    courses = marts.market_courses(written["stage_courses"], years)
+    written |= run_all(
+        [("market_institutions", institutions, ("nu_ano_censo",)), ("market_courses", courses, ("nu_ano_censo",))]
+    )
+    complete_release(spark, release)
     counts = [
-        spark.read.parquet(written[name]).groupBy().agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(name).alias("table_name"), "n_rows"
-        )
+        written[name].groupBy().agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
         for name in CURATED_TABLES
     ]
     return reduce(lambda a, b: a.unionByName(b), counts)
 
 
+def read_mart(spark: SparkSession, curated_root: str, name: str) -> DataFrame:
+    """One table of the current curated release; census years stay text."""
+    stored = read_published(spark, curated_root, table=name)
+    schema = T.StructType([T.StructField(f.name, T.StringType() if f.name == "nu_ano_censo" else f.dataType) for f in stored.schema.fields])
+    return read_published(spark, curated_root, schema, table=name)
+
+
+class LandedTables(Inputs):
+    """The raw tables as the load flows landed them: the current version of each."""
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            domain = next((key for key, d in DOMAINS.items() if d.table == name), None)
+            self._frames[name] = (
+                read_landing(self.spark, self.root, domain)
+                if domain
+                else read_published(self.spark, f"{self.root.rstrip('/')}/{name}", LANDING_SCHEMAS[name])
+            )
+        return self._frames[name]
+
+
 # ------------------------------------------------------------------ reference SQL
 REFRESH_COMMERCIAL_OVERLAY_SQL = "\nUNION ALL\n".join(
     f"SELECT '{feed}' AS feed, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) AS BIGINT) AS n_written FROM {feed}"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import growth, nonblank_tax_id, ratio, status_from_rank, status_rank, trimmed_upper
 from ..operators.relational import rank_within
 from ..schemas import CURRENT_YEAR, DEFAULT_EXECUTIVE
-from .history import enrollment_growth
+from .history import course_growth, enrollment_growth
 from .marts import SIBLING_STATUS_CTE, WITH_EXECUTIVES_CTE, with_model
 from .overlay import attach_executive, sibling_status
 
@@ -664,6 +664,59 @@ def institution_scorecard(
     )
 
 
+def sales_leads(institutions: DataFrame, courses: DataFrame, year: str = CURRENT_YEAR, min_enrollment: int = 100) -> DataFrame:
+    """The sales question each institution of the current year answers, from the two marts.
+
+    ``lead`` is whitespace for a never-customer of at least ``min_enrollment``
+    students, renewal_risk for a lapsed customer still in operation, cross_sell
+    for an active customer with growing courses, and NULL for the rest.
+    """
+    current = (
+        institutions.where(F.col("nu_ano_censo") == year)
+        .groupBy("cod_ies")
+        .agg(
+            F.max(status_rank("vendor_customer_status")).alias("_rank"),
+            F.max("igc_continuo").alias("igc_continuo"),
+            F.bool_or(F.lower(F.trim("situacao_ies")) == "ativa").alias("_operating"),
+        )
+        .withColumn("vendor_customer_status", status_from_rank("_rank"))
+    )
+    per = (
+        course_growth(courses)
+        .where(F.col("nu_ano_censo") == year)
+        .groupBy("cod_ies")
+        .agg(F.sum("enrollment").alias("enrollment"), F.count_if(F.col("growth") > 0).alias("growing_courses"))
+    )
+    status = F.col("vendor_customer_status")
+    growing = F.coalesce("growing_courses", F.lit(0))
+    lead = (
+        F.when((status == "NEVER") & (F.col("enrollment") >= min_enrollment), "whitespace")
+        .when((status == "INACTIVE") & F.col("_operating"), "renewal_risk")
+        .when((status == "ACTIVE") & (growing > 0), "cross_sell")
+    )
+    return current.join(per, "cod_ies", "left").select(
+        "cod_ies", "vendor_customer_status", "igc_continuo", "enrollment", growing.alias("growing_courses"), lead.alias("lead")
+    )
+
+
+SALES_LEADS_SQL = with_model(
+    f"""SELECT i.cod_ies, CASE i.rnk WHEN 3 THEN 'ACTIVE' WHEN 2 THEN 'INACTIVE' ELSE 'NEVER' END AS vendor_customer_status,
+       i.igc_continuo, e.enrollment, coalesce(g.n, 0) AS growing_courses,
+       CASE WHEN i.rnk = 1 AND e.enrollment >= 100 THEN 'whitespace' WHEN i.rnk = 2 AND i.operating THEN 'renewal_risk'
+            WHEN i.rnk = 3 AND g.n > 0 THEN 'cross_sell' END AS lead
+FROM inst i LEFT JOIN enrolled e USING (cod_ies) LEFT JOIN growing g USING (cod_ies)""",
+    f"""
+inst AS (
+  SELECT cod_ies, max(CASE vendor_customer_status WHEN 'ACTIVE' THEN 3 WHEN 'INACTIVE' THEN 2 ELSE 1 END) AS rnk,
+         max(igc_continuo) AS igc_continuo, bool_or(lower(trim(situacao_ies)) = 'ativa') AS operating
+  FROM market_institutions WHERE nu_ano_censo = '{CURRENT_YEAR}' GROUP BY 1),
+enrolled AS (SELECT cod_ies, CAST(sum(qt_mat) AS BIGINT) AS enrollment FROM market_courses WHERE nu_ano_censo = '{CURRENT_YEAR}' GROUP BY 1),
+yearly AS (SELECT cod_ies, co_curso, nu_ano_censo, sum(qt_mat) AS students FROM market_courses GROUP BY 1, 2, 3),
+growing AS (
+  SELECT a.cod_ies, count(*) AS n FROM yearly a JOIN yearly b USING (cod_ies, co_curso)
+  WHERE a.nu_ano_censo = '{CURRENT_YEAR}' AND b.nu_ano_censo = '{PREV_YEAR}' AND b.students > 0 AND a.students > b.students GROUP BY 1)""",
+)
+
 INSTITUTION_SCORECARD_SQL = with_model(
     f"""SELECT c.cod_ies, c.sg_uf, c.cat_administrativa,
        CASE c.rnk WHEN 3 THEN 'ACTIVE' WHEN 2 THEN 'INACTIVE' WHEN 1 THEN 'NEVER' END AS vendor_customer_status,

@@ -19,7 +19,14 @@ TIMESTAMP = T.TimestampType()
 KEYS = ["cod_ies", "nu_ano_censo"]
 
 CURRENT_YEAR = "2024"
-MART_YEARS = ("2020", "2021", "2022", "2023", "2024")
+
+
+def mart_years(current_year: str, n_years: int = 5) -> tuple[str, ...]:
+    """The census years a mart exposes: ``current_year`` and those before it, oldest first."""
+    return tuple(str(int(current_year) - n) for n in reversed(range(n_years)))
+
+
+MART_YEARS = mart_years(CURRENT_YEAR)
 
 # Default owner used by the institution mart when no assignment exists.
 DEFAULT_EXECUTIVE = "Account Exec — Region X"

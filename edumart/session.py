@@ -44,3 +44,8 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/edumart/{job}/run-{uuid.uuid4().hex}"
+
+
+def table_dir(spark: SparkSession, name: str) -> str:
+    """The folder below the shared one where every run of a load publishes ``name``."""
+    return f"{shared_dir(spark)}/edumart/tables/{name}"

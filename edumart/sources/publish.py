@@ -41,6 +41,17 @@ def publish(df: DataFrame, target: str, partition_by: Sequence[str] | None = Non
     return path
 
 
+def start_release(target: str) -> str:
+    """Folder for several tables that become current together; readers ignore it until it is complete."""
+    return f"{target.rstrip('/')}/{new_version_name()}"
+
+
+def complete_release(spark: SparkSession, path: str) -> None:
+    """Make the release at ``path`` the current one, by writing its single marker."""
+    fs, marker = _fs(spark, f"{path}/_SUCCESS")
+    fs.create(marker).close()
+
+
 def current_version(spark: SparkSession, target: str) -> str | None:
     """Path of the newest committed version of ``target``, or None if there is none."""
     fs, root = _fs(spark, target)
@@ -57,15 +68,20 @@ def current_version(spark: SparkSession, target: str) -> str | None:
     return None
 
 
-def read_published(spark: SparkSession, target: str, schema: T.StructType | None = None) -> DataFrame:
+def read_published(
+    spark: SparkSession, target: str, schema: T.StructType | None = None, table: str | None = None
+) -> DataFrame:
     """Read the current version of a published table, columns in ``schema`` order when given.
 
+    ``table`` names one table of a release that holds several.
     Partition columns come back with the declared type (a year partition would
     otherwise be read back as an integer).
     """
     path = current_version(spark, target)
     if path is None:
         raise FileNotFoundError(f"no published version under {target}")
+    if table is not None:
+        path = f"{path}/{table}"
     if schema is None:
         return spark.read.parquet(path)
     return spark.read.schema(schema).parquet(path).select(*[F.col(f.name) for f in schema.fields])

@@ -124,3 +124,32 @@ def test_editions_without_load_time_are_stamped(spark, tmp_path):
     load.refresh_domain(spark, "institutions", [str(path)], landing, fmt="csv", loaded_at=stamp)
     row = load.read_landing(spark, landing, "institutions").first()
     assert row.inserted_at.replace(tzinfo=dt.timezone.utc) == stamp
+
+
+def test_an_edition_with_a_badly_typed_column_loses_only_its_bad_rows(spark, tmp_path):
+    # Made-up editions: the second stores the index band as text, once not a number.
+    columns = "cod_ies long, ano_igc string, igc_continuo double, "
+    spark.createDataFrame([(1, "2022", 2.5, 3)], columns + "igc_faixa long").write.parquet(str(tmp_path / "a"))
+    spark.createDataFrame([(1, "2023", 2.6, "3"), (2, "2023", 1.5, "SC")], columns + "igc_faixa string").write.parquet(str(tmp_path / "b"))
+    landing = str(tmp_path / "landing")
+    result = load.refresh_domain(spark, "quality", [str(tmp_path / "a"), str(tmp_path / "b")], landing, fmt="parquet")
+    rows = load.read_landing(spark, landing, "quality").collect()
+    assert {(r.cod_ies, r.ano_igc, r.igc_continuo, r.igc_faixa) for r in rows} == {(1, "2022", 2.5, 3), (1, "2023", 2.6, 3)}
+    assert [(r.cod_ies, r.rejected_column) for r in spark.read.parquet(result.rejected_path).collect()] == [("2", "igc_faixa")]
+
+
+def test_a_failed_rebuild_keeps_the_whole_previous_release(spark, sf0001, tmp_path, monkeypatch):
+    from edumart.plans import marts
+    from edumart.sources.tables import Inputs
+
+    curated = str(tmp_path / "curated")
+    load.rebuild_curated_layer(spark, Inputs(spark, sf0001), curated, "2023")
+    before = current_version(spark, curated)
+    years = {r.nu_ano_censo for r in load.read_mart(spark, curated, "market_courses").select("nu_ano_censo").distinct().collect()}
+    assert years == {"2019", "2020", "2021", "2022", "2023"}
+
+    real = marts.market_courses
+    monkeypatch.setattr(marts, "market_courses", lambda *a: real(*a).withColumn("qt_mat", F.raise_error(F.lit("broken"))))
+    with pytest.raises(Exception, match="broken"):
+        load.rebuild_curated_layer(spark, Inputs(spark, sf0001), curated)
+    assert current_version(spark, curated) == before

@@ -3,6 +3,7 @@
 import pytest
 
 from edumart import jobs
+from edumart.model import Model
 from edumart.plans import accounts, checks, history, load, marts, models, network, overlay, quality, sales, staging, worksheets
 
 from .oracle import assert_same, duck
@@ -100,3 +101,12 @@ def test_matches_reference_sql(spark, job, sql, sf):
 
     root = data_root(sf)
     assert_same(job(spark, root), duck(root), sql)
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_sales_leads_match_reference_sql(spark, sf):
+    from .conftest import data_root
+
+    root = data_root(sf)
+    m = Model(spark, root)
+    assert_same(sales.sales_leads(m.market_institutions, m.market_courses), duck(root), sales.SALES_LEADS_SQL)
