@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import ratio, status_from_rank, status_rank, year_number
 from ..operators.relational import global_row_number
 from ..schemas import CURRENT_YEAR
+from ..session import shared_dir
 
 # Year origin for the trend fit, to keep the normal equations well conditioned.
 YEAR_ORIGIN = 2000
@@ -68,7 +69,9 @@ FEATURES = [
     "log_enrollment",
     "growth",
     "ead_share",
+    "ead_change",
     "financed_share",
+    "financed_change",
     "log_courses",
     "n_states",
     "igc",
@@ -101,6 +104,8 @@ def institution_features(
         F.sum(F.when(~now, F.col("qt_mat"))).alias("_mat_prev"),
         F.sum(F.when(now, F.col("qt_mat_ead"))).alias("_ead"),
         F.sum(F.when(now, F.col("qt_mat_financ"))).alias("_fin"),
+        F.sum(F.when(~now, F.col("qt_mat_ead"))).alias("_ead_prev"),
+        F.sum(F.when(~now, F.col("qt_mat_financ"))).alias("_fin_prev"),
         F.count_distinct(F.when(now, F.col("co_curso"))).alias("_courses"),
         F.count_distinct(F.when(now, F.col("sg_uf"))).alias("n_states"),
     )
@@ -117,7 +122,9 @@ def institution_features(
             F.col("_mat").isNotNull() & F.col("_mat_prev").isNotNull(), F.log1p(F.col("_mat").cast("double")) - F.log1p(F.col("_mat_prev").cast("double"))
         ).otherwise(0.0).alias("growth"),
         F.coalesce(ratio("_ead", "_mat"), F.lit(0.0)).alias("ead_share"),
+        F.coalesce(ratio("_ead", "_mat") - ratio("_ead_prev", "_mat_prev"), F.lit(0.0)).alias("ead_change"),
         F.coalesce(ratio("_fin", "_mat"), F.lit(0.0)).alias("financed_share"),
+        F.coalesce(ratio("_fin", "_mat") - ratio("_fin_prev", "_mat_prev"), F.lit(0.0)).alias("financed_change"),
         F.log1p(F.coalesce(F.col("_courses"), F.lit(0)).cast("double")).alias("log_courses"),
         F.coalesce(F.col("n_states"), F.lit(0)).cast("double").alias("n_states"),
         F.coalesce(F.col("_igc"), F.lit(0.0)).alias("igc"),
@@ -155,6 +162,32 @@ def _two_classes(df: DataFrame, label: str) -> bool:
     return df.select(label).distinct().limit(2).count() == 2
 
 
+def _scored_unseen(features: DataFrame, positive: str, targets: str, score: str) -> DataFrame:
+    """Rank the institutions of status ``targets`` by how much they resemble those of status ``positive``.
+
+    Institutions are halved by a hash of their id and each half is scored by the
+    model of the other, so no model scores a row it learned from.  Where a half
+    holds one of the two statuses only there is nothing to learn: score and rank
+    are then NULL.
+    """
+    shared_dir(features.sparkSession)
+    rows = (
+        features.where(F.col("vendor_customer_status").isin(positive, targets))
+        .withColumn("label", (F.col("vendor_customer_status") == positive).cast("double"))
+        .withColumn("_half", F.pmod(F.xxhash64("cod_ies"), F.lit(2)))
+        .checkpoint()
+    )
+    halves = [rows.where(F.col("_half") == h) for h in (0, 1)]
+    if not all(_two_classes(h, "label") for h in halves):
+        unknown = rows.where(F.col("label") == 0)
+        return unknown.select("cod_ies", F.lit(None).cast("double").alias(score), F.lit(None).cast("bigint").alias("rank"))
+    scored = [
+        predict_probability(fit_classifier(learn, "label"), judge.where(F.col("label") == 0), score).select("cod_ies", score)
+        for learn, judge in (halves, reversed(halves))
+    ]
+    return _ranked(scored[0].unionByName(scored[1]), score)
+
+
 def customer_propensity(institutions: DataFrame, courses: DataFrame, quality: DataFrame, year: str = CURRENT_YEAR) -> DataFrame:
     """Score never-customer institutions by their resemblance to active customers.
 
@@ -162,35 +195,17 @@ def customer_propensity(institutions: DataFrame, courses: DataFrame, quality: Da
     year's features; each never-customer's probability of looking like a customer
     is its propensity, and the list is ranked by it.
     """
-    f = institution_features(institutions, courses, quality, year).cache()
-    train = f.where(F.col("vendor_customer_status").isin("ACTIVE", "NEVER")).withColumn(
-        "label", (F.col("vendor_customer_status") == "ACTIVE").cast("double")
-    )
-    targets = f.where(F.col("vendor_customer_status") == "NEVER")
-    if _two_classes(train, "label"):
-        scored = predict_probability(fit_classifier(train, "label"), targets, "propensity")
-    else:
-        scored = targets.withColumn("propensity", F.lit(0.0))
-    return _ranked(scored.select("cod_ies", "propensity"), "propensity")
+    return _scored_unseen(institution_features(institutions, courses, quality, year), "ACTIVE", "NEVER", "propensity")
 
 
 def renewal_churn_model(institutions: DataFrame, courses: DataFrame, quality: DataFrame, year: str = CURRENT_YEAR) -> DataFrame:
     """Probability that each active customer lapses, learned from current lapsed customers.
 
     A classifier learns lapsed (INACTIVE) against active customers from
-    enrollment, growth, modality, financing and quality features; active
+    enrollment, growth, quality and the trends of modality and financing; active
     customers are scored and ranked by the probability.
     """
-    f = institution_features(institutions, courses, quality, year).cache()
-    train = f.where(F.col("vendor_customer_status").isin("ACTIVE", "INACTIVE")).withColumn(
-        "label", (F.col("vendor_customer_status") == "INACTIVE").cast("double")
-    )
-    targets = f.where(F.col("vendor_customer_status") == "ACTIVE")
-    if _two_classes(train, "label"):
-        scored = predict_probability(fit_classifier(train, "label"), targets, "churn_probability")
-    else:
-        scored = targets.withColumn("churn_probability", F.lit(0.0))
-    return _ranked(scored.select("cod_ies", "churn_probability"), "churn_probability")
+    return _scored_unseen(institution_features(institutions, courses, quality, year), "INACTIVE", "ACTIVE", "churn_probability")
 
 
 def _forecast_sql() -> str:

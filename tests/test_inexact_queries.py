@@ -90,7 +90,8 @@ def _built_features(spark, n=400, seed=3):
     rows = []
     for i in range(n):
         label = float(i % 2)
-        base = [rng.normal(7 + 1.5 * label, 0.7), rng.normal(0.05 * label, 0.1), rng.uniform(0, 1), rng.uniform(0, 1),
+        base = [rng.normal(7 + 1.5 * label, 0.7), rng.normal(0.05 * label, 0.1), rng.uniform(0, 1), rng.normal(0, 0.1),
+                rng.uniform(0, 1), rng.normal(0, 0.1),
                 rng.normal(3 + label, 0.5), float(rng.integers(1, 4)), rng.normal(2.5 + 0.8 * label, 0.4), 1.0,
                 rng.normal(0, 0.2), rng.normal(4 + label, 0.5)]
         rows.append((i, label, *[float(x) for x in base]))
@@ -105,13 +106,24 @@ def test_classifier_held_out_accuracy(spark):
     assert accuracy >= 0.85
 
 
-def test_propensity_and_churn_rank_the_right_institutions(spark, sf0001):
+def test_unseen_scores_follow_the_positive_status(spark):
+    # Never-customers that look like customers must lead the list: with the labels swapped they would trail it.
+    status = F.when((F.col("label") == 1) & (F.col("cod_ies") % 5 != 1), "ACTIVE").otherwise("NEVER")
+    data = _built_features(spark).withColumn("vendor_customer_status", status)
+    ranked = models._scored_unseen(data.drop("label"), "ACTIVE", "NEVER", "propensity").orderBy("rank").collect()
+    lookalikes = {i for i in range(400) if i % 2 == 1 and i % 5 == 1}
+    assert len(ranked) == 240 and len(lookalikes & {r.cod_ies for r in ranked[:50]}) >= 30
+    alone = models._scored_unseen(data.where("vendor_customer_status = 'NEVER'"), "ACTIVE", "NEVER", "propensity").collect()
+    assert len(alone) == 240 and all(r.propensity is None and r["rank"] is None for r in alone)
+
+
+def test_propensity_and_churn_rank_the_right_institutions(spark, sf001):
     for job, col in ((jobs.customer_propensity, "propensity"), (jobs.renewal_churn_model, "churn_probability")):
-        out = job(spark, sf0001).collect()
+        out = job(spark, sf001).collect()
         assert [r["rank"] for r in out] == list(range(1, len(out) + 1))
         assert all(0.0 <= r[col] <= 1.0 for r in out)
         assert len({r.cod_ies for r in out}) == len(out)
-    never = duck(sf0001).execute(
+    never = duck(sf001).execute(
         "SELECT count(DISTINCT cod_ies) FROM census_institutions WHERE nu_ano_censo = '2024'"
     ).fetchone()[0]
-    assert len(jobs.customer_propensity(spark, sf0001).collect()) <= never
+    assert len(jobs.customer_propensity(spark, sf001).collect()) <= never
