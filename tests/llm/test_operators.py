@@ -205,6 +205,18 @@ def test_main_text_without_the_sites_template(spark):
     assert found == {i: f"Title {i} Text {i} & more{i} line{i}" for i in range(8)} | {20: "A one two", 21: "", 22: ""}
 
 
+def main_texts(spark, pages):
+    rows = [(i, f"http://a.org/{i}", html) for i, html in pages.items()]
+    return {r.page_id: r.text for r in templates.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+
+def test_site_texts_inside_articles_are_left_out(spark):
+    page = "<html><body><article><h1>Title {0}</h1><p>Story {0}</p><div class=box><p>Follow our site</p></div></article></body></html>"
+    pages = {i: page.format(i) for i in range(8)}
+    copies = {i: page.format("of a copy") for i in range(20, 32)}
+    assert main_texts(spark, pages | copies) == {i: f"Title {i} Story {i}" for i in pages} | {i: "Title of a copy Story of a copy" for i in copies}
+
+
 def test_url_verdicts_follow_links(spark):
     rows = [
         (1, "http://a.org/x#y", '<LINK href="https://sh.net/es/1" rel="canonical">'),
