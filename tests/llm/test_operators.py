@@ -217,6 +217,16 @@ def test_site_texts_inside_articles_are_left_out(spark):
     assert main_texts(spark, pages | copies) == {i: f"Title {i} Story {i}" for i in pages} | {i: "Title of a copy Story of a copy" for i in copies}
 
 
+def test_long_pages_and_large_layouts_dont_empty_others(spark):
+    page = '<html><body><div id="post-{0}" class="text postid-{0}"><p>{1}</p></div></body></html>'
+    pages = {i: page.format(i, f"short {i}") for i in range(8)} | {8: page.format(8, "long " * 900)}
+    gallery = "<html><body><div class=gallery><p>picture {0}</p></div></body></html>"
+    pages |= {i: gallery.format(i) for i in range(20, 26)} | {i: page.format(i, f"{i} " * 500) for i in range(30, 60)}
+    found = main_texts(spark, pages)
+    assert [found[i] for i in range(8)] == [f"short {i}" for i in range(8)] and len(found[8]) == 4499
+    assert [found[i] for i in range(20, 26)] == [f"picture {i}" for i in range(20, 26)]
+
+
 def test_url_verdicts_follow_links(spark):
     rows = [
         (1, "http://a.org/x#y", '<LINK href="https://sh.net/es/1" rel="canonical">'),
