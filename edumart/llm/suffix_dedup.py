@@ -162,7 +162,9 @@ def _run_batches(length: int):
 
 def _run_table(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     ids, start, n, anchor, content = (np.concatenate(x) for x in zip(*found, strict=True))
-    order = np.lexsort((start, ids))
+    order = np.lexsort((content, start, ids))
+    # A document that comes in several equal rows has each run once.
+    order = order[run_bounds(ids[order], start[order], content[order])[:-1]]
     ids, start, n, anchor, content = (x[order] for x in (ids, start, n, anchor, content))
     # Runs seen before in this table are certain repeats: they only need to get to their document, so
     # they get a key of their own and a frequent text doesn't pile up under one anchor.
@@ -179,6 +181,9 @@ def _run_table(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
 def _sort_out_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs that repeat an earlier one in full (n < 0), and the first of each content under a shared anchor."""
     for table in sorted_groups(batches, ["anchor"]):
+        once = run_bounds(*(table.column(c).to_numpy() for c in ("anchor", "content", "doc_id", "start")))[:-1]
+        if len(once) < len(table):
+            table = table.take(pa.array(once))
         anchor, content, n = (table.column(c).to_numpy() for c in ("anchor", "content", "n"))
         known = n < 0
         cuts = run_bounds(anchor)
@@ -210,8 +215,15 @@ def _repeated_windows(length: int):
             again = np.zeros(len(text), dtype=bool)
             several = np.flatnonzero(np.diff(cuts) > 1)
             inside = np.repeat(np.diff(cuts) > 1, np.diff(cuts))
+            firsts = np.minimum.reduceat(suffixes, cuts[:-1])[several]
             again[suffixes[inside]] = True
-            again[np.minimum.reduceat(suffixes, cuts[:-1])[several]] = False
+            again[firsts] = False
+            if np.any((ids[1:] == ids[:-1]) & (start[1:] == start[:-1])):
+                # Rows that repeat a document hold the same occurrence, which stays in all of them.
+                at, first = suffixes[inside], np.repeat(firsts, np.diff(cuts)[several])
+                run, of = (np.searchsorted(begin, x, side="right") - 1 for x in (at, first))
+                same = (ids[run] == ids[of]) & (start[run] + at - begin[run] == start[of] + first - begin[of])
+                again[at[same]] = False
             edge = np.flatnonzero(np.diff(again.astype(np.int8), prepend=0, append=0))
             lo, hi = edge[::2], edge[1::2]
             own = np.searchsorted(begin, lo, side="right") - 1

@@ -86,6 +86,11 @@ def test_repeated_strings_match_brute_force(docs, texts, none):
     assert suffix_dedup.remove_repeats(none).count() == 0
 
 
+def test_rows_that_repeat_a_document_are_no_repeats_of_it(docs):
+    once, twice = (Counter(map(tuple, suffix_dedup.remove_repeats(d).collect())) for d in (docs, docs.union(docs)))
+    assert twice == Counter({row: 2 * n for row, n in once.items()})
+
+
 def test_two_stage_sorting_gives_suffix_arrays():
     rng = np.random.default_rng(1)
     for n in (0, 1, 2, 50, 300):
