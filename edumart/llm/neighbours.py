@@ -176,14 +176,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     ``vectors`` and ``queries`` have (vec_id, embedding); a vector with the query's own id is
     no candidate.  Ties go to the smaller vec_id, and rows that repeat a vec_id count once.  Unusable
     vectors (see ``usable_vectors``) take no part, and neither do those of another length
-    than the first of the sample.  An empty table gives an empty result.
+    than most; of equally frequent lengths, the longest counts.  An empty table gives an empty result.
     """
     prepare(vectors.sparkSession)
     rows = usable_vectors(vectors)
-    n = rows.count()
+    lengths = rows.groupBy(F.size("vector").alias("dims")).count()
+    dims, n = lengths.orderBy(F.desc("count"), F.desc("dims")).first() or (0, 0)
+    rows = rows.where(F.size("vector") == dims)
     sample = [r.vector for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("vector").collect()]
-    sample = [v for v in sample if len(v) == len(sample[0])]
-    dims = len(sample[0]) if sample else 0
     parts = max(1, min(PARTS, len(sample) // 100, n // PART_ROWS))
     router = learn_router(np.array(sample), parts) if sample else Router(np.zeros(0), 1.0, np.zeros((1, 1)), np.zeros((2, 1)), 1)
 

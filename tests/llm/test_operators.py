@@ -210,6 +210,15 @@ def test_main_text_without_the_sites_template(spark):
     assert found == {i: f"Title {i} Text {i} & more{i} line{i}" for i in range(8)} | {20: "A one two", 21: "", 22: ""}
 
 
+def test_one_short_vector_doesnt_leave_out_the_others(spark):
+    rng = np.random.default_rng(4)
+    first = spark.range(60).orderBy(F.xxhash64("id")).first().id
+    rows = [(i, rng.normal(size=3 if i == first else 8).tolist()) for i in range(60)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = Counter(r.query_id for r in neighbours.nearest_neighbours(table, table).collect())
+    assert found == {i: 10 for i in range(60) if i != first}
+
+
 def main_texts(spark, pages):
     rows = [(i, f"http://a.org/{i}", html) for i, html in pages.items()]
     return {r.page_id: r.text for r in templates.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
