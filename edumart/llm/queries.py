@@ -7,7 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, language_id, near_dedup, neighbours, packing, quality, suffix_dedup, templates, url_filter
+from . import (
+    decontaminate,
+    filter_audit,
+    language_id,
+    near_dedup,
+    neighbours,
+    packing,
+    personal_data,
+    quality,
+    suffix_dedup,
+    templates,
+    url_filter,
+)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -78,3 +90,34 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def main_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every page."""
     return templates.extract_main_text(_table(spark, root, "pages"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the pattern matches, and all spans as text."""
+    docs = _table(spark, root, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.train(docs))
+    plain = F.filter("found", lambda s: ~s["added"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter(plain, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(listed(plain).cast("binary"), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"),
+    )
+
+
+#: Micro-batches in which the filter audit reads the documents' files.
+AUDIT_BATCHES = 4
+#: Documents for each group of texts in the audit's state.
+DOCUMENTS_PER_GROUP = 20_000
+
+
+def filter_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five text filters removes in every order, for every language."""
+    docs = _table(spark, root, "documents")
+    files = max(1, -(-len(docs.inputFiles()) // AUDIT_BATCHES))
+    stream = spark.readStream.schema(docs.schema).option("maxFilesPerTrigger", files).parquet(f"{root}/documents.parquet")
+    groups = docs.count() // DOCUMENTS_PER_GROUP + 32
+    return filter_audit.filter_orders(filter_audit.failure_counters(stream, _table(spark, root, "labels"), groups))
