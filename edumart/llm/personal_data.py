@@ -76,7 +76,7 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 _TOKEN = re.compile(r"[A-Za-z]+|[0-9]+|[^\sA-Za-z0-9]")
 # Where a span can be: seven digits close together, four dotted numbers, or an at-sign, also in words.
 _ANCHOR = re.compile(
-    r"[0-9](?:\W{0,3}[0-9]){6,}|[0-9]+(?:\W{1,3}[0-9]+){3}|@|[(\[{]\s*at\s*[)\]}]|\sat\s+[A-Za-z0-9-]+\s+dot\s", re.IGNORECASE
+    r"[0-9](?:\W{0,3}[0-9]){6,}|[0-9]+(?:\W{1,3}[0-9]+){3}|@|[(\[{]\s*at\s*[)\]}]|\sat\s+[A-Za-z0-9-]+\s*[(\[{]?\s*dot\b", re.IGNORECASE
 )
 _CONTEXT = 40
 
@@ -138,7 +138,9 @@ class Lattice:
                 begin.append(i)
                 end.append(j + 1)
                 possible.append(kinds)
-                features.append((*_shape_features(shape), _bucket(before), _bucket(f"{glued} {after}"), _bucket(f"{after} {low[j + 1][0] if after == 'glued' else ''}")))
+                follows = "" if after == "end" else "." if low[j + 1] == "dot" else low[j + 1][0] if after == "glued" else "word"
+                context = before, f"{glued} {after}", f"{after} {follows}", f"last {low[j] if w.isalpha() else ''}"
+                features.append((*_shape_features(shape), *map(_bucket, context)))
         self.begin, self.end = np.array(begin, int), np.array(end, int)
         self.features = np.array(features, int) if features else np.zeros((0, 1), int)
         self.possible = np.array(possible, bool).reshape(len(begin), len(KINDS))
@@ -231,7 +233,7 @@ class _Examples:
         if "dot" in dot:
             at = self.pick(at, " at ")
         name = self.pick(self.word(), f"{self.word()}.{self.word()}", f"{self.word()}{self.number(2)}", f"{self.word()}.{self.number(2)}", f"{self.word()}_{self.word()}")
-        host = [self.word() + self.pick("", "", self.number(1)), *([self.word()] if self.rng.random() < 0.3 else []), self.pick("com", "org", "net", "de", "fr", "es", "edu")]
+        host = [self.word() + self.pick("", "", self.number(1)), *(self.word() for _ in range(self.rng.integers(0, 3))), self.pick("com", "org", "net", "de", "fr", "es", "edu")]
         return name + at + dot.join(host)
 
     def ip(self, top: int = 256) -> str:
