@@ -98,12 +98,15 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     found = personal_data.find_personal_data(docs, personal_data.train(docs))
     plain = F.filter("found", lambda s: ~s["added"])
 
+    def number(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
     return found.select(
         "doc_id",
-        *(F.size(F.filter(plain, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS),
+        *map(number, personal_data.KINDS),
         F.sha2(listed(plain).cast("binary"), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"),
     )
 
@@ -118,6 +121,7 @@ def filter_overlaps(spark: SparkSession, root: str) -> DataFrame:
     """What each of five text filters removes in every order, for every language."""
     docs = _table(spark, root, "documents")
     files = max(1, -(-len(docs.inputFiles()) // AUDIT_BATCHES))
-    stream = spark.readStream.schema(docs.schema).option("maxFilesPerTrigger", files).parquet(f"{root}/documents.parquet")
+    # As a pattern, the path may be a single file as well as a folder.
+    stream = spark.readStream.schema(docs.schema).option("maxFilesPerTrigger", files).parquet(f"{root}/[d]ocuments.parquet")
     groups = docs.count() // DOCUMENTS_PER_GROUP + 32
     return filter_audit.filter_orders(filter_audit.failure_counters(stream, _table(spark, root, "labels"), groups))
