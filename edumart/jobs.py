@@ -8,6 +8,7 @@ DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .model import Model
 from .plans import accounts, checks, history, load, marts, models, network, overlay, quality, sales, staging, worksheets
@@ -521,3 +522,25 @@ def institution_lineage_history(spark: SparkSession, root: str) -> DataFrame:
     return accounts.institution_lineage_history(
         raw.table("institution_successions"), raw.institutions, institution_enrollment_history(spark, root)
     )
+
+
+# ------------------------------------------------------------ workbook feeds
+def _landed_workbooks(spark: SparkSession, root: str) -> str:
+    landing = table_dir(spark, "workbooks")
+    load.land_workbook_feeds(spark, spark.read.parquet(f"{root}/workbook_files.parquet"), landing)
+    return landing
+
+
+def workbook_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Land the delivered registry and quality workbooks; returns the rows of both landing tables."""
+    landing = _landed_workbooks(spark, root)
+    registry, quality = (load.read_sheet_rows(spark, landing, feed).withColumn("feed", F.lit(feed)) for feed in load.WORKBOOK_FEEDS)
+    both = registry.unionByName(quality, allowMissingColumns=True).drop("exported_at", "sheet_row")
+    return both.select("feed", "file_name", *[c for c in both.columns if c not in ("feed", "file_name", "inserted_at")], "inserted_at")
+
+
+def trace_sheet_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The delivered workbook and sheet row behind every registry and quality value of the institution mart."""
+    landing = _landed_workbooks(spark, root)
+    registry, quality = (load.read_sheet_rows(spark, landing, feed) for feed in load.WORKBOOK_FEEDS)
+    return checks.trace_sheet_rows(Model(spark, root).raw.institutions, registry, quality)

@@ -10,12 +10,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import active_contract_flag, key_text, normalize_tax_id, tax_id_join_key
-from ..schemas import ACTIVE_CONTRACT_STATUSES, CURRENT_YEAR, KEYS
+from ..schemas import ACTIVE_CONTRACT_STATUSES, CURRENT_YEAR, KEYS, mart_years
 from .marts import with_model
 from .staging import CURRENT_REGISTRY_CTE
 
@@ -163,6 +163,27 @@ def trace_rows(selected: DataFrame, raw_tables: Mapping[str, DataFrame]) -> Data
     return trace_mart_rows(keyed, raw_tables, year=None, status="_selected")
 
 
+def trace_sheet_rows(
+    institutions: DataFrame, registry_rows: DataFrame, quality_rows: DataFrame, current_year: str = CURRENT_YEAR
+) -> DataFrame:
+    """The delivered files and sheet rows behind every institution and year of the mart.
+
+    ``registry_rows`` and ``quality_rows`` are landed from workbooks, with file_name, exported_at and sheet_row.
+    The current year takes its registry values from the institution's newest export (from all that tie),
+    and every year its quality index from that year's edition.  A file delivered twice counts once.
+    """
+    places = ["file_name", "exported_at", "sheet_row"]
+    keys = institutions.where(F.col("nu_ano_censo").isin(*mart_years(current_year))).select(*KEYS).distinct()
+    newest = F.max("exported_at").over(Window.partitionBy("cod_ies"))
+    current = (
+        registry_rows.select("cod_ies", *places).distinct().withColumn("newest", newest)
+        .where("exported_at = newest").select("cod_ies", F.lit(current_year).alias("nu_ano_censo"), *places)
+    )
+    editions = quality_rows.select("cod_ies", F.col("ano_igc").alias("nu_ano_censo"), *places).distinct()
+    supplied = current.withColumn("feed", F.lit("registry")).union(editions.withColumn("feed", F.lit("quality")))
+    return keys.join(supplied, KEYS).select(*KEYS, "feed", *places)
+
+
 def snapshot_ties(registry: DataFrame) -> DataFrame:
     """Institutions whose newest registry snapshots tie (NULL times tie with each other)."""
     newest = registry.groupBy("cod_ies").agg(F.max("inserted_at").alias("newest_at"))

@@ -25,10 +25,11 @@ from ..schemas import (
     REGISTRY_SCHEMA,
     mart_years,
 )
+from ..session import shared_dir
 from ..sources.files import read_yearly_editions, validate_landing
-from ..sources.publish import complete_release, publish, read_published, start_release
+from ..sources.publish import complete_release, publish, read_published, start_release, write_table
 from ..sources.tables import Inputs
-from ..sources.workbooks import read_workbooks
+from ..sources.workbooks import read_workbooks, split_records, workbook_files
 from . import marts, overlay, staging
 
 
@@ -71,7 +72,7 @@ def refresh_domain(
 ) -> LoadResult:
     """Load every edition of one domain into its typed landing table, replacing it.
 
-    Editions are CSV, Parquet or ``.xlsx`` workbooks (``fmt``), stacked by
+    Editions are CSV, Parquet or ``.xlsx`` workbooks (``fmt``; see ``refresh_from_workbooks``), stacked by
     column name; given as a mapping of year to path, an edition without its year
     column gets it from the key; the domain's key columns are required before
     anything is written (other declared columns missing from every edition are NULL), rows whose values fail their type go to ``<table>_rejected``,
@@ -82,16 +83,10 @@ def refresh_domain(
     """
     d = DOMAINS[domain]
     if fmt == "xlsx":
-        stacked = read_workbooks(
-            spark,
-            list(editions.values()) if isinstance(editions, Mapping) else list(editions),
-            [f.name for f in d.schema.fields],
-            date_columns=[f.name for f in d.schema.fields if isinstance(f.dataType, T.DateType)],
-            timestamp_columns=[f.name for f in d.schema.fields if isinstance(f.dataType, T.TimestampType)],
-        ).drop("source_file")
-    else:
-        year_col = d.partition_by[0] if d.partition_by and isinstance(editions, Mapping) else None
-        stacked = read_yearly_editions(spark, editions, fmt, year_col=year_col, options=options)
+        paths = list(editions.values()) if isinstance(editions, Mapping) else list(editions)
+        return refresh_from_workbooks(spark, domain, workbook_files(spark, paths), landing_root, own_times=True)
+    year_col = d.partition_by[0] if d.partition_by and isinstance(editions, Mapping) else None
+    stacked = read_yearly_editions(spark, editions, fmt, year_col=year_col, options=options)
     if "inserted_at" not in stacked.columns:
         stamp = loaded_at or dt.datetime.now(dt.timezone.utc)
         stacked = stacked.withColumn("inserted_at", F.lit(stamp).cast("timestamp"))
@@ -102,6 +97,57 @@ def refresh_domain(
     return LoadResult(d.table, clean_path, rejected_path)
 
 
+def refresh_from_workbooks(
+    spark: SparkSession, domain: str, files: DataFrame, landing_root: str, own_times: bool = False
+) -> LoadResult:
+    """Load one domain from delivered workbooks (file_name, exported_at, content), replacing its landing table.
+
+    Every landed row carries its ``file_name``, ``exported_at`` and ``sheet_row``.  It was inserted at the file's
+    export time or, with ``own_times``, at the time in its own inserted_at column.  Rows that don't fit go to
+    ``<table>_rejected`` with their row number and column, unreadable files to ``<table>_rejected_files`` with the reason.
+    """
+    d, root = DOMAINS[domain], landing_root.rstrip("/")
+    schema = d.schema if own_times else T.StructType([f for f in d.schema.fields if f.name != "inserted_at"])
+    shared_dir(spark)
+    clean, rejected, unreadable = split_records(read_workbooks(files, schema).checkpoint())
+    if not own_times:
+        clean = clean.withColumn("inserted_at", F.col("exported_at"))
+    publish(unreadable, f"{root}/{d.table}_rejected_files")
+    rejected_path = publish(rejected, f"{root}/{d.table}_rejected")
+    places = ["file_name", "exported_at", "sheet_row"]
+    clean_path = publish(clean.select(*[f.name for f in d.schema.fields], *places), f"{root}/{d.table}", d.partition_by)
+    return LoadResult(d.table, clean_path, rejected_path)
+
+
+#: The domains that arrive as workbooks.
+WORKBOOK_FEEDS = ("registry", "quality")
+
+
+def land_workbook_feeds(spark: SparkSession, files: DataFrame, landing_root: str) -> None:
+    """Load every workbook feed of ``files`` (feed, file_name, exported_at, content) into its own landing table.
+
+    Files of any other feed go to ``unknown_feed_files``.  A feed that fails leaves its own table and the other
+    feed's as they are or as they become; its error is raised once all feeds have run.
+    """
+    unknown = files.where(~F.coalesce(F.col("feed").isin(*WORKBOOK_FEEDS), F.lit(False)))
+    publish(unknown.select("feed", "file_name", "exported_at"), f"{landing_root.rstrip('/')}/unknown_feed_files")
+    failures = []
+    for feed in WORKBOOK_FEEDS:
+        try:
+            refresh_from_workbooks(spark, feed, files.where(F.col("feed") == feed), landing_root)
+        except Exception as failure:
+            failures.append(failure)
+    if failures:
+        raise ExceptionGroup("workbook feeds failed", failures)
+
+
+def read_sheet_rows(spark: SparkSession, landing_root: str, domain: str) -> DataFrame:
+    """A landing table that was loaded from workbooks, with the file and sheet row of each row."""
+    d = DOMAINS[domain]
+    places = T.StructType.fromDDL("file_name string, exported_at timestamp, sheet_row long")
+    return read_published(spark, f"{landing_root.rstrip('/')}/{d.table}", T.StructType([*d.schema.fields, *places.fields]))
+
+
 def read_landing(spark: SparkSession, landing_root: str, domain: str) -> DataFrame:
     """Current version of a domain's landing table, with its declared schema."""
     d = DOMAINS[domain]
@@ -165,7 +211,7 @@ def rebuild_curated_layer(
     years = mart_years(current_year)
 
     def put(name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> tuple[str, DataFrame]:
-        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{release}/{name}")
+        write_table(df, f"{release}/{name}", partition_by)
         return name, spark.read.schema(df.schema).parquet(f"{release}/{name}").select(*df.columns)
 
     def run_all(tasks: list[tuple]) -> dict[str, DataFrame]:

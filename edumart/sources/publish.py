@@ -34,13 +34,18 @@ def new_version_name() -> str:
 def publish(df: DataFrame, target: str, partition_by: Sequence[str] | None = None) -> str:
     """Write ``df`` as a new version of the table at ``target`` and return the version path."""
     path = f"{target.rstrip('/')}/{new_version_name()}"
-    writer = df.write.mode("errorifexists").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    write_table(df, path, partition_by)
     return path
 
 
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
+    """Write ``df`` as Parquet files of even size, a few per partition value; large values are split over several tasks."""
+    writer = df.write
+    if partition_by:
+        writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    writer.mode("errorifexists").parquet(path)
+
+
 def start_release(target: str) -> str:
     """Folder for several tables that become current together; readers ignore it until it is complete."""
     return f"{target.rstrip('/')}/{new_version_name()}"

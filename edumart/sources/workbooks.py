@@ -1,142 +1,233 @@
-"""Spreadsheet editions: read ``.xlsx`` workbooks as text columns, in parallel across files.
-
-Registry exports and quality-index editions are published as workbooks.  Each
-file is loaded as one binary record and parsed on an executor (``mapInPandas``)
-with the standard library's zip and XML readers, so many workbooks load in
-parallel and nothing passes through the driver.  Cells come out as text, in the
-requested column order, and go through the same validation as CSV editions;
-date cells stored as spreadsheet serial numbers can be turned into ISO dates.
+"""Spreadsheet deliveries: typed rows from ``.xlsx`` workbooks, with every bad cell and file on record.
+
+Registry exports and quality editions are delivered as workbooks.  Each file is one binary record, so
+many are read in parallel.  A sheet is read row by row and handed on in small batches.  A value
+that doesn't fit its column marks its row, and a file that can't be read leaves one record saying why.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import io
+import posixpath
 import re
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from decimal import Decimal
+from typing import NamedTuple
 from xml.etree import ElementTree
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
-_REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
-_CELL_REF = re.compile(r"([A-Z]+)(\d+)")
-# Day zero of spreadsheet serial dates (the 1900 date system).
-_SERIAL_EPOCH = dt.datetime(1899, 12, 30)
-
-
-def _column_index(letters: str) -> int:
-    n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
-    return n - 1
-
-
-def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
-
-
-def _sheet_path(zf: zipfile.ZipFile, sheet: int | str) -> str:
-    if isinstance(sheet, int):
-        return f"xl/worksheets/sheet{sheet}.xml"
-    wb = ElementTree.fromstring(zf.read("xl/workbook.xml"))
-    rels = ElementTree.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-    targets = {r.get("Id"): r.get("Target") for r in rels}
-    for s in wb.iter(f"{{{_NS['m']}}}sheet"):
-        if s.get("name") == sheet:
-            target = targets[s.get(_REL_NS)]
-            return target.lstrip("/") if target.startswith("/") else f"xl/{target}"
-    raise KeyError(f"no sheet named {sheet!r}")
-
-
-def workbook_rows(content: bytes, sheet: int | str = 1) -> list[list[str | None]]:
-    """All rows of one sheet as lists of cell text (None for empty cells)."""
-    zf = zipfile.ZipFile(io.BytesIO(content))
-    shared: list[str] = []
-    if "xl/sharedStrings.xml" in zf.namelist():
-        root = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
-        shared = [_text(si) for si in root.findall("m:si", _NS)]
-    root = ElementTree.fromstring(zf.read(_sheet_path(zf, sheet)))
-    rows = []
-    for row in root.iter(f"{{{_NS['m']}}}row"):
-        cells: dict[int, str | None] = {}
-        for c in row.findall("m:c", _NS):
-            idx = _column_index(_CELL_REF.match(c.get("r")).group(1))
-            kind = c.get("t")
-            v = c.find("m:v", _NS)
-            if kind == "s":
-                value = shared[int(v.text)] if v is not None else None
-            elif kind == "inlineStr":
-                isn = c.find("m:is", _NS)
-                value = _text(isn) if isn is not None else None
-            elif kind == "b":
-                value = None if v is None else ("true" if v.text == "1" else "false")
-            else:
-                value = None if v is None else v.text
-            cells[idx] = value
-        width = max(cells) + 1 if cells else 0
-        rows.append([cells.get(i) for i in range(width)])
-    return rows
-
-
-def _serial_to_iso(text: str | None, with_time: bool) -> str | None:
-    if text is None:
-        return None
-    try:
-        value = float(text)
-    except ValueError:
-        return text
-    moment = _SERIAL_EPOCH + dt.timedelta(days=value)
-    return moment.isoformat() if with_time else moment.date().isoformat()
-
-
-def read_workbooks(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    columns: Sequence[str],
-    sheet: int | str = 1,
-    date_columns: Sequence[str] = (),
-    timestamp_columns: Sequence[str] = (),
-) -> DataFrame:
-    """Read the header-led sheet of every workbook as text columns ``columns``, plus ``source_file``.
-
-    Columns are bound by header name, so workbooks with reordered or extra
-    columns line up; a requested column a workbook lacks is NULL there.  Serial
-    numbers in ``date_columns`` / ``timestamp_columns`` become ISO text.
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_RELATION = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+# Number formats that the file format reserves for dates and times.
+_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+_QUOTED = re.compile(r'"[^"]*"|\\.|\[[^\]]*\]')
+_ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
+_LETTERS = re.compile(r"[A-Z]+")
+_NUMBER = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
+_ISO_DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
+_ROWS_AT_ONCE = 1000
+
+#: What a record says besides the declared columns.
+RECORD_FIELDS = "file_name string, exported_at timestamp, file_digest string, sheet_row long, bad_column string, bad_value string, file_error string"
+
+_ARROW = {
+    T.StringType(): pa.string(), T.LongType(): pa.int64(), T.DoubleType(): pa.float64(), T.DateType(): pa.date32(),
+    T.TimestampType(): pa.timestamp("us", "UTC"), T.BooleanType(): pa.bool_(),
+}
+
+
+class Cell(NamedTuple):
+    """A cell's content: ``kind`` is text, number, date, flag or error."""
+
+    kind: str
+    text: str
+
+
+def _text(node: ElementTree.Element) -> str:
+    """All text of a string item but its phonetic hints."""
+    runs = [node, *node.findall(f"{_MAIN}r")]
+    plain = "".join(t.text or "" for run in runs for t in run.findall(f"{_MAIN}t"))
+    return _ESCAPED.sub(lambda m: chr(int(m[1], 16)), plain)
+
+
+class _Workbook:
+    """The first sheet of a workbook, read row by row."""
+
+    def __init__(self, content: bytes):
+        self.zip = zipfile.ZipFile(io.BytesIO(content))
+        names = set(self.zip.namelist())
+        book = ElementTree.fromstring(self.zip.read("xl/workbook.xml"))
+        settings = book.find(f"{_MAIN}workbookPr")
+        self.first_day = dt.datetime(1904, 1, 1) if settings is not None and settings.get("date1904") in ("1", "true") else dt.datetime(1899, 12, 30)
+        sheet = book.find(f"{_MAIN}sheets/{_MAIN}sheet").get(_RELATION)
+        links = ElementTree.fromstring(self.zip.read("xl/_rels/workbook.xml.rels"))
+        self.sheet = posixpath.normpath(posixpath.join("/xl", next(link.get("Target") for link in links if link.get("Id") == sheet)))[1:]
+        self.shared = [_text(item) for item in self._items("xl/sharedStrings.xml", "si")] if "xl/sharedStrings.xml" in names else []
+        self.date_styles = self._date_styles() if "xl/styles.xml" in names else set()
+
+    def _items(self, part: str, tag: str) -> Iterator[ElementTree.Element]:
+        with self.zip.open(part) as stream:
+            parents: list[ElementTree.Element] = []
+            for event, node in ElementTree.iterparse(stream, ("start", "end")):
+                if event == "start":
+                    parents.append(node)
+                    continue
+                parents.pop()
+                if node.tag == _MAIN + tag:
+                    yield node
+                    parents[-1].remove(node)
+
+    def _date_styles(self) -> set[int]:
+        styles = ElementTree.fromstring(self.zip.read("xl/styles.xml"))
+        dates = set(_DATE_FORMATS)
+        for own in styles.iter(f"{_MAIN}numFmt"):
+            if re.search("[ymdhs]", _QUOTED.sub("", own.get("formatCode", "")), re.IGNORECASE):
+                dates.add(int(own.get("numFmtId")))
+        formats = styles.find(f"{_MAIN}cellXfs")
+        return {i for i, xf in enumerate(formats if formats is not None else ()) if int(xf.get("numFmtId", 0)) in dates}
+
+    def _cell(self, node: ElementTree.Element) -> Cell | None:
+        kind, value = node.get("t", "n"), node.findtext(f"{_MAIN}v")
+        if kind == "inlineStr":
+            inline = node.find(f"{_MAIN}is")
+            return None if inline is None else Cell("text", _text(inline))
+        if value is None or (value == "" and kind != "str"):
+            return None
+        if kind == "s":
+            return Cell("text", self.shared[int(value)])
+        if kind == "n" and int(node.get("s", 0)) in self.date_styles:
+            try:
+                return Cell("date", (self.first_day + dt.timedelta(days=float(value))).isoformat())
+            except (ValueError, OverflowError):
+                return Cell("error", value)
+        return Cell({"str": "text", "n": "number", "d": "date", "b": "flag"}.get(kind, "error"), value)
+
+    def rows(self) -> Iterator[tuple[int, dict[int, Cell]]]:
+        """(number as shown in the sheet, cells by column) of every row that has a cell with content."""
+        last = 0
+        for row in self._items(self.sheet, "row"):
+            last = int(row.get("r", last + 1))
+            cells, column = {}, -1
+            for node in row.findall(f"{_MAIN}c"):
+                place = _LETTERS.match(node.get("r", ""))
+                column = _column(place[0]) if place else column + 1
+                cell = self._cell(node)
+                if cell is not None:
+                    cells[column] = cell
+            if cells:
+                yield last, cells
+
+
+def _column(letters: str) -> int:
+    number = 0
+    for letter in letters:
+        number = 26 * number + ord(letter) - 64
+    return number - 1
+
+
+def typed_value(cell: Cell, target: T.DataType):
+    """The cell as a value of the column's type; ValueError if it isn't one.
+
+    Text columns take text as it is, and whole numbers as their digits.  Number columns take numbers, or text that
+    spells one with a decimal point, if the type can hold it.  Date columns take dates, or text as YYYY-MM-DD.
     """
-    cols = list(columns)
-    out_schema = ", ".join(["source_file string"] + [f"`{c}` string" for c in cols])
-    files = spark.read.format("binaryFile").load(list(paths) if not isinstance(paths, str) else paths)
+    kind, text = cell
+    if isinstance(target, T.StringType):
+        if kind == "text":
+            return text
+        if kind == "number" and (number := Decimal(text)) == number.to_integral_value():
+            return f"{number:.0f}"
+    elif isinstance(target, T.LongType) and kind in ("number", "text") and _NUMBER.fullmatch(text):
+        number = Decimal(text)
+        if abs(number.adjusted()) < 19 and number == number.to_integral_value() and -(2**63) <= number < 2**63:
+            return int(number)
+    elif isinstance(target, T.DoubleType) and kind in ("number", "text") and _NUMBER.fullmatch(text):
+        if abs(number := float(text)) != float("inf"):
+            return number
+    elif isinstance(target, T.DateType) and (kind == "date" or (kind == "text" and _ISO_DATE.fullmatch(text))):
+        return dt.date.fromisoformat(text[:10])
+    elif isinstance(target, T.TimestampType) and kind in ("date", "text"):
+        moment = dt.datetime.fromisoformat(text)
+        return moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc)
+    elif isinstance(target, T.BooleanType) and kind == "flag":
+        return text == "1"
+    raise ValueError(text)
+
+
+def _records(content: bytes, schema: T.StructType, key: str) -> Iterator[dict]:
+    """A record for every row of a workbook's sheet below its header; raises where the file can't be read."""
+    rows = _Workbook(content).rows()
+    _, header = next(rows, (0, {}))
+    places: dict[str, int] = {}
+    for column, cell in sorted(header.items()):
+        places.setdefault(cell.text.strip().lower(), column)
+    if key not in places:
+        raise ValueError(f"no column {key}")
+    for number, cells in rows:
+        record = {"sheet_row": number}
+        for field in schema.fields:
+            cell = cells.get(places.get(field.name.lower(), -1))
+            try:
+                record[field.name] = None if cell is None else typed_value(cell, field.dataType)
+            except (ValueError, ArithmeticError):
+                record |= {"bad_column": field.name, "bad_value": cell.text}
+                break
+        if "bad_column" not in record and record[key] is None:
+            record["bad_column"] = key
+        yield record
+
+
+def read_workbooks(files: DataFrame, schema: T.StructType, key: str = "cod_ies") -> DataFrame:
+    """One record per row of the first sheet of every workbook in ``files`` (file_name, exported_at, content).
+
+    Columns are found by the names in the first row, whatever their order, case and outer spaces; of two with one
+    name the first counts.  Others are ignored, and absent ones are NULL.  Besides the columns of ``schema``, a record has
+    ``RECORD_FIELDS``: its file and ``sheet_row``, the row's number in the sheet.  ``bad_column`` names the first
+    column whose value doesn't fit, or ``key`` where that is empty.  Blank rows are skipped.  A file that can't be read
+    to its end, or has no column ``key``, leaves a record with ``file_error``; rows before the fault may be there too.
+    """
+    fields = T.StructType.fromDDL(RECORD_FIELDS)
+    fields = T.StructType([*fields.fields, *schema.fields])
+    layout = pa.schema([(f.name, _ARROW[f.dataType]) for f in fields])
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                rows = workbook_rows(bytes(content), sheet)
-                if not rows:
-                    continue
-                header = [(h or "").strip() for h in rows[0]]
-                pos = {h: i for i, h in enumerate(header)}
-                records = []
-                for r in rows[1:]:
-                    if not any(v not in (None, "") for v in r):
-                        continue
-                    rec = {"source_file": path}
-                    for c in cols:
-                        v = r[pos[c]] if c in pos and pos[c] < len(r) else None
-                        if c in date_columns:
-                            v = _serial_to_iso(v, False)
-                        elif c in timestamp_columns:
-                            v = _serial_to_iso(v, True)
-                        rec[c] = v
-                    records.append(rec)
-                if records:
-                    yield pd.DataFrame.from_records(records, columns=["source_file", *cols])
-
-    return files.select("path", "content").mapInPandas(parse, out_schema)
-
-
-def read_spreadsheets(spark: SparkSession, glob: str, columns: Sequence[str], sheet: int | str = 1) -> DataFrame:
-    """Every workbook matching ``glob`` as text columns (see :func:`read_workbooks`)."""
-    return read_workbooks(spark, glob, columns, sheet)
+            for i in range(batch.num_rows):
+                name, exported, content = (batch.column(c)[i].as_py() for c in range(3))
+                file = {"file_name": name, "exported_at": exported, "file_digest": hashlib.md5(content or b"").hexdigest()}
+                held = []
+                try:
+                    for record in _records(content or b"", schema, key):
+                        held.append(file | record)
+                        if len(held) == _ROWS_AT_ONCE:
+                            yield pa.RecordBatch.from_pylist(held, layout)
+                            held = []
+                # A damaged file can fail in any of its layers: archive, compression, markup or structure.
+                except Exception as fault:
+                    held.append(file | {"file_error": f"{type(fault).__name__}: {fault}"})
+                if held:
+                    yield pa.RecordBatch.from_pylist(held, layout)
+
+    return files.select("file_name", "exported_at", "content").mapInArrow(read, fields)
+
+
+def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(clean rows, rejected rows, rejected files) of ``read_workbooks``; a rejected file keeps no row at all."""
+    errors = records.where("file_error IS NOT NULL")
+    whole = records.where("file_error IS NULL").join(errors.select("file_digest").distinct(), "file_digest", "left_anti")
+    clean = whole.where("bad_column IS NULL").drop("file_digest", "bad_column", "bad_value", "file_error")
+    rejected = whole.where("bad_column IS NOT NULL").select("file_name", "exported_at", "sheet_row", "bad_column", "bad_value")
+    return clean, rejected, errors.select("file_name", "exported_at", "file_error")
+
+
+def workbook_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Workbooks in storage as (file_name, exported_at, content); ``exported_at`` is the time of the last change."""
+    files = spark.read.format("binaryFile").load(paths)
+    return files.select(F.col("path").alias("file_name"), F.col("modificationTime").alias("exported_at"), "content")
