@@ -38,15 +38,21 @@ def list_edition_files(spark: SparkSession, folder: str, suffix: str) -> list[st
     return sorted(st.getPath().toString() for st in fs.listStatus(root) if st.getPath().getName().endswith(suffix))
 
 
-def read_edition(spark: SparkSession, path: str, fmt: str = "csv", options: Mapping[str, str] | None = None) -> DataFrame:
-    """One edition file: CSV as all-string columns (never inferred), Parquet as stored."""
+def read_edition(
+    spark: SparkSession, path: str | Sequence[str], fmt: str = "csv", options: Mapping[str, str] | None = None, schema: T.StructType | None = None
+) -> DataFrame:
+    """One edition file: CSV as all-string columns (never inferred), Parquet as stored.  Files of one ``schema`` can be read together."""
     if fmt == "csv":
         opts = dict(CSV_TEXT_OPTIONS)
         opts.update(options or {})
-        return spark.read.options(**opts).csv(path)
-    if fmt == "parquet":
-        return spark.read.parquet(path)
-    raise ValueError(f"unsupported edition format {fmt!r}")
+        reader = spark.read.options(**opts)
+    elif fmt == "parquet":
+        reader = spark.read
+    else:
+        raise ValueError(f"unsupported edition format {fmt!r}")
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.format(fmt).load(path if isinstance(path, str) else list(path))
 
 
 def read_yearly_editions(

@@ -16,8 +16,11 @@ attempt's, and both fold rules (max, newest snapshot) ignore duplicates.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +29,9 @@ from ..functions.columns import active_contract_flag, classify_status, normalize
 from ..operators.relational import latest_snapshot
 from ..plans.staging import REGISTRY_TIE_BREAKERS
 from ..schemas import CONTRACTS_SCHEMA, COURSE_SCHEMA, REGISTRY_SCHEMA
-from ..sources.files import validate_landing
+from ..sources.files import read_edition, validate_landing
+from ..sources.publish import complete_release, write_table
+from ..sources.tables import path_exists
 
 
 def _append_updates(target: str):
@@ -36,8 +41,8 @@ def _append_updates(target: str):
     return write
 
 
-def _list_committed(spark: SparkSession, folder: str, prefix: str) -> list[tuple[int, str]]:
-    """(batch id, path) of committed sub-folders named ``<prefix><id>-<suffix>`` under ``folder``."""
+def _list_committed(spark: SparkSession, folder: str, prefix: str, only: int | None = None) -> list[tuple[int, str]]:
+    """(batch id, path) of committed sub-folders named ``<prefix><id>-<suffix>`` under ``folder``, or those of one id."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(folder)
@@ -47,7 +52,7 @@ def _list_committed(spark: SparkSession, folder: str, prefix: str) -> list[tuple
     found = []
     for st in fs.listStatus(root):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(prefix):
+        if st.isDirectory() and name.startswith(prefix if only is None else f"{prefix}{only:012d}-"):
             marker = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
             if fs.exists(marker):
                 found.append((int(name[len(prefix):].split("-")[0]), st.getPath().toString()))
@@ -93,18 +98,12 @@ def _start(
     df: DataFrame,
     checkpoint: str,
     available_now: bool,
-    foreach_batch=None,
-    path: str | None = None,
+    foreach_batch,
     output_mode: str = "append",
-    partition_by: tuple[str, ...] = (),
 ) -> StreamingQuery:
     w = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-    if foreach_batch is not None:
-        return w.foreachBatch(foreach_batch).start()
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    return w.format("parquet").start(path)
+    return w.foreachBatch(foreach_batch).start()
 
 
 # ----------------------------------------------------------- contract status
@@ -196,6 +195,52 @@ def current_registry_table(spark: SparkSession, target: str) -> DataFrame:
 
 
 # ------------------------------------------------------- course edition landing
+_FILES_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+
+def _validated_files(spark: SparkSession, paths: list[str], fmt: str) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Clean and rejected rows of course files, each file read with the types that it stores."""
+    alike: dict[str, tuple[DataFrame, list[str]]] = {}
+    rejected = []
+    for path in paths:
+        try:
+            df = read_edition(spark, path, fmt)
+        except (AnalysisException, Py4JJavaError, SparkRuntimeException) as fault:
+            note = spark.createDataFrame([(path, str(fault)[:1000])], "source_file string, file_error string")
+            rejected.append(note)
+            continue
+        alike.setdefault(df.schema.json(), (df, []))[1].append(path)
+    clean = []
+    for df, same in alike.values():
+        rows = read_edition(spark, same, fmt, schema=df.schema)
+        missing = [c for c in ("nu_ano_censo", "cod_ies", "co_curso") if c not in rows.columns]
+        if missing:
+            text = [F.col(c).cast("string").alias(c) for c in rows.columns]
+            rejected.append(rows.select(*text, F.array(*map(F.lit, missing)).alias("rejected_columns"), F.lit(missing[0]).alias("rejected_column")))
+            continue
+        good, bad = validate_landing(rows, COURSE_SCHEMA, required=())
+        clean.append(good)
+        rejected.append(bad)
+    return clean, rejected
+
+
+def _land_files(landing: str, fmt: str):
+    def land(files: DataFrame, batch_id: int) -> None:
+        spark = files.sparkSession
+        base = landing.rstrip("/")
+        if _list_committed(spark, f"{base}/committed", "b", batch_id):
+            return  # landed before a stop that came ahead of the stream's own progress note
+        batch = f"b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        paths = [r.path for r in files.select("path").collect()]  # at most the files of one trigger
+        for name, frames in zip(("clean", "rejected"), _validated_files(spark, paths, fmt), strict=True):
+            if frames:
+                rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+                write_table(rows, f"{base}/{name}/batch={batch}", ("nu_ano_censo",) if name == "clean" else None)
+        complete_release(spark, f"{base}/committed/{batch}")
+
+    return land
+
+
 def start_course_landing(
     spark: SparkSession,
     source: str,
@@ -203,26 +248,40 @@ def start_course_landing(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-) -> list[StreamingQuery]:
+    fmt: str = "parquet",
+) -> StreamingQuery:
     """Land course edition files once each, partitioned by census year, with a quarantine.
 
-    The file sink commits each micro-batch through its metadata log, so a file is
-    landed exactly once across stops and restarts.  Rows whose values fail their
-    declared type go to ``<landing>_rejected`` through a second query with its own
-    checkpoint.
+    The stream follows the files' names; every micro-batch reads its files with the types that they store and
+    validates each row.  Clean and rejected rows become visible together under the batch's id, so a batch
+    that is tried again after a stop adds nothing.  A file without a key column is rejected as a whole, and one
+    that can't be read leaves its name and the error.
     """
-    reader = spark.readStream.schema(COURSE_SCHEMA)
+    reader = spark.readStream.format("binaryFile").schema(_FILES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    rows = reader.parquet(source)
-    clean, rejected = validate_landing(rows, COURSE_SCHEMA)
+    # Only the names are read; the content column is never loaded.
+    return _start(reader.load(source).select("path"), checkpoint, available_now, _land_files(landing, fmt))
+
+
+def _landed(spark: SparkSession, landing: str, part: str) -> tuple[DataFrameReader, list[str]]:
+    """A reader and the folders of one part's committed batches, each batch once."""
     base = landing.rstrip("/")
-    return [
-        _start(clean, f"{checkpoint.rstrip('/')}/clean", available_now, path=base, partition_by=("nu_ano_censo",)),
-        _start(rejected, f"{checkpoint.rstrip('/')}/rejected", available_now, path=f"{base}_rejected"),
-    ]
+    first: dict[int, str] = {}
+    for batch_id, path in _list_committed(spark, f"{base}/committed", "b"):
+        first.setdefault(batch_id, f"{base}/{part}/batch={path.rsplit('/', 1)[1]}")
+    return spark.read.option("basePath", f"{base}/{part}"), [path for path in first.values() if path_exists(spark, path)]
 
 
 def read_course_landing(spark: SparkSession, landing: str) -> DataFrame:
-    """The landed course table (committed files only), columns in declared order."""
-    return spark.read.schema(COURSE_SCHEMA).parquet(landing).select(*[f.name for f in COURSE_SCHEMA.fields])
+    """The landed course table (committed batches only), columns in declared order."""
+    reader, paths = _landed(spark, landing, "clean")
+    if not paths:
+        return spark.createDataFrame([], COURSE_SCHEMA)
+    return reader.schema(COURSE_SCHEMA).parquet(*paths).select(*[f.name for f in COURSE_SCHEMA.fields])
+
+
+def read_rejected_courses(spark: SparkSession, landing: str) -> DataFrame | None:
+    """Rows and files that the course landing rejected, all values as text; None if there are none."""
+    reader, paths = _landed(spark, landing, "rejected")
+    return reader.option("mergeSchema", "true").parquet(*paths).drop("batch") if paths else None

@@ -69,3 +69,42 @@ def test_course_landing_lands_each_file_once(spark, tmp_path):
     assert out.count() == 5
     assert out.where(F.col("nu_ano_censo").isNull()).count() == 1
     assert out.exceptAll(spark.createDataFrame(rows, COURSE_SCHEMA)).count() == 0
+
+
+def _key_rows(spark, rows, kinds="cod_ies long, co_curso long, nu_ano_censo string, qt_mat string"):
+    return spark.createDataFrame(rows, kinds).coalesce(1)
+
+
+def test_a_badly_typed_course_file_loses_only_its_bad_rows(spark, tmp_path):
+    # Made-up editions: counts as text, one with a decimal comma; one without course ids; one that isn't Parquet at all.
+    src, landing, ck = tmp_path / "src", str(tmp_path / "landing"), str(tmp_path / "ck")
+    _key_rows(spark, [(1, 10, "2024", "7"), (1, 11, "2024", "12,5"), (1, 12, "2023", None)]).write.parquet(str(src / "text"))
+    _key_rows(spark, [(2, 20, "2024", 5)], "cod_ies long, co_curso long, nu_ano_censo string, qt_mat int").write.parquet(str(src / "numbers"))
+    _key_rows(spark, [(3, "2024", "5")], "cod_ies long, nu_ano_censo string, qt_mat string").write.parquet(str(src / "nokey"))
+    (src / "broken").mkdir()
+    (src / "broken" / "part.parquet").write_bytes(b"cut off in transfer")
+    _run(streams.start_course_landing(spark, f"{src}/*", landing, ck, max_files_per_trigger=2))
+    landed = {(r.cod_ies, r.co_curso, r.nu_ano_censo, r.qt_mat) for r in streams.read_course_landing(spark, landing).collect()}
+    assert landed == {(1, 10, "2024", 7), (1, 12, "2023", None), (2, 20, "2024", 5)}
+    rejected = streams.read_rejected_courses(spark, landing).collect()
+    assert {(r.cod_ies, r.rejected_column, r.qt_mat) for r in rejected if r.cod_ies} == {("1", "qt_mat", "12,5"), ("3", "co_curso", "5")}
+    assert [r.source_file.endswith("broken/part.parquet") for r in rejected if r.source_file] == [True]
+
+
+def test_a_batch_that_is_tried_again_adds_nothing(spark, tmp_path):
+    _key_rows(spark, [(1, 10, "2024", "7"), (1, 11, "2024", "x")]).write.parquet(str(tmp_path / "src"))
+    files = spark.read.format("binaryFile").load(str(tmp_path / "src")).select("path")
+    land = streams._land_files(str(tmp_path / "landing"), "parquet")
+    land(files, 0)
+    land(files, 0)
+    assert streams.read_course_landing(spark, str(tmp_path / "landing")).count() == 1
+    assert streams.read_rejected_courses(spark, str(tmp_path / "landing")).count() == 1
+    assert streams.read_course_landing(spark, str(tmp_path / "elsewhere")).count() == 0
+
+
+def test_course_csv_files_stream_in(spark, tmp_path):
+    (tmp_path / "src").mkdir()
+    (tmp_path / "src" / "a.csv").write_text("nu_ano_censo,cod_ies,co_curso,qt_mat\n2024,1,2,3\n2024,x,2,3\n")
+    _run(streams.start_course_landing(spark, str(tmp_path / "src"), str(tmp_path / "landing"), str(tmp_path / "ck"), fmt="csv"))
+    assert [(r.cod_ies, r.qt_mat) for r in streams.read_course_landing(spark, str(tmp_path / "landing")).collect()] == [(1, 3)]
+    assert [r.rejected_column for r in streams.read_rejected_courses(spark, str(tmp_path / "landing")).collect()] == ["cod_ies"]
