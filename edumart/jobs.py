@@ -11,9 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .model import Model
-from .plans import accounts, checks, history, load, marts, models, network, overlay, quality, sales, staging, worksheets
-from .schemas import COURSE_HEADLINE
-from .session import run_dir, table_dir
+from .plans import (
+    accounts,
+    checks,
+    cluster_rules,
+    history,
+    load,
+    marts,
+    models,
+    network,
+    opportunities,
+    overlay,
+    quality,
+    sales,
+    staging,
+    worksheets,
+)
+from .schemas import COURSE_HEADLINE, CURRENT_YEAR
+from .session import run_dir, shared_dir, table_dir
 from .sources.publish import publish, read_published
 
 
@@ -544,3 +559,31 @@ def trace_sheet_rows(spark: SparkSession, root: str) -> DataFrame:
     landing = _landed_workbooks(spark, root)
     registry, quality = (load.read_sheet_rows(spark, landing, feed) for feed in load.WORKBOOK_FEEDS)
     return checks.trace_sheet_rows(Model(spark, root).raw.institutions, registry, quality)
+
+
+# ------------------------------------------------------- past reports and sales openings
+def market_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """Enrollment as the reports at the end of each year gave it, with later revisions."""
+    return history.market_as_known(Model(spark, root).raw.courses)
+
+
+def cluster_rule_search(spark: SparkSession, root: str) -> DataFrame:
+    """The group-cluster rule that fitted the years before each census year best, tested on that year."""
+    shared_dir(spark)
+    return cluster_rules.cluster_rule_search(group_cluster_assignment(spark, root), Model(spark, root).raw.group_clusters)
+
+
+def _current_statuses(spark: SparkSession, root: str) -> DataFrame:
+    raw = Model(spark, root).raw
+    return accounts.statuses_in(raw.institutions, raw.registry, raw.table("contract_terms"), CURRENT_YEAR)
+
+
+def expansion_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Growing courses that active customers don't offer yet in the states where they teach."""
+    return opportunities.expansion_gaps(Model(spark, root).raw.courses, _current_statuses(spark, root))
+
+
+def competing_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The five active customers that compete most with each institution that was never one."""
+    shared_dir(spark)
+    return opportunities.competing_customers(Model(spark, root).raw.courses, _current_statuses(spark, root))

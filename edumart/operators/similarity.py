@@ -73,3 +73,38 @@ def top_k_cosine(vectors: DataFrame, k: int = 5, block_size: int = 2000) -> Data
         .where(F.col("rank") <= k)
         .select("item", "neighbor", "similarity", "rank")
     )
+
+
+def _top_k_shared_block(k: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        sides = [pdf[pdf["_side"] == side] for side in (0, 1)]
+        (left, left_ids), (right, right_ids) = (pd.factorize(side["item"], sort=True) for side in sides)
+        shared = np.zeros((len(left_ids), len(right_ids)))
+        rows, columns = (pd.Series(np.arange(len(side))).groupby(side["dim"].to_numpy()).indices for side in sides)
+        weights = [side["weight"].to_numpy(float) for side in sides]
+        for dim in rows.keys() & columns.keys():
+            i, j = rows[dim], columns[dim]
+            shared[np.ix_(left[i], right[j])] += np.minimum.outer(weights[0][i], weights[1][j])
+        found = []
+        for i, item in enumerate(left_ids):
+            best = np.lexsort((right_ids, -shared[i]))[:k]
+            found += [(item, right_ids[j], shared[i, j]) for j in best if shared[i, j] > 0]
+        return pd.DataFrame(found, columns=["item", "neighbor", "similarity"])
+
+    return run
+
+
+def top_k_shared_weight(items: DataFrame, others: DataFrame, k: int = 5, block_size: int = 2000) -> DataFrame:
+    """For every item the ``k`` others that share most weight with it: the smaller of both weights, summed over all dimensions.
+
+    Both sides hold sparse entries (item long, dim string, weight), each item and dimension once.  Ties go to the
+    smaller neighbour id, and pairs without anything in common don't appear.  As in ``top_k_cosine``, blocks meet
+    blocks, and only each item's top ``k`` leave a block.
+    """
+    n_items, n_others = (max(1, math.ceil(df.select("item").distinct().count() / block_size)) for df in (items, others))
+    block = F.xxhash64("item")
+    left = items.select("item", "dim", "weight", F.pmod(block, F.lit(n_items)).alias("_lb"), F.explode(F.sequence(F.lit(0), F.lit(n_others - 1))).alias("_rb"), F.lit(0).alias("_side"))
+    right = others.select("item", "dim", "weight", F.explode(F.sequence(F.lit(0), F.lit(n_items - 1))).alias("_lb"), F.pmod(block, F.lit(n_others)).alias("_rb"), F.lit(1).alias("_side"))
+    candidates = left.union(right.select(*left.columns)).groupBy("_lb", "_rb").applyInPandas(_top_k_shared_block(k), CANDIDATE_SCHEMA)
+    w = Window.partitionBy("item").orderBy(F.col("similarity").desc(), F.col("neighbor").asc())
+    return candidates.withColumn("rank", F.row_number().over(w).cast("bigint")).where(F.col("rank") <= k)

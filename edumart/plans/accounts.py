@@ -78,6 +78,12 @@ def customer_status_history(census: DataFrame, registry: DataFrame, terms: DataF
     )
 
 
+def statuses_in(census: DataFrame, registry: DataFrame, terms: DataFrame, year: str) -> DataFrame:
+    """(cod_ies, status) of every institution of one census year, on its last day."""
+    ids = _census_years(census.where(F.col("nu_ano_censo") == year)).select("cod_ies")
+    return ids.join(covered_years(terms, registry), "cod_ies", "left").select("cod_ies", status_at_year_end(F.lit(int(year))).alias("status"))
+
+
 def renewal_calendar(
     terms: DataFrame,
     registry: DataFrame,

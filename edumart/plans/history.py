@@ -346,3 +346,55 @@ SELECT nu_ano_censo, sg_uf, CAST(sum(qt_doc_exe) AS BIGINT) AS faculty, CAST(sum
        CAST(sum(qt_doc_ex_mest) AS DOUBLE) / NULLIF(sum(qt_doc_exe), 0) AS master_share
 FROM census_institutions WHERE nu_ano_censo IS NOT NULL GROUP BY 1, 2
 """
+
+
+def market_as_known(courses: DataFrame) -> DataFrame:
+    """Enrollment per institution and census year as the loads known at the end of each calendar year gave it.
+
+    There is one ``as_of`` for every calendar year (UTC) with a load.  Of a course's loads known then, the newest counts,
+    and of equally new ones the largest enrollment.  ``revision`` is the change since the ``as_of`` before.
+    A later load takes the place of an earlier one, so only the differences that it makes are added up over time.
+    """
+    loaded = F.expr("year(date_from_unix_date(CAST(floor(unix_micros(inserted_at) / 86400000000) AS INT)))")
+    keys = ["cod_ies", "nu_ano_censo"]
+    rows = courses.select(*keys, "co_curso", "inserted_at", "qt_mat", loaded.alias("loaded"))
+    load_years = sorted(r.loaded for r in rows.select("loaded").distinct().collect() if r.loaded is not None)  # calendar years
+    newest = F.max(F.struct("inserted_at", "qt_mat"))["qt_mat"]
+    by_load = rows.where("nu_ano_censo IS NOT NULL AND loaded IS NOT NULL").groupBy(*keys, "co_curso", "loaded").agg(newest.alias("mat"))
+    of_course = Window.partitionBy(*keys, "co_curso").orderBy("loaded")
+    changes = (
+        by_load.withColumns({"old": F.lag("mat").over(of_course), "first": F.row_number().over(of_course) == 1})
+        .groupBy(*keys, "loaded")
+        .agg(
+            F.count_if("first").alias("courses"),
+            F.sum(F.coalesce("mat", F.lit(0)) - F.coalesce("old", F.lit(0))).alias("students"),
+            F.sum(F.col("mat").isNotNull().cast("long") - F.col("old").isNotNull().cast("long")).alias("counted"),
+        )
+    )
+    years = F.array(*map(F.lit, load_years)) if load_years else F.array().cast("array<int>")
+    from_first = changes.groupBy(*keys).agg(F.min("loaded").alias("since")).select(*keys, F.explode(F.filter(years, lambda y: y >= F.col("since"))).alias("loaded"))
+    so_far = Window.partitionBy(*keys).orderBy("loaded")
+    known = from_first.join(changes, [*keys, "loaded"], "left").select(
+        *keys, "loaded", F.sum("courses").over(so_far).alias("n_courses"),
+        F.when(F.sum("counted").over(so_far) > 0, F.sum("students").over(so_far)).alias("enrollment"),
+    )
+    return known.select(
+        F.make_date("loaded", F.lit(12), F.lit(31)).alias("as_of"), *keys, "n_courses", "enrollment",
+        (F.col("enrollment") - F.lag("enrollment").over(so_far)).alias("revision"),
+    )
+
+
+MARKET_AS_KNOWN_SQL = """
+WITH ends AS (SELECT DISTINCT make_date(CAST(year(inserted_at AT TIME ZONE 'UTC') AS INT), 12, 31) AS as_of FROM census_courses),
+known AS (
+  SELECT as_of, cod_ies, co_curso, nu_ano_censo, qt_mat
+  FROM census_courses JOIN ends ON CAST(inserted_at AT TIME ZONE 'UTC' AS DATE) <= as_of WHERE nu_ano_censo IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY as_of, cod_ies, co_curso, nu_ano_censo ORDER BY inserted_at DESC, qt_mat DESC NULLS LAST) = 1
+),
+per AS (
+  SELECT as_of, cod_ies, nu_ano_censo, count(*) AS n_courses, CAST(sum(qt_mat) AS BIGINT) AS enrollment FROM known GROUP BY 1, 2, 3
+),
+ordered AS (SELECT as_of, lag(as_of) OVER (ORDER BY as_of) AS before FROM ends)
+SELECT p.as_of, p.cod_ies, p.nu_ano_censo, p.n_courses, p.enrollment, p.enrollment - b.enrollment AS revision
+FROM per p JOIN ordered o USING (as_of)
+LEFT JOIN per b ON b.as_of = o.before AND b.cod_ies = p.cod_ies AND b.nu_ano_censo = p.nu_ano_censo"""

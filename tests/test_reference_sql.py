@@ -4,12 +4,31 @@ import pytest
 
 from edumart import jobs
 from edumart.model import Model
-from edumart.plans import accounts, checks, history, load, marts, models, network, overlay, quality, sales, staging, worksheets
+from edumart.plans import (
+    accounts,
+    checks,
+    cluster_rules,
+    history,
+    load,
+    marts,
+    models,
+    network,
+    opportunities,
+    overlay,
+    quality,
+    sales,
+    staging,
+    worksheets,
+)
 
 from .oracle import assert_same, duck
 
 # (job, reference SQL) pairs; the job name is the query name.
 CASES = [
+    (jobs.market_as_known, history.MARKET_AS_KNOWN_SQL),
+    (jobs.cluster_rule_search, cluster_rules.CLUSTER_RULE_SEARCH_SQL),
+    (jobs.expansion_gaps, opportunities.EXPANSION_GAPS_SQL),
+    (jobs.competing_customers, opportunities.COMPETING_CUSTOMERS_SQL),
     (jobs.stage_institutions, staging.STAGE_INSTITUTIONS_SQL),
     (jobs.stage_courses, staging.STAGE_COURSES_SQL),
     (jobs.institution_quality_index, staging.INSTITUTION_QUALITY_INDEX_SQL),
