@@ -23,6 +23,7 @@ from .plans import (
     opportunities,
     overlay,
     quality,
+    release,
     sales,
     staging,
     worksheets,
@@ -587,3 +588,9 @@ def competing_customers(spark: SparkSession, root: str) -> DataFrame:
     """The five active customers that compete most with each institution that was never one."""
     shared_dir(spark)
     return opportunities.competing_customers(Model(spark, root).raw.courses, _current_statuses(spark, root))
+
+
+def gated_release(spark: SparkSession, root: str) -> DataFrame:
+    """Publish both marts where they keep their contract; returns the verdict on every institution and year."""
+    m = Model(spark, root, newest_loads=True)
+    return release.gated_release(m.market_institutions, m.market_courses, table_dir(spark, "gated"))

@@ -18,20 +18,23 @@ from .sources.tables import Inputs
 class Model:
     """Derived tables of the model for one landing root, as of one current census year."""
 
-    def __init__(self, spark: SparkSession, root: str, current_year: str = CURRENT_YEAR):
+    def __init__(self, spark: SparkSession, root: str, current_year: str = CURRENT_YEAR, newest_loads: bool = False):
+        """With ``newest_loads`` only the newest load of every census row counts."""
         self.spark = spark
         self.root = root
         self.raw = Inputs(spark, root)
+        self.newest_loads = newest_loads
         self.current_year = current_year
         self.years = mart_years(current_year)
 
     @cached_property
     def staged_institutions(self) -> DataFrame:
-        return staging.stage_institutions(self.raw.institutions, self.raw.registry, self.current_year)
+        census = staging.institution_latest_load(self.raw.institutions) if self.newest_loads else self.raw.institutions
+        return staging.stage_institutions(census, self.raw.registry, self.current_year)
 
     @cached_property
     def staged_courses(self) -> DataFrame:
-        return staging.stage_courses(self.raw.courses)
+        return staging.stage_courses(self.course_latest_load if self.newest_loads else self.raw.courses)
 
     @cached_property
     def customer_status(self) -> DataFrame:

@@ -250,10 +250,8 @@ def rebuild_curated_layer(
 
 
 def read_mart(spark: SparkSession, curated_root: str, name: str) -> DataFrame:
-    """One table of the current curated release; census years stay text."""
-    stored = read_published(spark, curated_root, table=name)
-    schema = T.StructType([T.StructField(f.name, T.StringType() if f.name == "nu_ano_censo" else f.dataType) for f in stored.schema.fields])
-    return read_published(spark, curated_root, schema, table=name)
+    """One table of the current curated release, as it was written."""
+    return read_published(spark, curated_root, table=name)
 
 
 class LandedTables(Inputs):

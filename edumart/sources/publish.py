@@ -10,14 +10,18 @@ task for operations, outside the load.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: The file that describes a written table; Spark's readers skip names that begin with an underscore.
+MANIFEST = "_manifest.json"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -39,11 +43,42 @@ def publish(df: DataFrame, target: str, partition_by: Sequence[str] | None = Non
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
-    """Write ``df`` as Parquet files of even size, a few per partition value; large values are split over several tasks."""
-    writer = df.write
-    if partition_by:
-        writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    """Write ``df`` as Parquet files of even size, a few per partition value; large values are split over several tasks.
+
+    A manifest beside the files notes the schema, the number of rows and the range of the partition columns, all
+    counted while writing.  Readers take the schema from it and needn't open any data file to plan a query.
+    """
+    spark, keys = df.sparkSession, list(partition_by or ())
+    written = Observation()
+    ranges = [f(c).cast("string").alias(f"{name}_{c}") for c in keys for name, f in (("first", F.min), ("last", F.max))]
+    writer = df.observe(written, F.count(F.lit(1)).alias("n_rows"), *ranges)
+    writer = writer.hint("rebalance", *keys).write.partitionBy(*keys) if keys else writer.write
     writer.mode("errorifexists").parquet(path)
+    fs, place = _fs(spark, f"{path}/{MANIFEST}")
+    stream = fs.create(place)
+    stream.write(bytearray(json.dumps({"schema": df.schema.jsonValue(), **written.get}).encode()))
+    stream.close()
+
+
+def read_manifest(spark: SparkSession, path: str) -> dict | None:
+    """The manifest of a written table, or None if it has none."""
+    fs, place = _fs(spark, f"{path}/{MANIFEST}")
+    if not fs.exists(place):
+        return None
+    stream = fs.open(place)
+    text = bytes(stream.readAllBytes()).decode()
+    stream.close()
+    return json.loads(text)
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """A written table with its stored schema, or the columns of ``schema``; partition columns keep their types."""
+    if schema is None:
+        manifest = read_manifest(spark, path)
+        if manifest is None:
+            return spark.read.parquet(path)
+        schema = T.StructType.fromJson(manifest["schema"])
+    return spark.read.schema(schema).parquet(path).select(*[F.col(f.name) for f in schema.fields])
 
 
 def start_release(target: str) -> str:
@@ -79,17 +114,14 @@ def read_published(
     """Read the current version of a published table, columns in ``schema`` order when given.
 
     ``table`` names one table of a release that holds several.
-    Partition columns come back with the declared type (a year partition would
-    otherwise be read back as an integer).
+    Partition columns come back with the declared type.
     """
     path = current_version(spark, target)
     if path is None:
         raise FileNotFoundError(f"no published version under {target}")
     if table is not None:
         path = f"{path}/{table}"
-    if schema is None:
-        return spark.read.parquet(path)
-    return spark.read.schema(schema).parquet(path).select(*[F.col(f.name) for f in schema.fields])
+    return read_table(spark, path, schema)
 
 
 def truncate_and_load(

@@ -16,6 +16,7 @@ from edumart.plans import (
     opportunities,
     overlay,
     quality,
+    release,
     sales,
     staging,
     worksheets,
@@ -25,6 +26,7 @@ from .oracle import assert_same, duck
 
 # (job, reference SQL) pairs; the job name is the query name.
 CASES = [
+    (jobs.gated_release, release.GATED_RELEASE_SQL),
     (jobs.market_as_known, history.MARKET_AS_KNOWN_SQL),
     (jobs.cluster_rule_search, cluster_rules.CLUSTER_RULE_SEARCH_SQL),
     (jobs.expansion_gaps, opportunities.EXPANSION_GAPS_SQL),
