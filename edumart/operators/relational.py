@@ -39,6 +39,19 @@ def latest_snapshot(
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def newest_rows(df: DataFrame, keys: Sequence[str], order_by: str = "inserted_at") -> DataFrame:
+    """Keep one whole row per key, the newest by ``order_by``, of a wide table that is read from files.
+
+    The pick sorts keys, times and row positions only.  The few rows that lose are then taken out of the table by their
+    position, so rows with many columns are neither sorted nor, while the losers are few enough to be broadcast,
+    shuffled.  NULL times are the oldest; of equally new rows any one stays, and retries keep the same.
+    """
+    placed = df.withColumns({"_file": F.xxhash64("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
+    newest_first = Window.partitionBy(*keys).orderBy(F.col(order_by).desc_nulls_last(), "_file", "_row")
+    losers = placed.select(*keys, order_by, "_file", "_row").withColumn("_rn", F.row_number().over(newest_first)).where("_rn > 1")
+    return placed.join(losers.select("_file", "_row"), ["_file", "_row"], "left_anti").select(*df.columns)
+
+
 def union_editions(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack yearly editions by column name; a column missing from an edition is NULL there.
 
@@ -204,8 +217,23 @@ def drill_courses(institutions: DataFrame, courses: DataFrame, attrs: Sequence[s
     institution metric is carried, so course measures are never multiplied into
     institution totals.
     """
-    chosen = institutions.select(*keys, *attrs)
-    return courses.join(chosen, list(keys), "inner")
+    return split_join(courses, institutions.select(*keys, *attrs), list(keys), spread_by="co_curso")
+
+
+def split_join(facts: DataFrame, lookup: DataFrame, keys: list[str], spread_by: str, share: float = 0.01, parts: int = 16) -> DataFrame:
+    """Inner join in which no task gets all rows of a key that holds more than ``share`` of ``facts``.
+
+    The rows of such keys are spread over ``parts`` tasks by ``spread_by``, and only their few lookup rows are
+    repeated for each.  There are at most ``1 / share`` such keys, so their list is small at any scale.
+    """
+    shares = facts.select(*keys).dropna().groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    limit = shares.agg((F.sum("_n") * share).alias("_limit")).first()["_limit"]
+    hot = F.broadcast(shares.where(F.col("_n") > F.lit(limit)).select(*keys, F.lit(True).alias("_hot")))
+    bucket = F.when(F.col("_hot"), F.pmod(F.xxhash64(spread_by), F.lit(parts))).otherwise(0).cast("int")
+    buckets = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
+    left = facts.join(hot, keys, "left").withColumn("_part", bucket).drop("_hot")
+    right = lookup.join(hot, keys, "left").withColumn("_part", F.explode(buckets)).drop("_hot")
+    return left.join(right, [*keys, "_part"]).drop("_part")
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.relational import latest_snapshot, lookup_join
+from ..operators.relational import latest_snapshot, lookup_join, newest_rows
 from ..schemas import (
     COURSE_COLUMNS,
     COURSE_HEADLINE,
@@ -73,17 +73,15 @@ def institution_quality_index(raw: DataFrame) -> DataFrame:
 def course_latest_load(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Newest load of each (institution, course, census year), NULL year a key of its own.
 
-    Exact repeated rows collapse; different rows sharing the newest load time are
-    resolved deterministically by the other columns.  With ``columns`` only those are
-    read, shuffled and returned besides the key and the load time, and only they break ties:
-    where different rows share the newest load, that may be another of them than with all columns.
+    Exact repeated rows collapse; of different rows sharing the newest load time one stays whole.
+    With ``columns`` only those are read, shuffled and returned besides the key and the load time, and
+    they break ties, so where different rows share the newest load it may be another one.
     """
     keys = ["cod_ies", "co_curso", "nu_ano_censo"]
-    ties = COURSE_TIE_BREAKERS
-    if columns is not None:
-        ties = [c for c in columns if c not in (*keys, "inserted_at")]
-        raw = raw.select(*keys, "inserted_at", *ties)
-    return latest_snapshot(raw, keys, "inserted_at", ties)
+    if columns is None:
+        return newest_rows(raw, keys)
+    ties = [c for c in columns if c not in (*keys, "inserted_at")]
+    return latest_snapshot(raw.select(*keys, "inserted_at", *ties), keys, "inserted_at", ties)
 
 
 def institution_latest_load(raw: DataFrame) -> DataFrame:

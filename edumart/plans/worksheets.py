@@ -28,14 +28,15 @@ def course_totals(courses: DataFrame, by: Sequence[str] = ("tp_modalidade_ensino
 def hierarchy_totals(courses: DataFrame, levels: list[str], measures: tuple[str, ...] = ("qt_ing", "qt_mat", "qt_conc")) -> DataFrame:
     """Per year, measures along a three-level hierarchy with a subtotal at each level.
 
-    ``ROLLUP`` expands each row once per level before the partial aggregate; the
-    ``level`` column (3 = finest, 0 = year total) tells a subtotal from a real
+    Rows are added up at the finest level first, so ``ROLLUP`` repeats only those totals once per level, not every
+    row.  The ``level`` column (3 = finest, 0 = year total) tells a subtotal from a real
     NULL code.  The all-years grand total is dropped.
     """
     n = len(levels)
-    rolled = courses.rollup("nu_ano_censo", *levels).agg(
+    finest = courses.groupBy("nu_ano_censo", *levels).agg(F.count(F.lit(1)).alias("n_rows"), *[F.sum(m).alias(m) for m in measures])
+    rolled = finest.rollup("nu_ano_censo", *levels).agg(
         F.grouping_id().alias("_gid"),
-        F.count(F.lit(1)).alias("n_rows"),
+        F.sum("n_rows").alias("n_rows"),
         *[F.sum(m).alias(m) for m in measures],
     )
     rolled = rolled.where(F.col("_gid") < (1 << n))

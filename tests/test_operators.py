@@ -185,3 +185,22 @@ def test_newest_load_analyses_read_few_course_columns(spark, sf0001):
                 assert len(columns.split(",")) <= 8, (job.__name__, columns)
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def test_hot_keys_are_spread_and_join_alike(spark):
+    from edumart.operators.relational import split_join
+
+    facts = spark.createDataFrame([(1, i) for i in range(500)] + [(k, 0) for k in range(2, 60)] + [(None, 1)], "k long, v long")
+    lookup = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (2, "c"), (99, "d"), (None, "e")], "k long, name string")
+    joined = split_join(facts, lookup, ["k"], spread_by="v")
+    assert joined.columns == ["k", "v", "name"]
+    assert joined.exceptAll(facts.join(lookup, "k")).count() == 0 and joined.count() == 1002
+
+
+def test_newest_rows_keep_whole_rows_of_a_file_table(spark, tmp_path):
+    from edumart.operators.relational import newest_rows
+
+    rows = [(1, 5, "old"), (1, 7, "new"), (1, 7, "new"), (2, None, "only"), (2, None, "only"), (3, None, "none"), (3, 1, "timed"), (None, 1, "x"), (None, 2, "y")]
+    spark.createDataFrame(rows, "k long, t long, text string").repartition(4).write.parquet(str(tmp_path / "t"))
+    table = spark.read.parquet(str(tmp_path / "t"))
+    assert sorted(map(tuple, newest_rows(table, ["k"], "t").collect()), key=str) == sorted([(1, 7, "new"), (2, None, "only"), (3, 1, "timed"), (None, 2, "y")], key=str)

@@ -21,6 +21,7 @@ from edumart.plans import (
     staging,
     worksheets,
 )
+from edumart.schemas import COURSE_HEADLINE
 
 from .oracle import assert_same, duck
 
@@ -121,6 +122,14 @@ def test_matches_reference_sql(spark, job, sql, sf):
     from .conftest import data_root
 
     root = data_root(sf)
+    if job is jobs.course_latest_load and sf == "odd":
+        # Different rows share the newest load there, and each of them is right.
+        newest = f"SELECT DISTINCT {', '.join(COURSE_HEADLINE)} FROM census_courses c WHERE inserted_at = (SELECT max(inserted_at) FROM census_courses b " \
+            "WHERE b.cod_ies = c.cod_ies AND b.co_curso = c.co_curso AND b.nu_ano_censo IS NOT DISTINCT FROM c.nu_ano_censo)"
+        keys = {r[:3]: r for r in map(tuple, job(spark, root).select("cod_ies", "co_curso", "nu_ano_censo", *COURSE_HEADLINE).drop("inserted_at").collect())}
+        valid = duck(root).execute(f"SELECT cod_ies, co_curso, nu_ano_censo, * EXCLUDE (inserted_at) FROM ({newest})").fetchall()
+        assert set(keys.values()) <= set(valid) and set(keys) == {r[:3] for r in valid} and len(keys) == job(spark, root).count()
+        return
     assert_same(job(spark, root), duck(root), sql)
 
 
