@@ -1,6 +1,7 @@
 """Cleaning a document corpus and packing it for training, in five stages.
 
-Each stage is a function of (spark, docs, root) that returns a DataFrame.  ``run``
+Each stage is a function of (spark, docs, root) that returns a DataFrame.  A NULL text is an empty one: it has no
+language and goes in the first stage.  ``run``
 writes every stage's result as Parquet in the shared folder and hands it to the next,
 so a lost executor costs a part of one stage only.
 """
@@ -24,9 +25,23 @@ def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of every group of near copies: the one with the smallest id."""
-    kept = near_dedup.near_duplicate_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept.distinct(), "doc_id").select(*docs.columns).dropDuplicates(["doc_id"])
+    """One document of every group of near copies: the one with the smallest id.
+
+    Only rows that repeat both id and text count as one document.  Different texts that share an id, and texts
+    without an id, are told apart by their hash, and come after all others when a group's document is chosen.
+    """
+    text = F.xxhash64("text")
+    shared = (
+        docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min(text).alias("_first"), F.max(text).alias("_last"))
+        .where("_first <> _last").select("doc_id", "_first")
+    )
+    by_hash = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + (1 << 62)
+    named = docs.join(shared, "doc_id", "left").withColumn(
+        "_name", F.when(F.col("doc_id").isNotNull() & F.coalesce(F.col("_first") == text, F.lit(True)), F.col("doc_id")).otherwise(by_hash)
+    )
+    groups = near_dedup.near_duplicate_groups(named.select(F.col("_name").alias("doc_id"), "text"))
+    kept = groups.where("kept").select(F.col("doc_id").alias("_name")).distinct()
+    return named.join(kept, "_name").dropDuplicates(["_name"]).select(*docs.columns)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
