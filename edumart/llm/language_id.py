@@ -9,7 +9,6 @@ are frozen after training: scoring a text never changes them.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,8 +28,9 @@ DOCUMENTS_PER_LANGUAGE = 4000
 #: The label of texts without any letter.
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _SLICE = 1 << 19
+# Hashes of texts are counted in 2 ** 16 ranges.
+_BIN_BITS = 48
 
 
 def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -131,7 +131,7 @@ class PPMModel:
     def classify(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """The best language of each text and its share of the probability of all languages."""
         labels, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        known = [i for i, t in enumerate(texts) if self.languages and _LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if self.languages and any(map(str.isalpha, t))]
         if known:
             bits = self.code_lengths([texts[i] for i in known])
             best = bits.argmin(axis=1)
@@ -150,10 +150,14 @@ def train(labelled: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANGU
     """
     prepare(labelled.sparkSession)
     rows = labelled.select(F.col("text").cast("string").alias("text"), "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    by_hash = Window.partitionBy("lang").orderBy("h")
+    hashes = rows.select("lang", F.xxhash64("text").alias("h")).distinct().withColumn("bin", F.shiftright("h", _BIN_BITS))
+    # Counts by hash range say where each language's limit lies, so that only the texts around it are ranked.
+    bins = hashes.groupBy("lang", "bin").count()
+    before = F.sum("count").over(Window.partitionBy("lang").orderBy("bin")) - F.col("count")
+    near = bins.withColumn("before", before).where(F.col("before") < documents_per_language).groupBy("lang").agg(F.max("bin").alias("last"))
     picked = (
-        rows.select("lang", F.xxhash64("text").alias("h")).distinct()
-        .withColumn("r", F.row_number().over(by_hash)).where(F.col("r") <= documents_per_language)
+        hashes.join(F.broadcast(near), "lang").where("bin <= last")  # one row per language
+        .withColumn("r", F.row_number().over(Window.partitionBy("lang").orderBy("h"))).where(F.col("r") <= documents_per_language)
         .groupBy("lang").agg(F.max("h").alias("top"))
     )
     counted = (

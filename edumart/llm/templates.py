@@ -52,6 +52,9 @@ _ASIDE_NAMES = re.compile(
     r"sidebar|side|menu|navbar|navigation|nav|breadcrumbs?|footer|comments?|respond|disqus|share|sharing|social|related|popup|modal|widget|search|login)(?:$|[\s_-])",
     re.I,
 )
+# Inside an article only a name that is such a word as a whole says so: "related", but not "related-work".
+_ASIDE_WORDS = re.compile(_ASIDE_NAMES.pattern.replace(r"[\s_-]", r"\s"), re.I)
+_HEADING = re.compile("h[1-6]")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -79,7 +82,7 @@ def _role(outer: str, name: str, names: str) -> str:
     """``article``, ``aside`` or ``open``: what an element and those around it say about a text."""
     if outer == "aside" or name in _ASIDE_ELEMENTS or (name == "header" and outer != "article"):
         return "aside"
-    if names and name not in ("html", "body", "article", "main") and _ASIDE_NAMES.search(names):
+    if names and name not in ("html", "body", "article", "main") and (_ASIDE_WORDS if outer == "article" else _ASIDE_NAMES).search(names):
         return "aside"
     return "article" if name in ("article", "main") or re.search(r"(?:^|\s)main(?:$|\s)", names) else outer
 
@@ -91,7 +94,7 @@ def _names(text: str) -> list[str]:
 def page_tokens(html: str, names: set[str]) -> Iterator[tuple[str, str | int, Element, bool]]:
     """(kind, token, element, in_link) of every tag and text; ``element`` is the one around it.
 
-    Kinds are ``tag`` (inside a line), ``break`` (a tag that ends a block) and ``text``.  Tags are numbers, and
+    Kinds are ``tag`` (inside a line), ``break`` (a tag that ends a block), ``heading`` (one that begins a heading) and ``text``.  Tags are numbers, and
     one that opens an element is the element's place.  Of classes, ids and roles, only ``names`` tell tags apart.  The
     content of scripts, styles and the like is left out.  Elements that are never closed end with the element around
     them, and a page that breaks off ends there.
@@ -107,7 +110,7 @@ def page_tokens(html: str, names: set[str]) -> Iterator[tuple[str, str | int, El
         at, name = found.end(), (found[2] or "").lower()
         if not name:
             continue
-        kind = "tag" if name in _INLINE else "break"
+        kind = "tag" if name in _INLINE else "heading" if _HEADING.fullmatch(name) and not found[1] else "break"
         own = _names(found[3]) if found[3] else []
         label = " ".join([found[1] + name, *(n for n in own if n in names)])
         if found[1] or name not in _CONTAINERS:
@@ -132,12 +135,12 @@ def page_tokens(html: str, names: set[str]) -> Iterator[tuple[str, str | int, El
 
 
 def page_blocks(html: str, names: set[str]) -> Iterator[tuple[str, str | int, Element, int]]:
-    """(kind, token, element, link_chars): every ``tag``, and every block of ``text`` outside of asides.
+    """(kind, token, element, link_chars): every ``tag``, and every block of ``text`` or ``heading`` outside of asides.
 
     A block is the text between tags that end a line, whatever tags lie inside it.
     """
     pieces: list[str] = []
-    around, links = None, 0
+    around, links, block = None, 0, "text"
     for kind, token, element, in_link in page_tokens(html, names):
         if kind == "text":
             if element.role != "aside":
@@ -145,13 +148,13 @@ def page_blocks(html: str, names: set[str]) -> Iterator[tuple[str, str | int, El
                 pieces.append(token)
                 links += len(token) * in_link
             continue
-        if kind == "break" and pieces:
+        if kind != "tag":
             if text := _squeeze("".join(pieces)):
-                yield "text", text, around, min(links, len(text))
-            pieces, links = [], 0
+                yield block, text, around, min(links, len(text))
+            pieces, links, block = [], 0, "heading" if kind == "heading" else "text"
         yield "tag", token, element, 0
     if text := _squeeze("".join(pieces)):
-        yield "text", text, around, min(links, len(text))
+        yield block, text, around, min(links, len(text))
 
 
 def _squeeze(text: str) -> str:
@@ -276,13 +279,15 @@ def _main_blocks(blocks: list[tuple[str, Element, int]], sizes: dict[int, int])
 def main_text(html: str, names: set[str], fixed: set[int], sizes: dict[int, int]) -> str:
     """The text in a page's main slots without the site's fixed texts, block by block.
 
+    A heading that many pages share stays where its element also holds text of the page's own.
     If article elements hold any such text, their slots are the main ones.  Otherwise the usual sizes of the slots decide.
     """
-    blocks = [
-        (token, element, links)
-        for kind, token, element, links in page_blocks(html, names)
-        if kind == "text" and not (fixed and _number(element.area, token) in fixed)
+    found = [
+        (kind, token, element, links, bool(fixed) and _number(element.area, token) in fixed)
+        for kind, token, element, links in page_blocks(html, names) if kind != "tag"
     ]
+    own = {element.place for kind, _, element, _, shared in found if kind == "text" and not shared}
+    blocks = [(token, element, links) for kind, token, element, links, shared in found if not shared or (kind == "heading" and element.place in own)]
     article = _squeeze(entities.unescape(" ".join(text for text, element, _ in blocks if element.role == "article")))
     return article or _squeeze(entities.unescape(" ".join(_main_blocks(blocks, sizes))))
 

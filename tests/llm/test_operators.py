@@ -161,8 +161,8 @@ def test_languages_are_told_apart(spark, sf001):
     model = language_id.train(docs.where("doc_id % 2 = 0"))
     unseen = language_id.identify(docs.where("doc_id % 2 = 1"), model).join(docs.select("doc_id", "lang"), "doc_id")
     assert unseen.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
-    odd = spark.createDataFrame([(1, None), (2, "12 !?"), (3, "the")], "doc_id long, text string")
-    assert {r.doc_id: r.lang_pred == "und" for r in language_id.identify(odd, model).collect()} == {1: True, 2: True, 3: False}
+    odd = spark.createDataFrame([(1, None), (2, "12 !?"), (3, "the"), (4, "½ ² ① Ⅷ"), (5, "日")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred == "und" for r in language_id.identify(odd, model).collect()} == {1: True, 2: True, 3: False, 4: True, 5: False}
     untrained = language_id.train(docs.where("false"))
     assert {r.lang_pred for r in language_id.identify(odd, untrained).collect()} == {"und"}
 
@@ -231,6 +231,18 @@ def test_site_texts_inside_articles_are_left_out(spark):
     assert main_texts(spark, pages | copies) == {i: f"Title {i} Story {i}" for i in pages} | {i: "Title of a copy Story of a copy" for i in copies}
 
 
+def test_articles_keep_common_headings_and_oddly_named_parts(spark):
+    page = "<article><h1>T{0}</h1><h2>Summary</h2><p>a{0}</p><h2>Method</h2><div class='search-tips'>b{0}</div><div id=related-work>c{0}</div><div class=related>x{0}</div></article>"
+    assert main_texts(spark, {i: page.format(i) for i in range(8)}) == {i: f"T{i} Summary a{i} Method b{i} c{i}" for i in range(8)}
+
+
+def test_few_texts_of_each_language_are_picked_by_hash(spark):
+    rows = [(f"{c} {i}", lang) for lang, c in (("a", "xx"), ("b", "yy")) for i in range(300)]
+    few, all_texts = (language_id.train(spark.createDataFrame(rows * 2, "text string, lang string"), n) for n in (1, 1000))
+    assert few.languages == all_texts.languages == ["a", "b"]
+    assert len(few.levels[3].grams) < len(all_texts.levels[3].grams)
+
+
 def test_long_pages_and_large_layouts_dont_empty_others(spark):
     page = '<html><body><div id="post-{0}" class="text postid-{0}"><p>{1}</p></div></body></html>'
     pages = {i: page.format(i, f"short {i}") for i in range(8)} | {8: page.format(8, "long " * 900)}
