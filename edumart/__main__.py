@@ -4,7 +4,8 @@
         edumart/__main__.py whitespace <raw root> <output folder> [--partition-by nu_ano_censo]
     python -m edumart group_view <raw root> --show 20
 
-The result becomes a new version of the table at <output folder> (see
+Sales jobs take another current year (``--year 2023``) and can read the marts that a release published
+(``--marts <folder>``).  The result becomes a new version of the table at <output folder> (see
 ``edumart.sources.publish``); ``--show N`` prints N rows instead of writing.
 """
 
@@ -35,14 +36,19 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("root", help="folder holding one Parquet dataset per raw table")
     parser.add_argument("output", nargs="?", help="table folder to publish the result to")
     parser.add_argument("--partition-by", action="append", default=[], help="partition column of the output")
+    parser.add_argument("--year", help="current census year of a sales job (default: the model's)")
+    parser.add_argument("--marts", help="folder of published marts that a sales job reads instead of building them")
     parser.add_argument("--show", type=int, default=0, help="print this many rows instead of writing")
     args = parser.parse_args(argv)
     if not args.output and not args.show:
         parser.error("give an output folder or --show")
+    options = {name: value for name in ("year", "marts") if (value := getattr(args, name)) is not None}
+    if unknown := options.keys() - inspect.signature(registry[args.job]).parameters.keys():
+        parser.error(f"{args.job} takes no --{' or --'.join(sorted(unknown))}")
 
     spark = SparkSession.builder.appName(f"edumart-{args.job}").getOrCreate()
     apply_recommended_conf(spark)
-    result = registry[args.job](spark, args.root)
+    result = registry[args.job](spark, args.root, **options)
     if args.show:
         result.show(args.show, truncate=False)
     else:

@@ -137,87 +137,90 @@ def group_cluster_assignment(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --------------------------------------------------------------- sales questions
-def _mi_mc(spark: SparkSession, root: str) -> tuple[Model, DataFrame, DataFrame]:
-    m = Model(spark, root)
-    return m, m.market_institutions, m.market_courses
+def _mi_mc(spark: SparkSession, root: str, year: str = CURRENT_YEAR, marts: str | None = None) -> tuple[Model, DataFrame, DataFrame]:
+    """The model of one current year and both marts: as published below ``marts``, or built from the raw tables."""
+    m = Model(spark, root, year)
+    if marts is None:
+        return m, m.market_institutions, m.market_courses
+    return m, *(load.read_mart(spark, marts, name) for name in release.RELEASED)
 
 
-def whitespace(spark: SparkSession, root: str) -> DataFrame:
+def whitespace(spark: SparkSession, root: str, year: str = CURRENT_YEAR, marts: str | None = None) -> DataFrame:
     """Large current institutions that were never customers."""
-    _, mi, mc = _mi_mc(spark, root)
-    return sales.whitespace(mi, mc, min_enrollment=100)
+    _, mi, mc = _mi_mc(spark, root, year, marts)
+    return sales.whitespace(mi, mc, min_enrollment=100, year=year)
 
 
-def renewal_risk(spark: SparkSession, root: str) -> DataFrame:
+def renewal_risk(spark: SparkSession, root: str, year: str = CURRENT_YEAR, marts: str | None = None) -> DataFrame:
     """Lapsed customers (INACTIVE) still operating, with their current enrollment."""
-    _, mi, mc = _mi_mc(spark, root)
-    return sales.renewal_risk(mi, mc)
+    _, mi, mc = _mi_mc(spark, root, year, marts)
+    return sales.renewal_risk(mi, mc, year=year)
 
 
-def group_view(spark: SparkSession, root: str) -> DataFrame:
+def group_view(spark: SparkSession, root: str, year: str = CURRENT_YEAR, marts: str | None = None) -> DataFrame:
     """Per current group: members by status, enrollment, share of it at active customers."""
-    _, mi, mc = _mi_mc(spark, root)
-    return sales.group_view(mi, mc)
+    _, mi, mc = _mi_mc(spark, root, year, marts)
+    return sales.group_view(mi, mc, year=year)
 
 
-def holding_view(spark: SparkSession, root: str) -> DataFrame:
+def holding_view(spark: SparkSession, root: str, year: str = CURRENT_YEAR, marts: str | None = None) -> DataFrame:
     """Group view keyed by controlling legal entity: the normalized, non-blank tax id."""
-    _, mi, mc = _mi_mc(spark, root)
-    return sales.holding_view(mi, mc)
+    _, mi, mc = _mi_mc(spark, root, year, marts)
+    return sales.holding_view(mi, mc, year=year)
 
 
-def cross_sell(spark: SparkSession, root: str) -> DataFrame:
+def cross_sell(spark: SparkSession, root: str, year: str = CURRENT_YEAR, marts: str | None = None) -> DataFrame:
     """Growing courses at current active customers."""
-    _, mi, mc = _mi_mc(spark, root)
-    return sales.cross_sell(mi, mc, min_growth=0.0)
+    _, mi, mc = _mi_mc(spark, root, year, marts)
+    return sales.cross_sell(mi, mc, min_growth=0.0, year=year)
 
 
-def cross_sell_by_modality(spark: SparkSession, root: str) -> DataFrame:
+def cross_sell_by_modality(spark: SparkSession, root: str, year: str = CURRENT_YEAR, marts: str | None = None) -> DataFrame:
     """Growing teaching modalities at current active customers."""
-    _, mi, mc = _mi_mc(spark, root)
-    return sales.cross_sell_by_modality(mi, mc, min_growth=0.0)
+    _, mi, mc = _mi_mc(spark, root, year, marts)
+    return sales.cross_sell_by_modality(mi, mc, min_growth=0.0, year=year)
 
 
-def account_executive_book(spark: SparkSession, root: str) -> DataFrame:
+def account_executive_book(spark: SparkSession, root: str, year: str = CURRENT_YEAR, marts: str | None = None) -> DataFrame:
     """Per owner: groups, current institutions, and how many are active or never customers."""
-    m, mi, _ = _mi_mc(spark, root)
-    return sales.account_executive_book(mi, m.raw.executives)
+    m, mi, _ = _mi_mc(spark, root, year, marts)
+    return sales.account_executive_book(mi, m.raw.executives, year=year)
 
 
-def whitespace_by_state(spark: SparkSession, root: str) -> DataFrame:
+def whitespace_by_state(spark: SparkSession, root: str, year: str = CURRENT_YEAR, marts: str | None = None) -> DataFrame:
     """Whitespace institutions and their enrollment per state of their current mart rows."""
-    _, mi, mc = _mi_mc(spark, root)
-    return sales.whitespace_by_state(mi, mc, min_enrollment=100)
+    _, mi, mc = _mi_mc(spark, root, year, marts)
+    return sales.whitespace_by_state(mi, mc, min_enrollment=100, year=year)
 
 
-def customer_penetration_by_segment(spark: SparkSession, root: str) -> DataFrame:
+def customer_penetration_by_segment(spark: SparkSession, root: str, year: str = CURRENT_YEAR, marts: str | None = None) -> DataFrame:
     """Share of current institutions and enrollment at active customers per state and academic organization."""
-    _, mi, mc = _mi_mc(spark, root)
-    return sales.customer_penetration_by_segment(mi, mc)
+    _, mi, mc = _mi_mc(spark, root, year, marts)
+    return sales.customer_penetration_by_segment(mi, mc, year=year)
 
 
-def municipality_coverage(spark: SparkSession, root: str) -> DataFrame:
+def municipality_coverage(spark: SparkSession, root: str, year: str = CURRENT_YEAR, marts: str | None = None) -> DataFrame:
     """Current institutions, enrollment and active-customer coverage per municipality of offer."""
-    _, mi, mc = _mi_mc(spark, root)
-    return sales.municipality_coverage(mi, mc)
+    _, mi, mc = _mi_mc(spark, root, year, marts)
+    return sales.municipality_coverage(mi, mc, year=year)
 
 
-def financing_dependence(spark: SparkSession, root: str) -> DataFrame:
+def financing_dependence(spark: SparkSession, root: str, year: str = CURRENT_YEAR, marts: str | None = None) -> DataFrame:
     """Share of enrolled students with financing or scholarships per current institution."""
-    _, mi, mc = _mi_mc(spark, root)
-    return sales.financing_dependence(mi, mc)
+    _, mi, mc = _mi_mc(spark, root, year, marts)
+    return sales.financing_dependence(mi, mc, year=year)
 
 
-def new_courses_at_customers(spark: SparkSession, root: str) -> DataFrame:
+def new_courses_at_customers(spark: SparkSession, root: str, year: str = CURRENT_YEAR, marts: str | None = None) -> DataFrame:
     """Courses offered this year and not the year before, at current active customers."""
-    _, mi, mc = _mi_mc(spark, root)
-    return sales.new_courses_at_customers(mi, mc)
+    _, mi, mc = _mi_mc(spark, root, year, marts)
+    return sales.new_courses_at_customers(mi, mc, year=year)
 
 
-def institution_360(spark: SparkSession, root: str) -> DataFrame:
+def institution_360(spark: SparkSession, root: str, year: str = CURRENT_YEAR, marts: str | None = None) -> DataFrame:
     """One account-planning row per current institution."""
-    m, mi, mc = _mi_mc(spark, root)
-    return sales.institution_360(mi, mc, m.raw.quality, m.raw.executives)
+    m, mi, mc = _mi_mc(spark, root, year, marts)
+    return sales.institution_360(mi, mc, m.raw.quality, m.raw.executives, year=year)
 
 
 def top_institutions_by_state(spark: SparkSession, root: str) -> DataFrame:
@@ -431,10 +434,10 @@ def cluster_backtest(spark: SparkSession, root: str) -> DataFrame:
     return overlay.cluster_backtest(assigned, m.raw.group_clusters)
 
 
-def cluster_summary(spark: SparkSession, root: str) -> DataFrame:
+def cluster_summary(spark: SparkSession, root: str, year: str = CURRENT_YEAR, marts: str | None = None) -> DataFrame:
     """Institutions, status counts and enrollment per (group cluster, holding cluster) label pair."""
-    _, mi, mc = _mi_mc(spark, root)
-    return sales.cluster_summary(mi, mc)
+    _, mi, mc = _mi_mc(spark, root, year, marts)
+    return sales.cluster_summary(mi, mc, year=year)
 
 
 def rolling_market_window(spark: SparkSession, root: str) -> DataFrame:
@@ -496,10 +499,10 @@ def group_cluster_drift(spark: SparkSession, root: str) -> DataFrame:
     return overlay.group_cluster_drift(overlay.group_cluster_assignment(m.staged_institutions, m.raw.courses, m.raw.membership))
 
 
-def institution_scorecard(spark: SparkSession, root: str) -> DataFrame:
+def institution_scorecard(spark: SparkSession, root: str, year: str = CURRENT_YEAR, marts: str | None = None) -> DataFrame:
     """One row per current institution against the median of its peers (same state and category)."""
-    m, mi, mc = _mi_mc(spark, root)
-    return sales.institution_scorecard(mi, mc, m.raw.quality)
+    m, mi, mc = _mi_mc(spark, root, year, marts)
+    return sales.institution_scorecard(mi, mc, m.raw.quality, year=year)
 
 
 # -------------------------------------------------------- accounts over time
