@@ -1,9 +1,9 @@
 """Packing tokenized documents into as few fixed-length sequences as possible.
 
 Documents become token pieces of at most one sequence.  Pieces are dealt into shards
-of bounded size.  Each shard is packed best fit first; then a local search exchanges
-or moves pieces between underfull bins so that the sum of squared fills grows and
-bins run empty.  The emptiest bin of every shard is opened again and packed with
+of bounded size.  In each shard they are first laid out one after the other; then a local
+search exchanges or moves pieces between underfull bins so that the sum of squared fills
+grows and bins run empty.  The emptiest bin of every shard is opened again and packed with
 those of other shards.
 """
 
@@ -12,7 +12,6 @@ from __future__ import annotations
 import re
 import struct
 import zlib
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,8 +28,6 @@ from .batches import prepare
 SEQUENCE_TOKENS, END_ID = 4096, 1
 #: Pieces that one shard packs, on average, and shards whose emptiest bins are packed together.
 SHARD_PIECES, SHARDS_TOGETHER = 20_000, 256
-#: Rounds of local search over the underfull bins of a shard.
-SEARCH_ROUNDS = 50
 
 # Words of these characters alone are split as the tokenizer's own pattern splits them.
 _PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
@@ -132,80 +129,91 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, tokens: int = SEQUENCE_TO
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(batches, schema)
 
 
-def best_fit(lengths: list[int], room: int) -> list[list[int]]:
-    """Bins of item numbers: the longest item first, each into the fullest bin that takes it."""
+def next_fit(lengths: list[int], room: int) -> list[list[int]]:
+    """Bins of item numbers, in the given order: an item that doesn't fit the last bin begins a new one."""
     bins: list[list[int]] = []
-    open_bins: dict[int, list[int]] = defaultdict(list)
-    free = 0  # bit r is set while a bin with room r is open
-    for i in sorted(range(len(lengths)), key=lambda i: -lengths[i]):
-        fits = free >> lengths[i]
-        if fits:
-            left = lengths[i] + (fits & -fits).bit_length() - 1
-            b = open_bins[left].pop()
-            if not open_bins[left]:
-                free &= ~(1 << left)
-        else:
-            left, b = room, len(bins)
+    left = 0
+    for i, length in enumerate(lengths):
+        if not bins or length > left:
             bins.append([])
-        bins[b].append(i)
-        left -= lengths[i]
-        if left:
-            open_bins[left].append(b)
-            free |= 1 << left
+            left = room
+        bins[-1].append(i)
+        left -= length
     return bins
 
 
-def local_search(bins: list[list[int]], lengths: list[int], room: int, rounds: int = SEARCH_ROUNDS) -> list[list[int]]:
-    """Fewer bins, where exchanges between underfull ones can empty some.
+def local_search(bins: list[list[int]], lengths: list[int], room: int) -> list[list[int]]:
+    """Fewer bins, by exchanges between underfull ones.
 
-    The emptiest bin gives: it moves a piece, exchanges one for one, or two for one,
-    whenever that makes a fuller bin fuller.  Each step increases the sum of squared
-    fills, so the search ends.
+    From the emptiest bin on, each moves a piece to another bin, exchanges one for one, or two for one.  An exchange
+    must increase the sum of squared fills, so the search ends: when no exchange does, or when no fewer bins could
+    hold the pieces.  Of all exchanges of a bin, one is made that moves much and leaves little room in the other bin.
     """
-    fill = [sum(lengths[i] for i in b) for b in bins]
-    least = -(-sum(fill) // room)
-    full = [b for b, f in zip(bins, fill, strict=True) if f == room]
-    under = sorted(([f, b] for b, f in zip(bins, fill, strict=True) if f < room), key=lambda x: -x[0])
-    for _ in range(rounds):
-        if len(full) + len(under) <= least or len(under) < 2:
-            break
-        giver = under[-1]
+    bins, n = [list(b) for b in bins if b], len(lengths)
+    # What a bin can hand back: one of its pieces or, at the end, nothing.  ``limit`` is the size that would then fit there.
+    back = np.append(np.array(lengths, np.int64), np.zeros(len(bins), np.int64))
+    owner = np.append(np.zeros(n, np.int64), np.arange(len(bins)))
+    space, limit = np.zeros(len(bins), np.int64), np.zeros(len(back), np.int64)
+
+    def note(k: int) -> None:
+        own = [*bins[k], n + k]
+        space[k] = room - back[own].sum()
+        owner[own], limit[own] = k, back[own] + space[k]
+
+    for k in range(len(bins)):
+        note(k)
+    count, least, changed = len(bins), -(-sum(lengths) // room), True
+    while changed and count > least:
         changed = False
-        for taker in under[:-1]:
-            while giver[1] and (step := _exchange(giver[1], taker[1], lengths, room - taker[0])):
-                out, back = step
-                gain = sum(lengths[i] for i in out) - sum(lengths[i] for i in back)
-                giver[1] = [i for i in giver[1] if i not in out] + back
-                taker[1] = [i for i in taker[1] if i not in back] + out
-                giver[0], taker[0], changed = giver[0] - gain, taker[0] + gain, True
-        if not changed:
-            break
-        full += [b for f, b in under if f == room]
-        under = sorted((x for x in under if x[1] and x[0] < room), key=lambda x: -x[0])
-    return full + [b for _, b in under]
-
-
-def _exchange(giver: list[int], taker: list[int], lengths: list[int], space: int) -> tuple[list[int], list[int]] | None:
-    """Pieces to hand over and to take back that fill the taker's space best, if any do."""
-    if not space:
-        return None
-    best, choice = 0, None
-    offers = [([i], lengths[i]) for i in giver]
-    small = sorted(giver, key=lengths.__getitem__)[:30]
-    offers += [([i, j], lengths[i] + lengths[j]) for k, i in enumerate(small) for j in small[:k]]
-    returns = [([], 0), *(([i], lengths[i]) for i in taker)]
-    for out, size in offers:
-        for back, less in returns:
-            if best < size - less <= space:
-                best, choice = size - less, (out, back)
-    return choice
+        for giver in np.argsort(-space, kind="stable").tolist():
+            if count <= least:
+                break
+            while bins[giver] and space[giver]:
+                limit[[*bins[giver], n + giver]] = 0
+                size = _offers(back[bins[giver]], room)[limit]
+                rest = limit - size
+                helps = np.flatnonzero((size > back) & (rest < space[giver]))
+                if not len(helps):
+                    note(giver)
+                    break
+                best = int(helps[(4 * rest[helps] - size[helps] + back[helps]).argmin()])
+                taker, out = int(owner[best]), _pieces_of_size(bins[giver], lengths, int(size[best]))
+                returned = [best] if best < n else []
+                bins[giver] = [i for i in bins[giver] if i not in out] + returned
+                bins[taker] = [i for i in bins[taker] if i not in returned] + out
+                note(giver)
+                note(taker)
+                changed = True
+                count -= not bins[giver]
+    return [b for b in bins if b]
+
+
+def _offers(sizes: np.ndarray, room: int) -> np.ndarray:
+    """For every size up to ``room``, the largest one within it that one or two of the pieces have."""
+    distinct, times = np.unique(sizes, return_counts=True)
+    pairs = np.add.outer(distinct, distinct)
+    np.fill_diagonal(pairs, np.where(times > 1, 2 * distinct, distinct))
+    offers = np.zeros(room + 1, np.int64)
+    for found in (distinct, pairs[pairs <= room]):
+        offers[found] = found
+    return np.maximum.accumulate(offers)
+
+
+def _pieces_of_size(pieces: list[int], lengths: list[int], size: int) -> list[int]:
+    """One or two of the pieces that have this size together."""
+    seen: dict[int, int] = {}
+    for i in pieces:
+        if lengths[i] == size:
+            return [i]
+        seen.setdefault(lengths[i], i)
+    return next([seen[size - lengths[i]], i] for i in pieces if seen.get(size - lengths[i], i) != i)
 
 
 def _pack_shard(tokens: int, reopen: bool):
     def pack(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values(["doc_id", "piece", "start", "length", "ids_crc32"], ignore_index=True)
         lengths = shard["length"].tolist()
-        bins = local_search(best_fit(lengths, tokens), lengths, tokens)
+        bins = local_search(next_fit(lengths, tokens), lengths, tokens)
         bins.sort(key=lambda b: -sum(lengths[i] for i in b))
         order = np.array([i for b in bins for i in b])
         sizes = [len(b) for b in bins]
@@ -225,6 +233,7 @@ def pack_pieces(pieces: DataFrame, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """``pieces`` (doc_id, piece, start, length, ids_crc32) with the sequence and offset of each.
 
     Offsets in a sequence follow each other without gaps from 0.  Sequence ids are unique, not dense.
+    Rows that repeat a piece are pieces of their own.
     """
     prepare(pieces.sparkSession)
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]

@@ -156,6 +156,22 @@ def test_local_search_empties_a_bin():
     assert len(bins) == 2
 
 
+def test_local_search_empties_what_the_first_placement_left():
+    lengths = np.random.default_rng(5).integers(1, 900, 3000).tolist()
+    first = packing.next_fit(lengths, 2048)
+    bins = packing.local_search(first, lengths, 2048)
+    assert sorted(i for b in bins for i in b) == list(range(3000)) and max(sum(lengths[i] for i in b) for b in bins) <= 2048
+    assert len(bins) <= -(-sum(lengths) // 2048) + 1 < len(first) - 50
+    halves = packing.next_fit([1025] * 40, 2048)
+    assert len(packing.local_search(halves, [1025] * 40, 2048)) == 40 and packing.local_search([], [], 2048) == []
+
+
+def test_rows_that_repeat_a_document_are_packed_each(docs):
+    packed = packing.pack_documents(docs.union(docs), TOKENIZER, tokens=1024).collect()
+    assert set(Counter((r.doc_id, r.piece) for r in packed).values()) == {2}
+    assert len({(r.sequence_id, r.offset) for r in packed}) == len(packed)
+
+
 def test_languages_are_told_apart(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     model = language_id.train(docs.where("doc_id % 2 = 0"))
