@@ -3,7 +3,7 @@
 Documents become token pieces of at most one sequence.  Pieces are dealt into shards
 of bounded size.  In each shard they are first laid out one after the other; then a local
 search exchanges or moves pieces between underfull bins so that the sum of squared fills
-grows and bins run empty.  The emptiest bin of every shard is opened again and packed with
+grows and bins run empty.  The emptiest bins of every shard are opened again and packed with
 those of other shards.
 """
 
@@ -26,8 +26,10 @@ from .batches import prepare
 
 #: Tokens in a sequence, and the id that ends each document.
 SEQUENCE_TOKENS, END_ID = 4096, 1
-#: Pieces that one shard packs, on average, and shards whose emptiest bins are packed together.
-SHARD_PIECES, SHARDS_TOGETHER = 20_000, 256
+#: Pieces that one shard packs, on average.
+SHARD_PIECES = 5_000
+#: Each shard's emptiest bins that are opened again, and shards whose bins are then packed together.
+OPEN_BINS, SHARDS_TOGETHER = 4, 64
 
 # Words of these characters alone are split as the tokenizer's own pattern splits them.
 _PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
@@ -146,8 +148,8 @@ def local_search(bins: list[list[int]], lengths: list[int], room: int) -> list[l
     """Fewer bins, by exchanges between underfull ones.
 
     From the emptiest bin on, each moves a piece to another bin, exchanges one for one, or two for one.  An exchange
-    must increase the sum of squared fills, so the search ends: when no exchange does, or when no fewer bins could
-    hold the pieces.  Of all exchanges of a bin, one is made that moves much and leaves little room in the other bin.
+    must increase the sum of squared fills, and the search ends when none does.  Of all exchanges of a bin, one is made
+    that moves much and leaves little room in the other bin.
     """
     bins, n = [list(b) for b in bins if b], len(lengths)
     # What a bin can hand back: one of its pieces or, at the end, nothing.  ``limit`` is the size that would then fit there.
@@ -162,12 +164,10 @@ def local_search(bins: list[list[int]], lengths: list[int], room: int) -> list[l
 
     for k in range(len(bins)):
         note(k)
-    count, least, changed = len(bins), -(-sum(lengths) // room), True
-    while changed and count > least:
+    changed = True
+    while changed:
         changed = False
         for giver in np.argsort(-space, kind="stable").tolist():
-            if count <= least:
-                break
             while bins[giver] and space[giver]:
                 limit[[*bins[giver], n + giver]] = 0
                 size = _offers(back[bins[giver]], room)[limit]
@@ -184,7 +184,6 @@ def local_search(bins: list[list[int]], lengths: list[int], room: int) -> list[l
                 note(giver)
                 note(taker)
                 changed = True
-                count -= not bins[giver]
     return [b for b in bins if b]
 
 
@@ -223,7 +222,7 @@ def _pack_shard(tokens: int, reopen: bool):
         first = np.cumsum([0, *sizes[:-1]])
         out["offset"] = before - np.repeat(before[first], sizes)
         out["sequence_id"] = out["shard"] * (1 << 32) + np.repeat(np.arange(len(bins)), sizes)
-        out["again"] = np.repeat(np.arange(len(bins)) == len(bins) - 1, sizes) & reopen
+        out["again"] = np.repeat(np.arange(len(bins)) >= len(bins) - OPEN_BINS, sizes) & reopen
         return out
 
     return pack
