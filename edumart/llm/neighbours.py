@@ -200,12 +200,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     held = F.array(*[F.lit(sizes.get(p, 0)) for p in range(parts)])
     upto = lambda i: F.aggregate(F.slice("parts", 1, i), F.lit(0), lambda s, p: s + F.get(held, p))
     probed = F.filter("parts", lambda p, i: (i < router.probes) | (upto(i) <= k))
-    blocks, shares = (max(1, -(-count // (parts * size))) for count, size in ((n, BLOCK_ROWS), (asked.count() * router.probes, BLOCK_QUERIES)))
-    own = lambda of: F.pmod(F.xxhash64("vec_id"), F.lit(of)).cast("int")
-    every = lambda of: F.explode(F.sequence(F.lit(0), F.lit(of - 1)))
+    sent = asked.select("vec_id", "vector", F.explode(probed).alias("part")).checkpoint()
+    questions = {r.part: r["count"] for r in sent.groupBy("part").count().collect()}  # one row per part
+    # A part with more vectors or queries than the others is compared in more groups of work.
+    groups_of = lambda counts, size: F.get(F.array(*[F.lit(max(1, -(-counts.get(p, 0) // size))) for p in range(parts)]), F.col("part"))
+    blocks, shares = groups_of(sizes, BLOCK_ROWS), groups_of(questions, BLOCK_QUERIES)
+    own = lambda of: F.pmod(F.xxhash64("vec_id"), of).cast("int")
+    every = lambda of: F.explode(F.sequence(F.lit(0), of - 1))
     key = ["part", "block", "share"]
     candidates = dealt.withColumn("block", own(blocks)).withColumn("share", every(shares))
-    sent = asked.select("vec_id", "vector", F.explode(probed).alias("part")).withColumn("share", own(shares)).withColumn("block", every(blocks))
+    sent = sent.withColumn("share", own(shares)).withColumn("block", every(blocks))
     found = candidates.groupBy(*key).cogroup(sent.groupBy(*key)).applyInPandas(_nearest(k), "query_id long, vec_id long, score double")
     nearest = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

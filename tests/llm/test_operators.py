@@ -217,6 +217,18 @@ def test_nearest_neighbours_against_brute_force(spark):
     assert neighbours.nearest_neighbours(table.where("false"), few).count() == 0
 
 
+def test_a_part_with_most_vectors_is_searched_in_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(1200, 4))
+    x[:1000] *= 1e-3  # most lie together
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    whole = set(map(tuple, neighbours.nearest_neighbours(table, table.where("vec_id % 40 = 0")).collect()))
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 150)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 7)
+    assert set(map(tuple, neighbours.nearest_neighbours(table, table.where("vec_id % 40 = 0")).collect())) == whole
+    assert len(whole) == 300
+
+
 def test_main_text_without_the_sites_template(spark):
     page = "<html><head><title>T{0}</title></head><body><header>Site</header><nav><a href=/>Home</a></nav>{1}<aside>More</aside><footer>&copy; us</footer>"
     story = '<div class="post"><h1>Title {0}</h1><p>Text&nbsp;{0} &amp; <b>m</b>ore{0}<br>line{0}<script>"</p>"</script><p>Follow our site</div><div class="comments">first!</div>'
