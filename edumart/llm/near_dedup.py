@@ -170,7 +170,11 @@ def _pair_table(a: list, b: list) -> pa.RecordBatch:
 
 
 def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each bucket, pairs that connect all its members that may be similar."""
+    """For each bucket, pairs that connect its members that may be similar.
+
+    A member found near an earlier one isn't compared with the rest itself.  So two similar members that were found
+    near different ones can stay apart in this bucket; then another bucket that both share must connect them.
+    """
     goal = SIMILARITY_PERCENT / 100
     least = goal - ESTIMATE_ERRORS * (goal * (1 - goal) / REGISTERS) ** 0.5
     for table in sorted_groups(batches, ["bucket"]):
