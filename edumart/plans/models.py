@@ -148,9 +148,16 @@ def fit_classifier(train: DataFrame, label: str, features: Sequence[str] = FEATU
 
 
 def predict_probability(model: PipelineModel, df: DataFrame, out: str) -> DataFrame:
-    """Add the positive-class probability of ``model`` as column ``out``."""
-    scored = model.transform(df)
-    return scored.withColumn(out, vector_to_array("_prob")[1]).drop("_raw", "_features", "_prob", "_rawPrediction", "_prediction")
+    """Add the positive-class probability of ``model`` as column ``out``.
+
+    The learned weights enter the plan as plain numbers.  The fitted classifier itself holds its training summary
+    and with it the session, which can't be sent to executors once any query of the session has been observed.
+    """
+    *prepare, classifier = model.stages
+    weights = F.array(*[F.lit(float(w)) for w in classifier.coefficients])
+    terms = F.zip_with(vector_to_array("_features"), weights, lambda value, weight: value * weight)
+    margin = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) + F.lit(float(classifier.intercept))
+    return PipelineModel(prepare).transform(df).withColumn(out, 1 / (1 + F.exp(-margin))).drop("_raw", "_features")
 
 
 def _ranked(df: DataFrame, score: str) -> DataFrame:

@@ -3,6 +3,7 @@ models by held-out accuracy on built rows."""
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from edumart import jobs
@@ -106,6 +107,23 @@ def test_classifier_held_out_accuracy(spark):
     assert accuracy >= 0.85
 
 
+def test_classifier_scores_after_an_observed_query(spark):
+    # Every published table is counted by an observation, so models are often used in such a session.
+    counted = Observation()
+    spark.range(3).observe(counted, F.count(F.lit(1)).alias("n")).collect()
+    assert counted.get == {"n": 3}
+    data = _built_features(spark, n=60)
+    model = models.fit_classifier(data, "label")
+    scored = models.predict_probability(model, data, "p")
+    assert scored.columns == [*data.columns, "p"]
+    got = {r.cod_ies: r.p for r in scored.collect()}
+    *prepare, classifier = model.stages
+    for stage in prepare:
+        data = stage.transform(data)
+    for r in data.collect():
+        assert abs(got[r.cod_ies] - classifier.predictProbability(r["_features"])[1]) < 1e-12
+
+
 def test_unseen_scores_follow_the_positive_status(spark):
     # Never-customers that look like customers must lead the list: with the labels swapped they would trail it.
     status = F.when((F.col("label") == 1) & (F.col("cod_ies") % 5 != 1), "ACTIVE").otherwise("NEVER")
