@@ -4,11 +4,11 @@ course edition files as they arrive.
 All three read a folder of arriving Parquet files with a declared schema and keep
 their progress in a checkpoint folder, so a stopped job resumes where it left off.
 
-The two status tables are *merge-on-read*: each micro-batch of a stateful
-aggregation emits only the keys whose value changed (update mode), and
-``foreachBatch`` appends those rows as a new folder under ``<target>/updates``.
-Readers fold the updates with the same rule the batch model uses; ``compact_*``
-folds them into a snapshot so readers stop re-reading old updates.  Appending is
+The two status tables are *merge-on-read*: each micro-batch is folded to one row
+per key and appended as a new folder under ``<target>/updates``.  Readers fold the
+updates with the same rule; ``compact_*`` folds them into a snapshot so readers
+stop re-reading old updates.  The streams keep no state of their own, so a batch
+costs what its own rows cost, however large the table has become.  Appending is
 idempotent here: a batch re-run after a crash writes rows equal to the first
 attempt's, and both fold rules (max, newest snapshot) ignore duplicates.
 """
@@ -16,6 +16,7 @@ attempt's, and both fold rules (max, newest snapshot) ignore duplicates.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
@@ -34,9 +35,9 @@ from ..sources.publish import complete_release, write_table
 from ..sources.tables import path_exists
 
 
-def _append_updates(target: str):
+def _append_updates(target: str, fold: Callable[[DataFrame], DataFrame]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(f"{target.rstrip('/')}/updates/b{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+        fold(batch).write.mode("errorifexists").parquet(f"{target.rstrip('/')}/updates/b{batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
     return write
 
@@ -94,14 +95,8 @@ def compact(spark: SparkSession, target: str, fold, schema: T.StructType) -> str
     return path
 
 
-def _start(
-    df: DataFrame,
-    checkpoint: str,
-    available_now: bool,
-    foreach_batch,
-    output_mode: str = "append",
-) -> StreamingQuery:
-    w = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+def _start(df: DataFrame, checkpoint: str, available_now: bool, foreach_batch) -> StreamingQuery:
+    w = df.writeStream.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.foreachBatch(foreach_batch).start()
 
@@ -122,17 +117,16 @@ def start_contract_status(
 ) -> StreamingQuery:
     """Keep ``has_active`` per normalized tax id current as contract files arrive.
 
-    The aggregation state (one row per id) lives in the checkpoint; arrival
-    order, batching and restarts do not change the folded result.
+    Arrival order, batching and restarts do not change the folded result.
     """
     reader = spark.readStream.schema(CONTRACTS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     rows = reader.parquet(source)
-    per_id = rows.groupBy(normalize_tax_id("company_tax_id").alias("company_tax_id")).agg(
-        F.max(active_contract_flag("contract_status")).cast("bigint").alias("has_active")
+    flagged = rows.select(
+        normalize_tax_id("company_tax_id").alias("company_tax_id"), active_contract_flag("contract_status").alias("has_active")
     )
-    return _start(per_id, checkpoint, available_now, _append_updates(target), output_mode="update")
+    return _start(flagged, checkpoint, available_now, _append_updates(target, _fold_contract_state))
 
 
 def _fold_contract_state(updates: DataFrame) -> DataFrame:
@@ -151,10 +145,6 @@ def current_contract_status(spark: SparkSession, target: str) -> DataFrame:
 
 
 # ----------------------------------------------------------- current registry
-def _snapshot_order() -> list[str]:
-    return ["inserted_at", *REGISTRY_TIE_BREAKERS]
-
-
 def start_registry_current(
     spark: SparkSession,
     source: str,
@@ -165,19 +155,14 @@ def start_registry_current(
 ) -> StreamingQuery:
     """Keep the newest snapshot per institution as registry export files arrive.
 
-    The state per institution is the greatest snapshot under the batch model's
-    order (newest time, NULL oldest, then the other columns), kept as the max
-    of a struct, so a late row with an older time never replaces a newer one.
+    Batches and readers pick the greatest snapshot under the batch model's order
+    (newest time, NULL oldest, then the other columns), so a late row with an
+    older time never replaces a newer one.
     """
     reader = spark.readStream.schema(REGISTRY_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    rows = reader.parquet(source)
-    best = rows.groupBy("cod_ies").agg(F.max(F.struct(*[F.col(c) for c in _snapshot_order()])).alias("_best"))
-    flat = best.select("cod_ies", *[F.col("_best")[c].alias(c) for c in _snapshot_order()]).select(
-        *[f.name for f in REGISTRY_SCHEMA.fields]
-    )
-    return _start(flat, checkpoint, available_now, _append_updates(target), output_mode="update")
+    return _start(reader.parquet(source), checkpoint, available_now, _append_updates(target, _fold_registry))
 
 
 def _fold_registry(updates: DataFrame) -> DataFrame:

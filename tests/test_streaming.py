@@ -37,6 +37,22 @@ def test_contract_status_stream_equals_batch_after_restarts(spark, tmp_path):
     assert got == want
 
 
+def _files_per_update(target):
+    updates = os.path.join(target, "updates")
+    return [sum(f.endswith(".parquet") for f in os.listdir(os.path.join(updates, u))) for u in os.listdir(updates)]
+
+
+def test_a_batch_of_contracts_costs_only_its_own_rows(spark, tmp_path):
+    src, tgt, ck = str(tmp_path / "src"), str(tmp_path / "tgt"), str(tmp_path / "ck")
+    # Made-up tax ids, many enough to reach every shuffle partition.
+    _arrive(spark, [(str(i), "VIGENTE" if i % 2 else None) for i in range(100)], CONTRACTS_SCHEMA, src, "a")
+    _run(streams.start_contract_status(spark, f"{src}/*", tgt, ck))
+    assert _files_per_update(tgt) == [1]
+    assert not os.path.exists(os.path.join(ck, "state"))
+    got = {r.company_tax_id: r.vendor_customer_status for r in streams.current_contract_status(spark, tgt).collect()}
+    assert got == {str(i): "ACTIVE" if i % 2 else "INACTIVE" for i in range(100)}
+
+
 def test_registry_stream_ignores_late_older_rows(spark, tmp_path):
     fields = [f.name for f in REGISTRY_SCHEMA.fields]
     rows = [tuple(r.get(f) for f in fields) for r in base_tables()["registry_snapshots"]]
