@@ -68,6 +68,18 @@ def test_registry_stream_ignores_late_older_rows(spark, tmp_path):
     assert got == want and got[1] == "11.111.111/0001-11"
 
 
+def test_a_batch_of_registry_rows_costs_only_its_own_rows(spark, tmp_path):
+    src, tgt, ck = str(tmp_path / "src"), str(tmp_path / "tgt"), str(tmp_path / "ck")
+    base = {f.name: None for f in REGISTRY_SCHEMA.fields}
+    # Made-up institutions, each exported twice.
+    rows = [tuple(dict(base, cod_ies=i, sigla_ies=day, inserted_at=ts(day)).values()) for i in range(100) for day in ("2024-02-01", "2024-01-01")]
+    _arrive(spark, rows, REGISTRY_SCHEMA, src, "a")
+    _run(streams.start_registry_current(spark, f"{src}/*", tgt, ck))
+    assert _files_per_update(tgt) == [1]
+    assert not os.path.exists(os.path.join(ck, "state"))
+    assert {(r.cod_ies, r.sigla_ies) for r in streams.current_registry_table(spark, tgt).collect()} == {(i, "2024-02-01") for i in range(100)}
+
+
 def test_course_landing_lands_each_file_once(spark, tmp_path):
     base = {f.name: None for f in COURSE_SCHEMA.fields}
     rows = []
