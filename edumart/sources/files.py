@@ -114,10 +114,16 @@ def validate_landing(
             continue
         typed = _typed(f.name, present[f.name], f.dataType)
         typed_cols.append(typed.alias(f.name))
+        if present[f.name] == f.dataType:
+            continue  # can't fail: where every column is like this, no row needs to be read to find that none is rejected
         failures.append(F.when(F.col(f.name).isNotNull() & typed.isNull(), F.lit(f.name)))
     declared = {f.name for f in schema.fields}
     extra = [c for c in df.columns if c not in declared] if allow_extra else []
-    errors = F.filter(F.array(*failures), lambda x: x.isNotNull()) if failures else F.array().cast("array<string>")
+    if not failures:
+        text = [F.col(c).cast("string").alias(c) for c in df.columns]
+        none = [F.lit(None).cast("array<string>").alias("rejected_columns"), F.lit(None).cast("string").alias("rejected_column")]
+        return df.select(*typed_cols, *extra), df.where(F.lit(False)).select(*text, *none)
+    errors = F.filter(F.array(*failures), lambda x: x.isNotNull())
     checked = df.withColumn("_errors", errors)
     clean = checked.where(F.size("_errors") == 0).select(*typed_cols, *extra)
     rejected = checked.where(F.size("_errors") > 0).select(

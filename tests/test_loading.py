@@ -4,6 +4,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from edumart.plans import load
 from edumart.schemas import INSTITUTION_SCHEMA, QUALITY_SCHEMA
@@ -153,3 +154,14 @@ def test_a_failed_rebuild_keeps_the_whole_previous_release(spark, sf0001, tmp_pa
     with pytest.raises(Exception, match="broken"):
         load.rebuild_curated_layer(spark, Inputs(spark, sf0001), curated)
     assert current_version(spark, curated) == before
+
+
+def test_rows_stored_with_their_types_are_not_read_again_for_rejects(spark, tmp_path):
+    typed = T.StructType.fromDDL("cod_ies long, nome string")
+    spark.createDataFrame([(1, "a"), (None, None)], typed).write.parquet(str(tmp_path / "typed"))
+    clean, rejected = validate_landing(spark.read.parquet(str(tmp_path / "typed")), typed)
+    assert {tuple(r) for r in clean.collect()} == {(1, "a"), (None, None)}
+    assert rejected.inputFiles() == [] and rejected.count() == 0
+    # The rejected frame looks as it does where a value can fail.
+    text = spark.createDataFrame([("x", "a")], "cod_ies string, nome string")
+    assert rejected.dtypes == validate_landing(text, typed)[1].dtypes
