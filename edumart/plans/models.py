@@ -157,7 +157,7 @@ def predict_probability(model: PipelineModel, df: DataFrame, out: str) -> DataFr
     weights = F.array(*[F.lit(float(w)) for w in classifier.coefficients])
     terms = F.zip_with(vector_to_array("_features"), weights, lambda value, weight: value * weight)
     margin = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) + F.lit(float(classifier.intercept))
-    return PipelineModel(prepare).transform(df).withColumn(out, 1 / (1 + F.exp(-margin))).drop("_raw", "_features")
+    return PipelineModel(prepare).transform(df).withColumn(out, 1 - 1 / (1 + F.exp(margin))).drop("_raw", "_features")
 
 
 def _ranked(df: DataFrame, score: str) -> DataFrame:
