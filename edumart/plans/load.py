@@ -93,7 +93,8 @@ def refresh_domain(
     clean, rejected = validate_landing(stacked, d.schema, allow_extra=d.allow_extra, required=d.required)
     root = landing_root.rstrip("/")
     rejected_path = publish(rejected, f"{root}/{d.table}_rejected")
-    clean_path = publish(clean, f"{root}/{d.table}", d.partition_by)
+    # One task reads a whole CSV edition, however large; its rows are spread before they are written.
+    clean_path = publish(clean, f"{root}/{d.table}", d.partition_by, together=year_col is not None and fmt == "parquet")
     return LoadResult(d.table, clean_path, rejected_path)
 
 
@@ -210,8 +211,8 @@ def rebuild_curated_layer(
     release = start_release(curated_root)
     years = mart_years(current_year)
 
-    def put(name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> tuple[str, DataFrame]:
-        write_table(df, f"{release}/{name}", partition_by)
+    def put(name: str, df: DataFrame, partition_by: Sequence[str] = (), together: bool = False) -> tuple[str, DataFrame]:
+        write_table(df, f"{release}/{name}", partition_by, together)
         return name, spark.read.schema(df.schema).parquet(f"{release}/{name}").select(*df.columns)
 
     def run_all(tasks: list[tuple]) -> dict[str, DataFrame]:
@@ -221,7 +222,7 @@ def rebuild_curated_layer(
     written = run_all(
         [
             ("stage_institutions", staging.stage_institutions(raw.institutions, raw.registry, current_year), ("nu_ano_censo",)),
-            ("stage_courses", staging.stage_courses(raw.courses), ("nu_ano_censo",)),
+            ("stage_courses", staging.stage_courses(raw.courses), ("nu_ano_censo",), isinstance(raw, LandedTables)),
             ("institution_quality_index", staging.institution_quality_index(raw.quality)),
             ("group_cluster_lookup", overlay.group_cluster_lookup(raw.group_clusters)),
             ("holding_cluster_lookup", overlay.holding_cluster_lookup(raw.holding_clusters)),
@@ -239,7 +240,7 @@ def rebuild_curated_layer(
     )
     courses = marts.market_courses(written["stage_courses"], years)
     written |= run_all(
-        [("market_institutions", institutions, ("nu_ano_censo",)), ("market_courses", courses, ("nu_ano_censo",))]
+        [("market_institutions", institutions, ("nu_ano_censo",)), ("market_courses", courses, ("nu_ano_censo",), True)]
     )
     complete_release(spark, release)
     counts = [

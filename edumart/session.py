@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +26,18 @@ def apply_recommended_conf(spark: SparkSession) -> None:
         spark.conf.set(k, v)
 
 
+@contextmanager
+def small_read_parts(spark: SparkSession, size: str = "32m") -> Iterator[None]:
+    """Meanwhile each task reads at most ``size`` of files, so that its rows, even wide ones, are sorted in memory when it writes them by partition."""
+    setting = "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 

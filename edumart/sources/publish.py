@@ -14,11 +14,14 @@ import json
 import time
 import uuid
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import small_read_parts
+
 #: The file that describes a written table; Spark's readers skip names that begin with an underscore.
 MANIFEST = "_manifest.json"
 
@@ -35,16 +38,19 @@ def new_version_name() -> str:
     return f"v={time.strftime('%Y%m%dT%H%M%S', time.gmtime(seconds))}{rest:09d}-{uuid.uuid4().hex[:8]}"
 
 
-def publish(df: DataFrame, target: str, partition_by: Sequence[str] | None = None) -> str:
-    """Write ``df`` as a new version of the table at ``target`` and return the version path."""
+def publish(df: DataFrame, target: str, partition_by: Sequence[str] | None = None, together: bool = False) -> str:
+    """Write ``df`` as a new version of the table at ``target`` and return the version path (``together``: see ``write_table``)."""
     path = f"{target.rstrip('/')}/{new_version_name()}"
-    write_table(df, path, partition_by)
+    write_table(df, path, partition_by, together)
     return path
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None, together: bool = False) -> None:
     """Write ``df`` as Parquet files of even size, a few per partition value; large values are split over several tasks.
 
+    ``together`` says that the rows come from files that each hold one partition value, or few.  Each task then writes
+    the rows that it reads, and nothing is shuffled.
+
     A manifest beside the files notes the schema, the number of rows and the range of the partition columns, all
     counted while writing.  Readers take the schema from it and needn't open any data file to plan a query.
     """
@@ -52,8 +58,11 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     written = Observation()
     ranges = [f(c).cast("string").alias(f"{name}_{c}") for c in keys for name, f in (("first", F.min), ("last", F.max))]
     writer = df.observe(written, F.count(F.lit(1)).alias("n_rows"), *ranges)
-    writer = writer.hint("rebalance", *keys).write.partitionBy(*keys) if keys else writer.write
-    writer.mode("errorifexists").parquet(path)
+    if keys and not together:
+        writer = writer.hint("rebalance", *keys)
+    writer = writer.write.partitionBy(*keys) if keys else writer.write
+    with small_read_parts(spark) if together else nullcontext():
+        writer.mode("errorifexists").parquet(path)
     fs, place = _fs(spark, f"{path}/{MANIFEST}")
     stream = fs.create(place)
     stream.write(bytearray(json.dumps({"schema": df.schema.jsonValue(), **written.get}).encode()))

@@ -1,6 +1,7 @@
 """Publishing: manifests, the gate before a release, and the yearly release as a whole.  All rows are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from edumart.plans import load, release
 from edumart.sources.files import validate_landing
@@ -23,6 +24,23 @@ def test_a_manifest_describes_a_published_table(spark, tmp_path):
     assert back.schema == rows.schema and back.exceptAll(rows).count() == 0
 
 
+def test_courses_that_lie_by_year_are_landed_without_a_shuffle(spark, tmp_path):
+    courses = Inputs(spark, write_root(spark, str(tmp_path / "raw"), base_tables())).courses
+    editions = {year: str(tmp_path / year) for year in ("2023", "2024")}
+    for year, path in editions.items():
+        courses.where(F.col("nu_ano_censo") == year).write.parquet(path)
+    landing, seen = str(tmp_path / "landing"), spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup(landing, "course load")
+    try:
+        load.refresh_domain(spark, "courses", editions, landing, fmt="parquet")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # A job that reads a shuffle has a stage for each of its sides.
+    assert max(len(seen.getJobInfo(job).stageIds) for job in seen.getJobIdsForGroup(landing)) == 1
+    landed, given = load.read_landing(spark, landing, "courses"), courses.where(F.col("nu_ano_censo").isin(*editions))
+    assert landed.count() == given.count() > 0 and landed.exceptAll(given.select(*landed.columns)).isEmpty()
+
+
 def test_only_unambiguous_keys_are_published(spark, tmp_path):
     institutions = spark.createDataFrame([(1, "2024", "a"), (1, "2024", "a"), (2, "2024", "x"), (2, "2024", "y"), (3, None, "c")], INSTITUTIONS)
     courses = spark.createDataFrame([(1, "2024", 10), (1, "2024", 11), (2, "2024", 20), (4, "2024", 40)], COURSES)
