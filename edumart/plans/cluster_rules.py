cluster_rule_search: compare all thresholds with running counts instead of a dense grid

Symptom: CPU time and shuffle of cluster_rule_search grew faster than the tables: 237 CPU seconds a GB and 29 MB shuffled on ten times the rows, against 1 MB shuffled on the small ones.
Evidence: most time went into a window from the current row to the end, which Spark sums anew for every row, over a grid of every enrollment with every number of states and label (685,140 rows, shuffled three times).
Fix: only existing histogram entries are kept, once for each number of states. A label's count in a class only rises with enrollment, so the highest running count gives the most frequent label within a single shuffle.
Effect: at 1 GB of input CPU 1057 -> 250 s, shuffle 0.26 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 95 -> 4 s, peak JVM execution memory of a task 185 -> 148 MB; at 6 GB of input CPU 5036 -> 434 s, shuffle 0.83 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 401 -> 7 s, peak JVM execution memory of a task 403 -> 172 MB; with hot keys, at 1 GB of input CPU 590 -> 243 s, shuffle 0.03 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 362 -> 3 s, peak JVM execution memory of a task 2019 -> 144 MB.

@@ -2,59 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .overlay import GROUP_CLUSTER_ASSIGNMENT_CTE
 from .staging import STAGE_INSTITUTIONS_CTE
 
 
-def _most(count: str) -> Column:
-    """The most frequent label and its count as (missing cases, label); the first label where counts tie."""
-    return F.min(F.struct((-F.col(count)).alias("minus"), F.when(F.col(count) > 0, F.col("label")).alias("label")))
-
-
 def cluster_rule_search(assigned: DataFrame, clusters: DataFrame) -> DataFrame:
     """For every census year the rule that fitted the earlier years best, and how it does in that year.
 
     A rule calls groups with ``enrollment >= min_enrollment`` large, others with ``n_states >= min_states`` wide, and the
     rest small.  Each class takes its most frequent stored label.  ``assigned`` holds enrollment and n_states per group and
-    year.  The earlier years are reduced to a histogram by label and both measures; running sums over it
-    give the counts of every pair of thresholds at once.
+    year.  The earlier years are reduced to a histogram by label and both measures.  In order of enrollment a
+    label's count in a class only rises, so the highest running count so far is that of the most frequent label:
+    one row per histogram entry and number of states is enough to compare all pairs of thresholds.
     """
     labels = clusters.where("cluster_grupo IS NOT NULL AND group_code IS NOT NULL").select("group_code", F.col("cluster_grupo").alias("label")).distinct()
     cases = assigned.join(labels, "group_code").select("nu_ano_censo", "enrollment", "n_states", "label").checkpoint()
     years = sorted(r.nu_ano_censo for r in cases.select("nu_ano_censo").distinct().collect())  # calendar years
     later = F.filter(F.array(*map(F.lit, years)) if years else F.array().cast("array<string>"), lambda y: y > F.col("nu_ano_censo"))
+    best_label = F.struct(F.col("minus"), F.col("label"))  # the least is the most frequent label; the first one where counts tie
+    of_year = Window.partitionBy("year")
+    downward = of_year.orderBy(F.desc("enrollment"))
     histogram = (
         cases.groupBy("nu_ano_censo", "enrollment", "n_states", "label").agg(F.count(F.lit(1)).alias("n"))
         .select(F.explode(later).alias("year"), "enrollment", "n_states", "label", "n")
+        .repartition("year")
         .groupBy("year", "enrollment", "n_states", "label").agg(F.sum("n").alias("n"))
+        .withColumn("minus", -F.sum("n").over(Window.partitionBy("year", "label").orderBy(F.desc("enrollment"))))
+        .withColumns({"large": F.min(best_label).over(downward), "all_states": F.collect_set("n_states").over(of_year)})
     )
-    # Every enrollment with every number of states and label: both are few.
-    kinds = histogram.groupBy("year").agg(F.collect_set("n_states").alias("all_states"), F.collect_set("label").alias("labels"))
-    grid = (
-        histogram.select("year", "enrollment").distinct().join(kinds, "year")
-        .select("year", "enrollment", F.explode("all_states").alias("n_states"), "labels")
-        .select("year", "enrollment", "n_states", F.explode("labels").alias("label"))
-        .join(histogram, ["year", "enrollment", "n_states", "label"], "left").fillna(0, ["n"])
-    )
-    upward = Window.partitionBy("year", "n_states", "label").orderBy("enrollment")
-    by_states = Window.partitionBy("year", "enrollment", "label").orderBy(F.desc("n_states"))
-    at_enrollment = Window.partitionBy("year", "enrollment", "label")
-    counted = (
-        grid.withColumns({
-            "below": F.sum("n").over(upward) - F.col("n"),
-            "above": F.sum("n").over(upward.rowsBetween(Window.currentRow, Window.unboundedFollowing)),
-        })
-        .withColumns({"large": F.sum("above").over(at_enrollment), "wide": F.sum("below").over(by_states)})
-        .withColumn("small", F.sum("below").over(at_enrollment) - F.col("wide"))
+    # The groups below each enrollment, split by every number of states.  These rows are short but sorted twice, so the
+    # parts stay as many as the session's shuffles have and aren't merged by their few bytes.
+    n_parts = int(cases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    upward = Window.partitionBy("year", "min_states", "is_wide", "label").orderBy("enrollment")
+    below = Window.partitionBy("year", "min_states").orderBy("enrollment").rangeBetween(Window.unboundedPreceding, -1)
+    rules = (
+        histogram.select("year", "enrollment", "n_states", "label", "n", "large", F.explode("all_states").alias("min_states"))
+        .repartition(n_parts, "year", "min_states")
+        .withColumn("is_wide", F.col("n_states") >= F.col("min_states"))
+        .withColumn("minus", -F.sum("n").over(upward))
+        .withColumns({"wide": F.min(F.when(F.col("is_wide"), best_label)).over(below), "small": F.min(F.when(~F.col("is_wide"), best_label)).over(below)})
     )
     classes = ("large", "wide", "small")
-    rules = counted.groupBy("year", "enrollment", "n_states").agg(*(_most(c).alias(c) for c in classes))
-    wrong = sum((F.col(c)["minus"] for c in classes), F.lit(0))
+    wrong = sum((F.coalesce(F.col(c)["minus"], F.lit(0)) for c in classes), F.lit(0))
     best = rules.groupBy(F.col("year").alias("nu_ano_censo")).agg(
-        F.min(F.struct(wrong.alias("wrong"), F.col("enrollment").alias("min_enrollment"), F.col("n_states").alias("min_states"), *(F.col(c)["label"].alias(f"{c}_label") for c in classes))).alias("rule")
+        F.min(F.struct(wrong.alias("wrong"), F.col("enrollment").alias("min_enrollment"), "min_states", *(F.col(c)["label"].alias(f"{c}_label") for c in classes))).alias("rule")
     ).select("nu_ano_censo", "rule.*").drop("wrong")
     given = F.when(F.col("enrollment") >= F.col("min_enrollment"), F.col("large_label")).when(F.col("n_states") >= F.col("min_states"), F.col("wide_label")).otherwise(F.col("small_label"))
     return (
