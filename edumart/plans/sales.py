@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import growth, nonblank_tax_id, ratio, status_from_rank, status_rank, trimmed_upper
+from ..functions.columns import growth, nonblank_tax_id, ratio, status_from_rank, status_rank, trimmed_upper, year_number
 from ..operators.relational import rank_within
 from ..schemas import CURRENT_YEAR, DEFAULT_EXECUTIVE
 from .history import course_growth, enrollment_growth
@@ -681,8 +681,10 @@ def sales_leads(institutions: DataFrame, courses: DataFrame, year: str = CURRENT
         )
         .withColumn("vendor_customer_status", status_from_rank("_rank"))
     )
+    # Growth looks one year back, so no other year of a partitioned mart is read.
+    compared = courses.where(year_number("nu_ano_censo").isin(int(year) - 1, int(year)))
     per = (
-        course_growth(courses)
+        course_growth(compared)
         .where(F.col("nu_ano_censo") == year)
         .groupBy("cod_ies")
         .agg(F.sum("enrollment").alias("enrollment"), F.count_if(F.col("growth") > 0).alias("growing_courses"))
